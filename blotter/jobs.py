@@ -4,23 +4,68 @@ Each job takes a session and the folder holding the tables (as
 ``{folder}/{table}.parquet``), runs one report or load, and returns the
 resulting DataFrame. Jobs that write tables write them under a new run folder
 in the cluster's shared checkpoint folder and return the written table read
-back, so the returned frame shows what was stored.
+back, so the returned frame shows what was stored. Load jobs start from a
+copy of the stored fact table in their run folder, so the input tables are
+only read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.contract import Contract, contract_from_table
+from blotter.operators import feed_reports as FR
+from blotter.operators import quality as QU
+from blotter.operators import runs as RU
 from blotter.operators import summaries as S
+from blotter.operators import timeseries as TS
+from blotter.operators.relational import filter_report_range as select_report_range
+from blotter.plans import lake as LK
+from blotter.plans import loads as LD
 from blotter.plans.summary import rebuild_summary
+from blotter.plans.summary import refresh_summary_after_load as refresh_summary
 from blotter.session import run_folder
+from blotter.sources import feed as FD
+from blotter.sources import landing as LA
+from blotter.sources import staged_lines as SL
 from blotter.sources.tables import read_named
 
+# Parameters the jobs run with unless told otherwise.
+REPORT_RANGE = ("2015-01-01", "2015-03-31")
+BACKFILL_RANGE = ("2015-01-01", "2020-02-01")
+FEED_BACKFILL_RANGE = ("2019-10-03", "2020-04-03")
+RUN_DATE = "2020-01-03"
+QUARANTINE_RUN_DATE = "2020-07-03"
+STAGED_BATCH = "crime_data/2017|0.csv"
+
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "complaint_history")
 
 
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_named(spark, tables_dir, "complaint_feed")
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_named(spark, tables_dir, "staged_csv_lines")
+
+
+def _contract(spark: SparkSession, tables_dir: str) -> Contract:
+    return contract_from_table(read_named(spark, tables_dir, "field_contract"))
+
+
+def _fact_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
+    """Copy the stored fact table into the run folder, partitioned by report quarter."""
+    path = f"{run}/fact"
+    LD.write_fact_table(_history(spark, tables_dir), path, _contract(spark, tables_dir))
+    return path
+
+
+# ---------------------------------------------------------------------------
+# Summary and breakdowns
+
+
 def daily_precinct_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the daily summary from the whole fact table and overwrite the summary table."""
     out = run_folder(spark, "daily_precinct_summary")
@@ -65,3 +110,230 @@ def report_occurrence_quarter_matrix(spark: SparkSession, tables_dir: str) -> Da
 
 def year_over_year_offence_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.year_over_year_offence_change(_history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Series
+
+
+def rolling_28day_precinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.rolling_28day_precinct_counts(_history(spark, tables_dir))
+
+
+def daily_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.daily_count_anomalies(_history(spark, tables_dir))
+
+
+def precinct_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.precinct_monthly_rank(_history(spark, tables_dir))
+
+
+def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.late_report_share(_history(spark, tables_dir))
+
+
+def report_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.report_lag_distribution(_history(spark, tables_dir))
+
+
+def summary_days_touched_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TS.summary_days_touched_by_quarter(_history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Quality of the fact table
+
+
+def dedupe_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.dedupe_history_rows(_history(spark, tables_dir))
+
+
+def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.duplicate_load_report(_history(spark, tables_dir))
+
+
+def conflicting_complaint_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.conflicting_complaint_numbers(_history(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.null_profile(_history(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def coordinate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.coordinate_outliers(_history(spark, tables_dir))
+
+
+def date_sanity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.date_sanity_report(_history(spark, tables_dir))
+
+
+def text_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.text_variant_groups(_history(spark, tables_dir))
+
+
+def offence_code_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.offence_code_consistency(_history(spark, tables_dir))
+
+
+def precinct_borough_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.precinct_borough_conflicts(_history(spark, tables_dir))
+
+
+def quarter_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.quarter_row_counts(_history(spark, tables_dir))
+
+
+def missing_quarter_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QU.missing_quarter_check(spark, _history(spark, tables_dir), *BACKFILL_RANGE)
+
+
+def filter_report_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows reported in the closed range of bare dates 2015-01-01 to 2015-03-31."""
+    return select_report_range(_history(spark, tables_dir), *REPORT_RANGE)
+
+
+# ---------------------------------------------------------------------------
+# Feed pages
+
+
+def parse_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.parse_feed_records(_feed(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def validate_feed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FD.validate_feed_values(_feed(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def page_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.page_completeness_check(_feed(spark, tables_dir))
+
+
+def page_overlap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.page_overlap_records(_feed(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.schema_drift_report(_feed(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def feed_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.feed_fact_reconciliation(_feed(spark, tables_dir), _history(spark, tables_dir))
+
+
+def complaint_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.complaint_revision_diff(_feed(spark, tables_dir), _history(spark, tables_dir), _contract(spark, tables_dir))
+
+
+def complaint_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FR.complaint_version_history(_feed(spark, tables_dir), _history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Staged CSV and landing files
+
+
+def header_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SL.header_mismatch_report(_lines(spark, tables_dir), _contract(spark, tables_dir).names)
+
+
+def latest_staged_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SL.latest_staged_chunks(_lines(spark, tables_dir))
+
+
+def quarantine_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split current staged lines into a clean typed table and a quarantine table; returns the quarantine."""
+    run = run_folder(spark, "quarantine_staged_lines")
+    LD.quarantine_staged_lines(_lines(spark, tables_dir), f"{run}/clean", f"{run}/quarantine", _contract(spark, tables_dir))
+    return spark.read.parquet(f"{run}/quarantine")
+
+
+def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LA.landing_file_profile(read_named(spark, tables_dir, "landing_lines"))
+
+
+def land_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "land_raw_csv")
+    return LK.land_raw_csv(spark, read_named(spark, tables_dir, "landing_lines"), f"{run}/landed")
+
+
+def stage_quarter_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "stage_quarter_csv")
+    return LK.stage_quarter_csv(spark, _history(spark, tables_dir), f"{run}/lake/crime_data", _contract(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Load runs
+
+
+def plan_run_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RU.plan_run_batches(read_named(spark, tables_dir, "ingest_runs"))
+
+
+def run_history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RU.run_history_status(read_named(spark, tables_dir, "ingest_runs"))
+
+
+# ---------------------------------------------------------------------------
+# Loads into the fact table
+
+
+def ingest_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the quarter of the run date in a copy of the fact table from the feed."""
+    run = run_folder(spark, "ingest_quarter")
+    fact = _fact_copy(spark, tables_dir, run)
+    return LD.ingest_quarter(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, "replace", _contract(spark, tables_dir))
+
+
+def ingest_quarter_append_mode(spark: SparkSession, tables_dir: str, runs: int = 1) -> DataFrame:
+    """Append the run date's quarter from the feed ``runs`` times; returns the whole fact table."""
+    run = run_folder(spark, "ingest_quarter_append_mode")
+    fact = _fact_copy(spark, tables_dir, run)
+    contract = _contract(spark, tables_dir)
+    for _ in range(runs):
+        LD.ingest_quarter(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, "append", contract)
+    return LD.fact_columns(LD.read_fact_table(spark, fact, contract), contract)
+
+
+def ingest_quarter_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "ingest_quarter_quarantine")
+    fact = _fact_copy(spark, tables_dir, run)
+    return LD.ingest_quarter_quarantine(
+        spark, _feed(spark, tables_dir), QUARANTINE_RUN_DATE, f"{run}/lake/crime_data", fact, f"{run}/rejects",
+        _contract(spark, tables_dir),
+    )
+
+
+def backfill_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "backfill_from_feed")
+    fact = _fact_copy(spark, tables_dir, run)
+    return LD.backfill_from_feed(
+        spark, _feed(spark, tables_dir), *FEED_BACKFILL_RANGE, f"{run}/lake/crime_data", fact, _contract(spark, tables_dir)
+    )
+
+
+def merge_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "merge_feed_revisions")
+    fact = _fact_copy(spark, tables_dir, run)
+    return LD.merge_feed_revisions(spark, _feed(spark, tables_dir), fact, f"{run}/skipped", _contract(spark, tables_dir))
+
+
+def refresh_summary_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the summary, replace the run date's quarter from the feed, then refresh the summary."""
+    run = run_folder(spark, "refresh_summary_after_load")
+    fact = _fact_copy(spark, tables_dir, run)
+    summary = f"{run}/complaint_summary"
+    rebuild_summary(spark, LD.read_fact_table(spark, fact), summary)
+    return refresh_summary(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, summary, f"{run}/work")
+
+
+def load_staged_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "load_staged_csv")
+    fact = _fact_copy(spark, tables_dir, run)
+    return LD.load_staged_csv(spark, _lines(spark, tables_dir), STAGED_BATCH, fact, _contract(spark, tables_dir))
+
+
+def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged batches of 2015|0 to 2020|0 into a new fact table."""
+    run = run_folder(spark, "backfill_quarters")
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
