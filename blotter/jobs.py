@@ -29,6 +29,7 @@ from blotter.sources import feed as FD
 from blotter.sources import landing as LA
 from blotter.sources import staged_lines as SL
 from blotter.sources.tables import read_named
+from blotter.streaming import feed_streams as ST
 
 # Parameters the jobs run with unless told otherwise.
 REPORT_RANGE = ("2015-01-01", "2015-03-31")
@@ -337,3 +338,43 @@ def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged batches of 2015|0 to 2020|0 into a new fact table."""
     run = run_folder(spark, "backfill_quarters")
     return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streams over arriving tables
+
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    schema = read_named(spark, tables_dir, name).schema
+    return ST.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet")
+
+
+def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "streaming_feed_ingest")
+    ST.feed_ingest_query(_stream(spark, tables_dir, "complaint_feed"), f"{run}/raw_fact", f"{run}/rejects", f"{run}/checkpoint", _contract(spark, tables_dir))
+    return ST.read_feed_ingest(spark, f"{run}/raw_fact", _contract(spark, tables_dir))
+
+
+def streaming_precinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "streaming_precinct_counts")
+    ST.precinct_counts_query(_stream(spark, tables_dir, "complaint_feed"), f"{run}/counts", f"{run}/checkpoint", _contract(spark, tables_dir))
+    return ST.read_precinct_counts(spark, f"{run}/counts")
+
+
+def streaming_first_seen_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "streaming_first_seen_complaints")
+    ST.first_seen_query(_stream(spark, tables_dir, "complaint_feed"), f"{run}/first_seen", f"{run}/checkpoint")
+    return ST.read_first_seen(spark, f"{run}/first_seen")
+
+
+def streaming_fetch_volume_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "streaming_fetch_volume_windows")
+    ST.fetch_volume_query(_stream(spark, tables_dir, "complaint_feed"), f"{run}/volume", f"{run}/checkpoint")
+    return ST.read_fetch_volume(spark, f"{run}/volume")
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "incremental_ingest")
+    ST.incremental_ingest_query(_stream(spark, tables_dir, "staged_csv_lines"), f"{run}/fact", f"{run}/rejects", f"{run}/checkpoint", _contract(spark, tables_dir))
+    return ST.read_incremental_fact(spark, f"{run}/fact", _contract(spark, tables_dir))
