@@ -39,3 +39,12 @@ def csv_fields(line: Column) -> Column:
 def header_names(line: Column) -> Column:
     """Header fields split at commas, unquoted but with empty names kept as ''."""
     return F.transform(raw_fields(line), lambda f: F.coalesce(unquote(f), F.lit("")))
+
+
+def duckdb_csv_fields(line: str) -> str:
+    """The same split as DuckDB SQL: a list of field values, empty as null."""
+    raw = f"""regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+    return (
+        f"list_transform({raw}, lambda f: nullif(CASE WHEN len(f) >= 2 AND f[1] = '\"' AND f[-1] = '\"' "
+        f"THEN replace(f[2:-2], '\"\"', '\"') ELSE f END, ''))"
+    )

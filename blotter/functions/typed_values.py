@@ -79,3 +79,26 @@ def bad_columns(contract: Contract, prefix: str = "") -> Column:
         if t != "STRING"
     ]
     return F.filter(F.array(*items), lambda x: x.isNotNull())
+
+
+# The same typing rules as DuckDB SQL, used to state reference results of the
+# loading and validation jobs. ``{v}`` is the text expression.
+DUCKDB_TYPED = {
+    "DATETIME": r"CASE WHEN regexp_full_match({v}, '\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?)?') THEN try_cast(replace({v}, 'T', ' ') AS TIMESTAMP) END",
+    "INTEGER": r"CASE WHEN regexp_full_match({v}, '-?\d+') THEN try_cast({v} AS BIGINT) END",
+    "FLOAT": r"CASE WHEN regexp_full_match({v}, '-?\d+(\.\d+)?') THEN try_cast({v} AS DOUBLE) END",
+    "TIME": r"CASE WHEN regexp_full_match({v}, '([01]\d|2[0-3]):\d{{2}}:\d{{2}}(\.\d+)?') THEN {v} END",
+    "STRING": "{v}",
+}
+
+
+def duckdb_typed(text: str, declared: str) -> str:
+    """DuckDB expression typing ``text`` (empty text is null)."""
+    return DUCKDB_TYPED[declared].format(v=f"nullif({text}, '')")
+
+
+def duckdb_is_bad(text: str, declared: str) -> str:
+    """DuckDB condition: non-empty text that does not type."""
+    if declared == "STRING":
+        return "false"
+    return f"(coalesce({text}, '') <> '' AND ({duckdb_typed(text, declared)}) IS NULL)"

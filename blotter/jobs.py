@@ -14,9 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.contract import Contract, contract_from_table
+from blotter.operators import approx as AP
 from blotter.operators import feed_reports as FR
+from blotter.operators import learning as ML
 from blotter.operators import quality as QU
+from blotter.operators import relational as RL
 from blotter.operators import runs as RU
+from blotter.operators import sampling as SA
+from blotter.operators import spatial as SP
 from blotter.operators import summaries as S
 from blotter.operators import timeseries as TS
 from blotter.operators.relational import filter_report_range as select_report_range
@@ -25,10 +30,13 @@ from blotter.plans import loads as LD
 from blotter.plans.summary import rebuild_summary
 from blotter.plans.summary import refresh_summary_after_load as refresh_summary
 from blotter.session import run_folder
+from blotter.sinks import files as SK
 from blotter.sources import feed as FD
 from blotter.sources import landing as LA
 from blotter.sources import staged_lines as SL
-from blotter.sources.tables import read_named
+from blotter.sources.csv_typed import source_csv_typed
+from blotter.sources.tables import read_named, table_path
+from blotter.sources.tables import source_table as scan_table
 from blotter.streaming import feed_streams as ST
 
 # Parameters the jobs run with unless told otherwise.
@@ -378,3 +386,116 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "incremental_ingest")
     ST.incremental_ingest_query(_stream(spark, tables_dir, "staged_csv_lines"), f"{run}/fact", f"{run}/rejects", f"{run}/checkpoint", _contract(spark, tables_dir))
     return ST.read_incremental_fact(spark, f"{run}/fact", _contract(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Building blocks as jobs: scans, writes, projections and quarter keys
+
+
+
+def source_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the whole stored fact table by path."""
+    return scan_table(spark, table_path(tables_dir, "complaint_history"))
+
+
+def sink_csv_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every quarter as CSV, restage the first quarter of 2015, read the lake back."""
+    run = run_folder(spark, "sink_csv_quarterly")
+    lake = f"{run}/lake/crime_data"
+    fact = LD.with_report_quarter(_history(spark, tables_dir))
+    SK.sink_csv_quarterly(fact, lake)
+    SK.sink_csv_quarterly(fact.where("report_year = 2015 AND report_quarter = 0"), lake)
+    return source_csv_typed(spark, lake, with_partitions=True)
+
+
+def sink_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the whole fact table to a new table, then the 2015 rows again; repeats are kept."""
+    run = run_folder(spark, "sink_table_append")
+    fact = LD.with_report_quarter(_history(spark, tables_dir))
+    SK.sink_table_append(fact, f"{run}/fact")
+    SK.sink_table_append(fact.where("report_year = 2015"), f"{run}/fact")
+    return LD.fact_columns(LD.read_fact_table(spark, f"{run}/fact"))
+
+
+def sink_table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the whole fact table, then overwrite it with the 2016 rows only."""
+    run = run_folder(spark, "sink_table_overwrite")
+    fact = _history(spark, tables_dir)
+    SK.sink_table_overwrite(fact, f"{run}/table")
+    SK.sink_table_overwrite(fact.where("year(rpt_dt) = 2016"), f"{run}/table")
+    return spark.read.parquet(f"{run}/table")
+
+
+def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.project_rename(
+        _history(spark, tables_dir), {"cmplnt_fr_dt": "crime_date", "addr_pct_cd": "precinct", "ofns_desc": "category"}
+    )
+
+
+def count_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.count_by_keys(_history(spark, tables_dir), ["addr_pct_cd", "ofns_desc"])
+
+
+def quarter_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.quarter_key(_history(spark, tables_dir).select("cmplnt_num", "rpt_dt")).drop("rpt_dt")
+
+
+def quarter_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.quarter_bounds(_history(spark, tables_dir).select("cmplnt_num", "rpt_dt")).drop("rpt_dt")
+
+
+def batch_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RL.batch_name(_history(spark, tables_dir).select("cmplnt_num", "rpt_dt")).drop("rpt_dt")
+
+
+# ---------------------------------------------------------------------------
+# Estimates, samples, hotspots and learned reports
+
+
+def normalized_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.normalized_daily_summary(_history(spark, tables_dir))
+
+
+def approx_distinct_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_distinct_complaints(_history(spark, tables_dir))
+
+
+def approx_report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_report_lag_quantiles(_history(spark, tables_dir))
+
+
+def approx_heavy_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AP.approx_heavy_locations(_history(spark, tables_dir))
+
+
+def stratified_quarter_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SA.stratified_quarter_sample(_history(spark, tables_dir))
+
+
+def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.hot_cell_components(_history(spark, tables_dir))
+
+
+def spatial_cluster_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SP.spatial_cluster_hotspots(_history(spark, tables_dir))
+
+
+def law_category_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.law_category_classifier(_history(spark, tables_dir))
+
+
+def complaint_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.complaint_count_forecast(_history(spark, tables_dir))
+
+
+# Reference results of the building-block jobs, as DuckDB SQL over the stored tables.
+
+SOURCE_TABLE_SQL = "SELECT * FROM complaint_history"
+
+SINK_CSV_QUARTERLY_SQL = LK.STAGE_QUARTER_CSV_SQL
+
+SINK_TABLE_APPEND_SQL = """
+SELECT * FROM complaint_history UNION ALL SELECT * FROM complaint_history WHERE year(rpt_dt) = 2015
+"""
+
+SINK_TABLE_OVERWRITE_SQL = "SELECT * FROM complaint_history WHERE year(rpt_dt) = 2016"

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
 from blotter.functions.json_text import is_json_object, key_values, top_level_keys
-from blotter.sources.feed import latest_quarter_requests, latest_version_per_complaint, parse_feed_records, with_typed
+from blotter.sources.feed import (
+    DUCKDB_IS_OBJECT,
+    duckdb_any_bad,
+    duckdb_parsed,
+    duckdb_typed_columns,
+    latest_quarter_requests,
+    latest_version_per_complaint,
+    parse_feed_records,
+    with_typed,
+)
 
 
 def page_completeness_check(feed: DataFrame) -> DataFrame:
@@ -222,3 +231,109 @@ def complaint_version_history(feed: DataFrame, fact: DataFrame, fields: tuple[st
         F.lead(F.lit(1)).over(vorder).isNull().alias("is_current"),
     )
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference results as DuckDB SQL.
+
+
+def _mode_of(col: str) -> str:
+    return (
+        f"(SELECT request_id, arg_min({col}, (-n, {col})) AS {col} FROM "
+        f"(SELECT request_id, {col}, count(*) AS n FROM complaint_feed GROUP BY ALL) GROUP BY request_id)"
+    )
+
+
+PAGE_COMPLETENESS_CHECK_SQL = f"""
+WITH ds AS {_mode_of('dataset')}, wf AS {_mode_of('where_from')}, wt AS {_mode_of('where_to')}, pl AS {_mode_of('page_limit')},
+r AS (SELECT request_id, count(*) AS records, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+      FROM complaint_feed GROUP BY request_id),
+p AS (SELECT request_id, page_offset, count(*) AS n FROM complaint_feed GROUP BY ALL),
+pr AS (SELECT request_id, count(*) AS pages, max(page_offset) AS last_offset, arg_max(n, page_offset) AS last_n FROM p GROUP BY request_id),
+j AS (
+  SELECT r.request_id, ds.dataset, wf.where_from, wt.where_to, pl.page_limit, pr.pages, r.records, pr.last_offset,
+         pr.last_n < pl.page_limit AS complete,
+         EXISTS (SELECT 1 FROM p WHERE p.request_id = r.request_id AND p.page_offset <> pr.last_offset AND p.n < pl.page_limit) AS short_page_inside,
+         r.first_fetched_at, r.last_fetched_at
+  FROM r JOIN ds USING (request_id) JOIN wf USING (request_id) JOIN wt USING (request_id) JOIN pl USING (request_id) JOIN pr USING (request_id)
+)
+SELECT *, EXISTS (SELECT 1 FROM j k WHERE k.dataset = j.dataset AND k.where_from = j.where_from AND k.where_to = j.where_to
+                  AND k.first_fetched_at > j.first_fetched_at) AS superseded
+FROM j
+"""
+
+_CHOSEN_QUARTERS = """
+chosen AS (
+  SELECT year(where_from::DATE)::INT AS report_year, (quarter(where_from::DATE) - 1)::INT AS report_quarter,
+         arg_max(request_id, (last_fetch, request_id)) AS request_id
+  FROM (SELECT request_id, where_from, where_to, max(fetched_at) AS last_fetch FROM complaint_feed GROUP BY ALL)
+  WHERE where_from::DATE = date_trunc('quarter', where_from::DATE)
+    AND where_to::DATE = last_day(date_trunc('quarter', where_from::DATE) + INTERVAL 2 MONTH)
+  GROUP BY 1, 2
+)"""
+
+FEED_FACT_RECONCILIATION_SQL = f"""
+WITH {_CHOSEN_QUARTERS},
+f AS (
+  SELECT DISTINCT c.report_year, c.report_quarter, n AS num FROM (
+    SELECT request_id, CASE WHEN {DUCKDB_IS_OBJECT} THEN json_extract_string(record, '$.cmplnt_num') END AS n FROM complaint_feed
+  ) x JOIN chosen c USING (request_id) WHERE n IS NOT NULL AND n <> ''
+),
+h AS (
+  SELECT DISTINCT year(rpt_dt)::INT AS report_year, (quarter(rpt_dt) - 1)::INT AS report_quarter, cmplnt_num AS num
+  FROM complaint_history WHERE cmplnt_num IS NOT NULL
+),
+b AS (
+  SELECT coalesce(f.report_year, h.report_year) AS report_year, coalesce(f.report_quarter, h.report_quarter) AS report_quarter,
+         f.num IS NOT NULL AS in_feed, h.num IS NOT NULL AS in_fact
+  FROM f FULL JOIN h ON f.report_year = h.report_year AND f.report_quarter = h.report_quarter AND f.num = h.num
+)
+SELECT c.report_year, c.report_quarter,
+       count(*) FILTER (WHERE in_feed) AS feed_numbers, count(*) FILTER (WHERE in_fact) AS fact_numbers,
+       count(*) FILTER (WHERE in_feed AND NOT in_fact) AS only_feed, count(*) FILTER (WHERE in_fact AND NOT in_feed) AS only_fact,
+       count(*) FILTER (WHERE in_feed AND in_fact) AS both
+FROM chosen c LEFT JOIN b USING (report_year, report_quarter) GROUP BY 1, 2
+"""
+
+
+def _schema_drift_sql() -> str:
+    declared = ", ".join(f"'{n}'" for n in DEFAULT_CONTRACT.names)
+    return f"""
+WITH o AS (SELECT dataset, fetched_at, record FROM complaint_feed WHERE {DUCKDB_IS_OBJECT}),
+k AS (SELECT dataset, fetched_at, record, unnest(list_distinct(json_keys(record))) AS key_name FROM o)
+SELECT dataset, key_name, count(*) AS records,
+       count(*) FILTER (WHERE json_type(json_extract(record, '$."' || key_name || '"')) IN ('OBJECT', 'ARRAY')) AS nested_records,
+       min(fetched_at) AS first_fetched_at
+FROM k WHERE key_name NOT IN ({declared}) GROUP BY ALL
+"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = _schema_drift_sql()
+
+
+def _revision_diff_sql() -> str:
+    names = ", ".join(DEFAULT_CONTRACT.names)
+
+    def as_text(n, t):
+        return f"strftime({n}, '%Y-%m-%d %H:%M:%S')" if t == "DATETIME" else f"{n}::VARCHAR"
+
+    typed = (
+        f"SELECT fetch_id, fetched_at, {duckdb_typed_columns()} FROM ({duckdb_parsed(keep='fetch_id, fetched_at')}) "
+        f"WHERE parse_ok AND NOT {duckdb_any_bad()}"
+    )
+    unions = " UNION ALL ".join(
+        f"SELECT h.cmplnt_num, '{n}' AS column_name, {as_text('h.' + n, t)} AS old_value, {as_text('w.' + n, t)} AS new_value "
+        f"FROM h JOIN w USING (cmplnt_num) WHERE h.{n} IS DISTINCT FROM w.{n}"
+        for n, t in DEFAULT_CONTRACT.fields
+        if n != "cmplnt_num"
+    )
+    return f"""
+WITH t AS ({typed}),
+w AS (SELECT v.* FROM (SELECT arg_max(struct_pack({names}), (fetched_at, fetch_id)) AS v FROM t WHERE cmplnt_num IS NOT NULL GROUP BY cmplnt_num)),
+h AS (SELECT DISTINCT {names} FROM complaint_history WHERE cmplnt_num IS NOT NULL),
+d AS ({unions})
+SELECT cmplnt_num, column_name, min(old_value) AS old_value, any_value(new_value) AS new_value FROM d GROUP BY 1, 2
+"""
+
+
+COMPLAINT_REVISION_DIFF_SQL = _revision_diff_sql()

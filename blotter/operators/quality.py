@@ -162,7 +162,7 @@ SELECT cmplnt_num, rpt_dt, addr_pct_cd, latitude, longitude, x_coord_cd, y_coord
             AND (abs(latitude - (40.49 + (y_coord_cd - 120000) / 364000)) > 0.01
                  OR abs(longitude - (-74.26 + (x_coord_cd - 910000) / 275000)) > 0.01) THEN 'mismatch' END,
       CASE WHEN latitude IS NULL OR longitude IS NULL OR x_coord_cd IS NULL OR y_coord_cd IS NULL THEN 'missing' END
-  ], p -> p IS NOT NULL) AS problems
+  ], lambda p: p IS NOT NULL) AS problems
   FROM complaint_history
 ) WHERE len(problems) > 0
 """
@@ -318,3 +318,61 @@ FROM q LEFT JOIN c USING (report_year, report_quarter)
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for n, t in DEFAULT_CONTRACT.fields:
+        blank = f"count(*) FILTER (WHERE regexp_full_match({n}, '\\s*'))" if t in ("STRING", "TIME") else "0"
+        parts.append(
+            f"SELECT year(rpt_dt)::INT AS report_year, '{n}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {n} IS NULL) AS nulls, ({blank})::BIGINT AS blanks, "
+            f"count(*) FILTER (WHERE {n} IS NULL) / count(*) AS null_share FROM complaint_history GROUP BY 1"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _conflicting_sql() -> str:
+    others = sorted(n for n in DEFAULT_CONTRACT.names if n != "cmplnt_num")
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {n}) + (CASE WHEN count({n}) < count(*) THEN 1 ELSE 0 END) > 1 THEN '{n}' END"
+        for n in others
+    )
+    return f"""
+WITH d AS (SELECT *, count(*) AS c FROM complaint_history WHERE cmplnt_num IS NOT NULL GROUP BY ALL)
+SELECT cmplnt_num, sum(c)::BIGINT AS rows, count(*) AS versions, min(rpt_dt) AS first_rpt_dt, max(rpt_dt) AS last_rpt_dt,
+       list_filter([{flags}], lambda x: x IS NOT NULL) AS differing_columns
+FROM d GROUP BY cmplnt_num HAVING count(*) > 1
+"""
+
+
+CONFLICTING_COMPLAINT_NUMBERS_SQL = _conflicting_sql()
+
+TEXT_VARIANT_GROUPS_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM complaint_history WHERE {c} IS NOT NULL" for c in VARIANT_COLUMNS
+) + """)
+SELECT column_name, upper(trim(regexp_replace(value, '\\s+', ' ', 'g'))) AS normal_form,
+       list_sort(list_distinct(list(value))) AS variants, count(*) AS rows
+FROM v GROUP BY 1, 2 HAVING count(DISTINCT value) > 1
+"""
+
+OFFENCE_CODE_CONSISTENCY_SQL = """
+SELECT ky_cd, count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(ofns_desc))), []) AS descriptions,
+       coalesce(list_sort(list_distinct(list(law_cat_cd))), []) AS levels,
+       count(DISTINCT ofns_desc) <= 1 AND count(DISTINCT law_cat_cd) <= 1 AS consistent
+FROM complaint_history WHERE ky_cd IS NOT NULL GROUP BY ky_cd
+"""
+
+PRECINCT_BOROUGH_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT addr_pct_cd, boro_nm, count(*) AS n FROM complaint_history
+  WHERE addr_pct_cd IS NOT NULL AND boro_nm IS NOT NULL GROUP BY ALL
+)
+SELECT addr_pct_cd, list_sort(list(boro_nm)) AS boroughs, sum(n)::BIGINT AS rows,
+       arg_min(boro_nm, (-n, boro_nm)) AS main_borough, max(n) / sum(n) AS main_share
+FROM p GROUP BY addr_pct_cd HAVING count(*) >= 2
+"""

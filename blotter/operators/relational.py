@@ -99,3 +99,32 @@ def batch_name(df: DataFrame, column: str = "rpt_dt", prefix: str = Q.BATCH_PREF
     """Add batch_name, the lake object of the row's quarter; null for a null date."""
     c = F.col(column)
     return df.withColumn("batch_name", Q.batch_name(Q.report_year(c), Q.report_quarter(c), prefix))
+
+
+FILTER_REPORT_RANGE_SQL = """
+SELECT * FROM complaint_history WHERE rpt_dt BETWEEN TIMESTAMP '2015-01-01' AND TIMESTAMP '2015-03-31'
+"""
+
+PROJECT_RENAME_SQL = """
+SELECT cmplnt_fr_dt AS crime_date, addr_pct_cd AS precinct, ofns_desc AS category FROM complaint_history
+"""
+
+COUNT_BY_KEYS_SQL = """
+SELECT addr_pct_cd, ofns_desc, count(*) AS "count" FROM complaint_history GROUP BY 1, 2
+"""
+
+QUARTER_KEY_SQL = """
+SELECT cmplnt_num, year(rpt_dt)::INT AS report_year, ((month(rpt_dt) - 1) // 3)::INT AS report_quarter
+FROM complaint_history
+"""
+
+QUARTER_BOUNDS_SQL = """
+SELECT cmplnt_num, date_trunc('quarter', rpt_dt)::DATE AS quarter_start,
+       last_day(date_trunc('quarter', rpt_dt) + INTERVAL 2 MONTH) AS quarter_end
+FROM complaint_history
+"""
+
+BATCH_NAME_SQL = """
+SELECT cmplnt_num, concat('crime_data/', year(rpt_dt), chr(124), quarter(rpt_dt) - 1, '.csv') AS batch_name
+FROM complaint_history
+"""

@@ -246,3 +246,29 @@ SELECT c.year, c.ofns_desc, c.crime_count, coalesce(p.crime_count, 0) AS prior_c
        CASE WHEN coalesce(p.crime_count, 0) <> 0 THEN (c.crime_count - p.crime_count) / p.crime_count END AS pct_change
 FROM c LEFT JOIN c p ON p.year = c.year - 1 AND p.ofns_desc = c.ofns_desc
 """
+
+
+def normalized_daily_summary(fact: DataFrame) -> DataFrame:
+    """Rows per (occurrence day, cleaned precinct, cleaned offence).
+
+    Precinct codes lose outer spaces and leading zeros; offence text is
+    trimmed, inner white space made single and upper-cased; blanks are null.
+    """
+    from blotter.functions.text import normal_form, normal_precinct
+
+    return fact.groupBy(
+        F.col("cmplnt_fr_dt").cast("date").alias("crime_day"),
+        normal_precinct(F.col("addr_pct_cd")).alias("precinct"),
+        normal_form(F.col("ofns_desc")).alias("category"),
+    ).agg(F.count(F.lit(1)).alias("crime_count"))
+
+
+NORMALIZED_DAILY_SUMMARY_SQL = r"""
+SELECT cmplnt_fr_dt::DATE AS crime_day,
+       CASE WHEN trim(addr_pct_cd) = '' THEN NULL
+            WHEN ltrim(trim(addr_pct_cd), '0') = '' THEN '0'
+            ELSE ltrim(trim(addr_pct_cd), '0') END AS precinct,
+       nullif(upper(trim(regexp_replace(ofns_desc, '\s+', ' ', 'g'))), '') AS category,
+       count(*) AS crime_count
+FROM complaint_history GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
+from blotter.functions.csv_text import duckdb_csv_fields
 from blotter.plans.loads import fact_columns, with_report_quarter
 from blotter.sinks.files import sink_csv_quarterly, sink_table_overwrite
 from blotter.sources.csv_typed import source_csv_typed
@@ -26,3 +27,16 @@ def land_raw_csv(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     names = landing_header(lines)
     sink_table_overwrite(land_rows(lines, names), target)
     return spark.read.parquet(target)
+
+
+STAGE_QUARTER_CSV_SQL = "SELECT " + ", ".join(
+    f"nullif({n}, '') AS {n}" if t in ("STRING", "TIME") else n for n, t in DEFAULT_CONTRACT.fields
+) + ", year(rpt_dt)::INT AS report_year, (quarter(rpt_dt) - 1)::INT AS report_quarter FROM complaint_history"
+
+LANDING_COLUMNS = ("trip_ref", "pickup_at", "dropoff_at", "riders", "distance_km", "fare", "payment", "zone_from", "zone_to", "note")
+
+LAND_RAW_CSV_SQL = (
+    "SELECT "
+    + ", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(LANDING_COLUMNS))
+    + f", file_name AS source_file FROM (SELECT file_name, {duckdb_csv_fields('line')} AS f FROM landing_lines WHERE line_no > 0)"
+)

@@ -25,7 +25,17 @@ from blotter.functions import quarters as Q
 from blotter.session import ensure_checkpoint_dir
 from blotter.sinks.files import replace_partitions, sink_csv_quarterly, sink_table_append, sink_table_overwrite
 from blotter.sources.csv_typed import source_csv_typed
-from blotter.sources.feed import deliveries_for_quarters, parse_feed_records, with_typed
+from blotter.functions.csv_text import duckdb_csv_fields
+from blotter.functions.typed_values import duckdb_is_bad, duckdb_typed
+from blotter.sources.feed import (
+    deliveries_for_quarters,
+    duckdb_any_bad,
+    duckdb_parsed,
+    duckdb_quarter_delivery,
+    duckdb_typed_columns,
+    parse_feed_records,
+    with_typed,
+)
 from blotter.sources.staged_lines import classify_lines, current_versions, in_batch_range, typed_rows_or_fail
 
 # How many offending inputs an error message quotes.
@@ -315,3 +325,106 @@ def quarantine_staged_lines(
         c.where(F.col("reason").isNotNull()).select("batch_name", "chunk_no", "line_no", "reason", "bad_column", "line"),
         quarantine_path,
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference results as DuckDB SQL over the stored tables, for the jobs' default parameters.
+
+_NAMES = ", ".join(DEFAULT_CONTRACT.names)
+
+
+def _delivery_rows(first: str, last: str, lo: str, hi: str) -> str:
+    return (
+        f"SELECT {_NAMES} FROM ({duckdb_quarter_delivery(first, last)}) "
+        f"WHERE rpt_dt >= TIMESTAMP '{lo}' AND rpt_dt < TIMESTAMP '{hi}'"
+    )
+
+
+INGEST_QUARTER_SQL = _delivery_rows("2020-01-01", "2020-03-31", "2020-01-01", "2020-04-01")
+
+INGEST_QUARTER_APPEND_MODE_SQL = f"SELECT {_NAMES} FROM complaint_history UNION ALL " + INGEST_QUARTER_SQL
+
+INGEST_QUARTER_QUARANTINE_SQL = (
+    f"SELECT {_NAMES} FROM ("
+    + duckdb_quarter_delivery("2020-07-01", "2020-09-30")
+    + ") WHERE parse_ok AND NOT any_bad AND rpt_dt >= TIMESTAMP '2020-07-01' AND rpt_dt < TIMESTAMP '2020-10-01'"
+)
+
+BACKFILL_FROM_FEED_SQL = (
+    f"SELECT {_NAMES} FROM complaint_history WHERE NOT (rpt_dt >= TIMESTAMP '2019-10-01' AND rpt_dt < TIMESTAMP '2020-07-01') UNION ALL "
+    + _delivery_rows("2019-10-01", "2019-12-31", "2019-10-01", "2020-01-01")
+    + " UNION ALL "
+    + _delivery_rows("2020-01-01", "2020-03-31", "2020-01-01", "2020-04-01")
+    + " UNION ALL "
+    + _delivery_rows("2020-04-01", "2020-06-30", "2020-04-01", "2020-07-01")
+)
+
+
+def _merge_sql() -> str:
+    typed = (
+        f"SELECT fetch_id, fetched_at, {duckdb_typed_columns()} FROM ({duckdb_parsed(keep='fetch_id, fetched_at')}) "
+        f"WHERE parse_ok AND NOT {duckdb_any_bad()}"
+    )
+    return f"""
+WITH t AS ({typed}),
+w AS (SELECT cmplnt_num, arg_max(struct_pack({_NAMES}), (fetched_at, fetch_id)) AS v FROM t WHERE cmplnt_num IS NOT NULL GROUP BY cmplnt_num)
+SELECT {_NAMES} FROM complaint_history h WHERE h.cmplnt_num IS NULL OR h.cmplnt_num NOT IN (SELECT cmplnt_num FROM w)
+UNION ALL SELECT v.* FROM w
+"""
+
+
+MERGE_FEED_REVISIONS_SQL = _merge_sql()
+
+REFRESH_SUMMARY_AFTER_LOAD_SQL = f"""
+WITH f AS (
+  SELECT {_NAMES} FROM complaint_history WHERE NOT (rpt_dt >= TIMESTAMP '2020-01-01' AND rpt_dt < TIMESTAMP '2020-04-01')
+  UNION ALL {INGEST_QUARTER_SQL}
+)
+SELECT cmplnt_fr_dt AS crime_date, addr_pct_cd AS precinct, ofns_desc AS category, count(*) AS crime_count
+FROM f GROUP BY ALL
+"""
+
+
+def _staged_typed(where: str, extra: str = "") -> str:
+    fields = ", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(DEFAULT_CONTRACT.names))
+    typed = ", ".join(f"{duckdb_typed(n, t)} AS {n}" for n, t in DEFAULT_CONTRACT.fields)
+    bad = " OR ".join(duckdb_is_bad(n, t) for n, t in DEFAULT_CONTRACT.fields)
+    current = """(SELECT l.* FROM staged_csv_lines l JOIN (SELECT batch_name, chunk_no, max(staged_at) AS staged_at
+                  FROM staged_csv_lines GROUP BY ALL) m USING (batch_name, chunk_no, staged_at))"""
+    return f"""
+SELECT {typed}{extra} FROM (
+  SELECT *, {fields} FROM (SELECT *, {duckdb_csv_fields('line')} AS f FROM {current} WHERE line_no > 0 AND {where})
+  WHERE len(f) = {len(DEFAULT_CONTRACT.names)}
+) WHERE NOT ({bad})
+"""
+
+
+LOAD_STAGED_CSV_SQL = f"SELECT {_NAMES} FROM complaint_history UNION ALL " + _staged_typed("batch_name = 'crime_data/2017|0.csv'")
+
+
+INCREMENTAL_INGEST_SQL = _staged_typed("true", extra=", batch_name, staged_at").replace(
+    """(SELECT l.* FROM staged_csv_lines l JOIN (SELECT batch_name, chunk_no, max(staged_at) AS staged_at
+                  FROM staged_csv_lines GROUP BY ALL) m USING (batch_name, chunk_no, staged_at))""",
+    "staged_csv_lines",
+)
+
+
+def _quarantine_sql() -> str:
+    fields = ", ".join(f"f[{i + 1}] AS {n}" for i, n in enumerate(DEFAULT_CONTRACT.names))
+    first_bad = "CASE " + " ".join(
+        f"WHEN {duckdb_is_bad(n, t)} THEN '{n}'" for n, t in DEFAULT_CONTRACT.fields if t != "STRING"
+    ) + " END"
+    width = len(DEFAULT_CONTRACT.names)
+    return f"""
+WITH cur AS (SELECT l.* FROM staged_csv_lines l JOIN (SELECT batch_name, chunk_no, max(staged_at) AS staged_at
+             FROM staged_csv_lines GROUP BY ALL) m USING (batch_name, chunk_no, staged_at)),
+s AS (SELECT *, {duckdb_csv_fields('line')} AS f FROM cur WHERE line_no > 0),
+t AS (SELECT *, {fields} FROM s),
+c AS (SELECT batch_name, chunk_no, line_no, line, len(f) <> {width} AS ragged, {first_bad} AS bad FROM t)
+SELECT batch_name, chunk_no, line_no, CASE WHEN ragged THEN 'field_count' ELSE 'bad_value' END AS reason,
+       CASE WHEN ragged THEN NULL ELSE bad END AS bad_column, line
+FROM c WHERE ragged OR bad IS NOT NULL
+"""
+
+
+QUARANTINE_STAGED_LINES_SQL = _quarantine_sql()

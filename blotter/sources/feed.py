@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
 from blotter.functions.json_text import is_json_object
-from blotter.functions.typed_values import bad_columns, first_bad_column, typed_value
+from blotter.functions.typed_values import bad_columns, duckdb_is_bad, duckdb_typed, first_bad_column, typed_value
 
 FEED_META = ("fetch_id", "request_id", "dataset", "where_from", "where_to", "page_offset", "page_limit", "fetched_at")
 
@@ -142,3 +142,49 @@ def quarter_of_run(run_date: dt.date | str) -> tuple[int, int]:
 def first_by_window(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+# ---------------------------------------------------------------------------
+# The same parsing and typing as DuckDB SQL, as reference results.
+
+DUCKDB_IS_OBJECT = "coalesce(CASE WHEN json_valid(record) THEN json_type(record::JSON) = 'OBJECT' END, false)"
+
+
+def duckdb_parsed(source: str = "complaint_feed", keep: str = "fetch_id, request_id, fetched_at") -> str:
+    """Rows of ``source`` with parse_ok and every declared key as text."""
+    cols = ", ".join(
+        f"CASE WHEN parse_ok THEN json_extract_string(record, '$.{n}') END AS {n}" for n in DEFAULT_CONTRACT.names
+    )
+    return f"SELECT {keep}, parse_ok, {cols} FROM (SELECT *, {DUCKDB_IS_OBJECT} AS parse_ok FROM {source})"
+
+
+def duckdb_typed_columns() -> str:
+    return ", ".join(f"{duckdb_typed(n, t)} AS {n}" for n, t in DEFAULT_CONTRACT.fields)
+
+
+def duckdb_any_bad() -> str:
+    return "(" + " OR ".join(duckdb_is_bad(n, t) for n, t in DEFAULT_CONTRACT.fields) + ")"
+
+
+PARSE_FEED_RECORDS_SQL = duckdb_parsed()
+
+VALIDATE_FEED_VALUES_SQL = (
+    f"WITH p AS ({duckdb_parsed(keep='fetch_id, record')})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT fetch_id, '{n}' AS column_name, '{t}' AS declared_type, {n} AS raw_value FROM p "
+        f"WHERE parse_ok AND {duckdb_is_bad(n, t)}"
+        for n, t in DEFAULT_CONTRACT.fields
+        if t != "STRING"
+    )
+    + "\nUNION ALL\nSELECT fetch_id, NULL, NULL, record FROM p WHERE NOT parse_ok"
+)
+
+
+def duckdb_quarter_delivery(first: str, last: str) -> str:
+    """Distinct record texts of the latest request for the range [first, last], typed."""
+    return f"""
+    SELECT {duckdb_typed_columns()}, parse_ok, {duckdb_any_bad()} AS any_bad FROM ({duckdb_parsed(
+        source=f"(SELECT DISTINCT record FROM complaint_feed WHERE request_id = (SELECT arg_max(request_id, (last_fetch, request_id)) FROM (SELECT request_id, max(fetched_at) AS last_fetch FROM complaint_feed WHERE where_from = '{first}' AND where_to = '{last}' GROUP BY request_id)))",
+        keep="record",
+    )})
+    """

@@ -78,3 +78,22 @@ def landing_file_profile(lines: DataFrame) -> DataFrame:
         "header_fields",
         *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ("data_lines", "short_lines", "long_lines", "repeated_lines", "distinct_refs")],
     )
+
+
+LANDING_FILE_PROFILE_SQL = """
+WITH l AS (SELECT *, len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)) AS n,
+                  nullif(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)[1], '') AS ref0
+           FROM landing_lines),
+h AS (SELECT file_name, n::INT AS header_fields FROM l WHERE line_no = 0),
+t AS (SELECT file_name, line, min(line_no) AS first_no, count(*) FILTER (WHERE line_no > 0) AS c FROM landing_lines GROUP BY ALL),
+r AS (SELECT file_name, sum(CASE WHEN first_no = 0 THEN c ELSE greatest(c - 1, 0) END)::BIGINT AS repeated_lines FROM t GROUP BY ALL),
+d AS (SELECT l.file_name, count(*) AS data_lines, count(*) FILTER (WHERE l.n < h.header_fields) AS short_lines,
+             count(*) FILTER (WHERE l.n > h.header_fields) AS long_lines,
+             count(DISTINCT CASE WHEN ref0 LIKE '"%"' THEN nullif(replace(ref0[2:-2], '""', '"'), '') ELSE ref0 END) AS distinct_refs
+      FROM l LEFT JOIN h USING (file_name) WHERE l.line_no > 0 GROUP BY ALL)
+SELECT f.file_name, h.header_fields, coalesce(d.data_lines, 0) AS data_lines, coalesce(d.short_lines, 0) AS short_lines,
+       coalesce(d.long_lines, 0) AS long_lines, coalesce(r.repeated_lines, 0) AS repeated_lines,
+       coalesce(d.distinct_refs, 0) AS distinct_refs
+FROM (SELECT DISTINCT file_name FROM landing_lines) f LEFT JOIN h USING (file_name) LEFT JOIN d USING (file_name)
+LEFT JOIN r USING (file_name)
+"""

@@ -121,3 +121,14 @@ def in_batch_range(df: DataFrame, first: tuple[int, int], last: tuple[int, int])
 
 def batch_name_of(year: int, quarter: int, prefix: str = Q.BATCH_PREFIX) -> str:
     return f"{prefix}/{year}|{quarter}.csv"
+
+
+HEADER_MISMATCH_REPORT_SQL = """
+WITH h AS (SELECT batch_name, chunk_no, staged_at, line AS header, string_split(line, ',') AS f FROM staged_csv_lines WHERE line_no = 0),
+c AS (SELECT list(column_name ORDER BY position) AS names FROM field_contract),
+d AS (
+  SELECT h.*, list_filter(range(1, greatest(len(f), len(names)) + 1), lambda i: f[i] IS DISTINCT FROM names[i]) AS pos FROM h, c
+)
+SELECT batch_name, chunk_no, staged_at, header, len(f)::INT AS field_count, pos::INT[] AS differing_positions
+FROM d WHERE len(pos) > 0
+"""

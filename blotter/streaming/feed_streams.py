@@ -32,7 +32,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions.json_text import is_json_object
-from blotter.sources.feed import parse_feed_records, with_typed
+from blotter.sources.feed import (
+    DUCKDB_IS_OBJECT,
+    duckdb_any_bad,
+    duckdb_parsed,
+    duckdb_typed_columns,
+    parse_feed_records,
+    with_typed,
+)
 from blotter.sources.staged_lines import classify_lines
 
 # The per-complaint state function runs in Python workers; ship it by value so
@@ -347,3 +354,48 @@ def read_incremental_fact(spark: SparkSession, fact: str, contract: Contract = D
         contract.schema().fields + [T.StructField("batch_name", T.StringType()), T.StructField("staged_at", T.TimestampType())]
     )
     return _read_batches(spark, fact, schema).drop("batch_id")
+
+
+# ---------------------------------------------------------------------------
+# Final results as DuckDB SQL over the whole feed, as reference results.
+
+_NAMES = ", ".join(DEFAULT_CONTRACT.names)
+_GOOD = (
+    f"SELECT fetch_id, request_id, fetched_at, record, {duckdb_typed_columns()} "
+    f"FROM ({duckdb_parsed(keep='fetch_id, request_id, fetched_at, record')}) WHERE parse_ok AND NOT {duckdb_any_bad()}"
+)
+
+STREAMING_FEED_INGEST_SQL = f"""
+WITH g AS ({_GOOD})
+SELECT v.*, request_id, fetched_at FROM (
+  SELECT request_id, record, min(fetched_at) AS fetched_at, arg_min(struct_pack({_NAMES}), (fetched_at, fetch_id)) AS v
+  FROM g GROUP BY request_id, record
+)
+"""
+
+STREAMING_PRECINCT_COUNTS_SQL = f"""
+WITH g AS ({_GOOD}),
+c AS (SELECT cmplnt_num, arg_max(struct_pack(cmplnt_fr_dt, addr_pct_cd, ofns_desc), (fetched_at, fetch_id)) AS v
+      FROM g WHERE cmplnt_num IS NOT NULL GROUP BY cmplnt_num)
+SELECT v.cmplnt_fr_dt AS crime_date, v.addr_pct_cd AS precinct, v.ofns_desc AS category, count(*) AS crime_count
+FROM c GROUP BY ALL
+"""
+
+STREAMING_FIRST_SEEN_COMPLAINTS_SQL = f"""
+WITH o AS (
+  SELECT fetch_id, fetched_at, request_id, cmplnt_num, rpt_dt, addr_pct_cd, ofns_desc
+  FROM ({duckdb_parsed(keep='fetch_id, request_id, fetched_at')}) WHERE parse_ok
+)
+SELECT cmplnt_num, v.* FROM (
+  SELECT cmplnt_num, arg_min(struct_pack(fetch_id, fetched_at, request_id, rpt_dt, addr_pct_cd, ofns_desc), (fetched_at, fetch_id)) AS v
+  FROM o WHERE cmplnt_num IS NOT NULL AND cmplnt_num <> '' GROUP BY cmplnt_num
+)
+"""
+
+STREAMING_FETCH_VOLUME_WINDOWS_SQL = f"""
+SELECT dataset, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, fetched_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE NOT {DUCKDB_IS_OBJECT}) AS bad_json
+FROM complaint_feed GROUP BY 1, 2, 3
+"""
