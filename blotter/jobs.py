@@ -29,7 +29,7 @@ from blotter.plans import lake as LK
 from blotter.plans import loads as LD
 from blotter.plans.summary import rebuild_summary
 from blotter.plans.summary import refresh_summary_after_load as refresh_summary
-from blotter.session import run_folder
+from blotter.session import run_folder, spread_rows
 from blotter.sinks import files as SK
 from blotter.sources import feed as FD
 from blotter.sources import landing as LA
@@ -53,11 +53,15 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_named(spark, tables_dir, "complaint_feed")
+    return spread_rows(read_named(spark, tables_dir, "complaint_feed"))
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_named(spark, tables_dir, "staged_csv_lines")
+    return spread_rows(read_named(spark, tables_dir, "staged_csv_lines"))
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_rows(read_named(spark, tables_dir, "landing_lines"))
 
 
 def _contract(spark: SparkSession, tables_dir: str) -> Contract:
@@ -258,12 +262,12 @@ def quarantine_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LA.landing_file_profile(read_named(spark, tables_dir, "landing_lines"))
+    return LA.landing_file_profile(_landing(spark, tables_dir))
 
 
 def land_raw_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "land_raw_csv")
-    return LK.land_raw_csv(spark, read_named(spark, tables_dir, "landing_lines"), f"{run}/landed")
+    return LK.land_raw_csv(spark, _landing(spark, tables_dir), f"{run}/landed")
 
 
 def stage_quarter_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,3 +45,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, keeping a cluster setting."""
     shared_root(spark)
+
+
+def spread_rows(df):
+    """Spread rows over the cluster's parallelism when a scan yields fewer tasks.
+
+    Row-wise parsing of JSON and CSV text is CPU-bound; a table stored as one
+    large row group would otherwise be parsed by one task. Inputs already
+    split into enough partitions are returned unchanged, so large inputs
+    take no extra shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
-from blotter.functions.json_text import is_json_object
+from blotter.functions.json_text import key_values
 from blotter.functions.typed_values import bad_columns, duckdb_is_bad, duckdb_typed, first_bad_column, typed_value
 
 FEED_META = ("fetch_id", "request_id", "dataset", "where_from", "where_to", "page_offset", "page_limit", "fetched_at")
@@ -25,21 +25,17 @@ FEED_META = ("fetch_id", "request_id", "dataset", "where_from", "where_to", "pag
 def parse_feed_records(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: tuple[str, ...] = ("fetch_id", "request_id", "fetched_at")) -> DataFrame:
     """One row per feed row: ``keep`` columns, ``parse_ok`` and the declared keys as text.
 
-    Values are the JSON text values unchanged; an absent key gives null and a
-    record that is not a JSON object gives ``parse_ok`` false and all nulls.
+    Each record is parsed once, into a map of top-level key to value text;
+    keys match exactly (case-sensitive). Values are the JSON text values
+    unchanged; an absent key gives null, and a record that is not a JSON
+    object gives ``parse_ok`` false and all nulls.
     """
-    names = contract.names
-    tmp = [f"_v{i}" for i in range(len(names))]
-    parsed = feed.select(
-        *keep,
-        is_json_object(F.col("record")).alias("parse_ok"),
-        F.json_tuple(F.col("record"), *names).alias(*tmp),
-    )
-    return parsed.select(
-        *keep,
-        "parse_ok",
-        *[F.when(F.col("parse_ok"), F.col(t)).alias(n) for t, n in zip(tmp, names)],
-    )
+    parsed = feed.select(*keep, key_values(F.col("record")).alias("_kv"))
+    kv = F.col("_kv")
+    # One generated row per record: later filters cannot be pushed below the
+    # generator, so they never copy the parse into each of their terms.
+    fields = F.struct(kv.isNotNull().alias("parse_ok"), *[F.element_at(kv, F.lit(n)).alias(n) for n in contract.names])
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def with_typed(parsed: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
