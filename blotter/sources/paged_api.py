@@ -141,9 +141,11 @@ class PagesReader(DataSourceReader):
             pages = math.ceil(total / size)
         return [PageRange(i * size, size, min(size, total - i * size)) for i in range(pages)]
 
-    def read(self, partition: PageRange):
+    def read(self, partition: PageRange | None):
+        if partition is None:
+            # An empty range plans no pages; Spark still runs one empty read.
+            return
         transport = transport_for(self.endpoint, self.token)
-        got = 0
         for offset in range(partition.offset, partition.offset + partition.expected, self.page_size):
             limit = min(self.page_size, partition.offset + partition.expected - offset)
             records = transport.page(self.start, self.end, offset, limit, self.columns)
@@ -153,7 +155,6 @@ class PagesReader(DataSourceReader):
                 )
             for rec in records:
                 yield tuple(_text(rec.get(c)) for c in self.columns)
-            got += len(records)
 
 
 def _text(v):
