@@ -2,7 +2,7 @@
 forecast next quarter's complaint counts.
 
 The classifier is a Spark ML pipeline (string indexing, one-hot encoding,
-multinomial logistic regression), trained and applied on executors. The
+multinomial naive Bayes), trained and applied on executors. The
 forecast fits a least-squares trend per (precinct, level) series from five
 partial sums over its recent quarters, so each series costs a handful of
 aggregate rows, not a model object.
@@ -23,26 +23,31 @@ def held_out(fact: DataFrame) -> F.Column:
     return F.col("cmplnt_num").isNotNull() & F.col("cmplnt_num").rlike("[01]$")
 
 
-def law_category_classifier(fact: DataFrame, features: tuple[str, ...] = FEATURES, max_iter: int = 50) -> DataFrame:
-    """Train on rows with a known level, outside the held-out rows; label every held-out row."""
+def law_category_classifier(fact: DataFrame, features: tuple[str, ...] = FEATURES, smoothing: float = 1.0) -> DataFrame:
+    """Train on rows with a known level, outside the held-out rows; label every held-out row.
+
+    The model is multinomial naive Bayes over one-hot category features:
+    training is one aggregation pass over the training rows, and labelling is
+    a per-row projection, so both scale with the rows.
+    """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 
     known = fact.where(F.col("law_cat_cd").isNotNull()).select("cmplnt_num", "law_cat_cd", *features)
+    # Values are prefixed so that empty and missing text are categories with non-empty names.
     filled = known.select(
         "cmplnt_num", "law_cat_cd", *[F.concat(F.lit("v:"), F.coalesce(F.col(f), F.lit(""))).alias(f) for f in features]
     )
     test = filled.where(held_out(filled))
     train = filled.where(~held_out(filled))
     label = StringIndexer(inputCol="law_cat_cd", outputCol="label")
-    index = [StringIndexer(inputCol=f, outputCol=f"{f}_ix", handleInvalid="keep") for f in features]
+    index = StringIndexer(inputCols=list(features), outputCols=[f"{f}_ix" for f in features], handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=[f"{f}_ix" for f in features], outputCols=[f"{f}_oh" for f in features], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=[f"{f}_oh" for f in features], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001, family="multinomial")
-    model = Pipeline(stages=[label, *index, onehot, assemble, lr]).fit(train)
-    labels = model.stages[0].labels
-    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
+    model = Pipeline(stages=[label, index, onehot, assemble, nb]).fit(train)
+    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
     return back.transform(model.transform(test)).select("cmplnt_num", "law_cat_cd", "predicted")
 
 

@@ -172,3 +172,103 @@ def test_union_pages_fills_missing(spark):
     b = spark.createDataFrame([("2", "T")], "cmplnt_num string, ofns_desc string")
     rows = sorted(R.union_pages([a, b]).collect())
     assert rows[0].ofns_desc is None and rows[1].boro_nm is None
+
+
+def test_classifier_held_out_accuracy(spark):
+    from blotter.operators.learning import law_category_classifier
+
+    from .conftest import tables
+
+    fact = spark.read.parquet(f"{tables('odd')}/complaint_history.parquet")
+    out = law_category_classifier(fact)
+    test_rows = fact.where("law_cat_cd IS NOT NULL AND cmplnt_num RLIKE '[01]$'").count()
+    rows = out.collect()
+    assert len(rows) == test_rows
+    assert sum(r.law_cat_cd == r.predicted for r in rows) >= 0.95 * len(rows)
+
+
+def test_sample_bounds_and_repeatability(spark):
+    import math
+
+    from blotter.operators.sampling import stratified_quarter_sample
+
+    from .conftest import tables
+
+    fact = spark.read.parquet(f"{tables('sf0.01')}/complaint_history.parquet")
+    a = stratified_quarter_sample(fact, 0.01, seed=5)
+    b = stratified_quarter_sample(fact, 0.01, seed=5)
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    n = {(r[0], r[1]): r[2] for r in fact.groupBy(F.year("rpt_dt"), F.quarter("rpt_dt") - 1).count().collect()}
+    k = {(r[0], r[1]): r[2] for r in a.groupBy("report_year", "report_quarter").count().collect()}
+    assert set(k) == set(n)
+    for q, rows in n.items():
+        assert abs(k[q] - 0.01 * rows) <= 3 * math.sqrt(0.01 * rows) + 1
+
+
+def test_approx_distinct_within_bound(spark):
+    from blotter.operators.approx import approx_distinct_complaints
+
+    from .conftest import tables
+
+    fact = spark.read.parquet(f"{tables('sf0.01')}/complaint_history.parquet")
+    got = approx_distinct_complaints(fact)
+    exact = (
+        fact.where("cmplnt_num IS NOT NULL")
+        .groupBy("addr_pct_cd", F.trunc(F.col("rpt_dt").cast("date"), "month").alias("month"))
+        .agg(F.count_distinct("cmplnt_num").alias("exact"))
+    )
+    j = got.join(exact, [got.addr_pct_cd.eqNullSafe(exact.addr_pct_cd), got.month == exact.month])
+    for r in j.select("approx_complaints", "exact").collect():
+        assert abs(r.approx_complaints - r.exact) <= max(2, 0.05 * r.exact)
+
+
+def test_lag_quantiles_within_rank_bound(spark):
+    import math
+
+    from blotter.operators.approx import approx_report_lag_quantiles
+
+    from .conftest import tables
+
+    fact = spark.read.parquet(f"{tables('odd')}/complaint_history.parquet")
+    lag = F.datediff(F.col("rpt_dt").cast("date"), F.col("cmplnt_fr_dt").cast("date"))
+    groups = {}
+    for r in fact.where("cmplnt_fr_dt IS NOT NULL AND addr_pct_cd IS NOT NULL").select("addr_pct_cd", lag.alias("l")).collect():
+        groups.setdefault(r.addr_pct_cd, []).append(r.l)
+    for r in approx_report_lag_quantiles(fact).collect():
+        vals = sorted(groups[r.addr_pct_cd])
+        slack = math.ceil(0.01 * len(vals))
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(vals))
+            lo, hi = max(1, target - slack), min(len(vals), target + slack)
+            assert v in vals[lo - 1 : hi]
+
+
+def test_hot_cells_match_brute_force(spark):
+    from blotter.operators.spatial import hot_cell_components
+
+    from .conftest import tables
+
+    fact = spark.read.parquet(f"{tables('odd')}/complaint_history.parquet")
+    got = {(r.cell_x, r.cell_y): r.component_id for r in hot_cell_components(fact, threshold=3).collect()}
+    counts = {}
+    for r in fact.where("x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL").select("x_coord_cd", "y_coord_cd").collect():
+        c = (r.x_coord_cd // 1000, r.y_coord_cd // 1000)
+        counts[c] = counts.get(c, 0) + 1
+    hot = {c for c, n in counts.items() if n >= 3}
+    assert set(got) == hot
+    seen, expected = set(), {}
+    for c in sorted(hot):
+        if c in seen:
+            continue
+        comp, todo = set(), [c]
+        while todo:
+            x, y = todo.pop()
+            if (x, y) in comp:
+                continue
+            comp.add((x, y))
+            todo += [(x + dx, y + dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (x + dx, y + dy) in hot]
+        cid = min(x * 1000000 + y for x, y in comp)
+        for m in comp:
+            expected[m] = cid
+        seen |= comp
+    assert got == expected
