@@ -181,7 +181,7 @@ def date_sanity_report(fact: DataFrame, very_old: str = "1950-01-01", late_days:
         n(fr > rpt).alias("start_after_report"),
         n(to < fr).alias("end_before_start"),
         n(fr < Q.ntz(very_old)).alias("very_old_start"),
-        n(F.datediff(rpt.cast("date"), fr.cast("date")) > late_days).alias("late_over_year"),
+        n(fr < rpt - F.make_dt_interval(F.lit(late_days))).alias("late_over_year"),
         n(rpt != rpt.cast("date").cast("timestamp_ntz")).alias("report_not_midnight"),
     )
 
@@ -192,7 +192,7 @@ SELECT year(rpt_dt)::INT AS report_year, count(*) AS rows,
        count(*) FILTER (WHERE cmplnt_fr_dt > rpt_dt) AS start_after_report,
        count(*) FILTER (WHERE cmplnt_to_dt < cmplnt_fr_dt) AS end_before_start,
        count(*) FILTER (WHERE cmplnt_fr_dt < TIMESTAMP '1950-01-01') AS very_old_start,
-       count(*) FILTER (WHERE rpt_dt::DATE - cmplnt_fr_dt::DATE > 365) AS late_over_year,
+       count(*) FILTER (WHERE cmplnt_fr_dt < rpt_dt - INTERVAL 365 DAY) AS late_over_year,
        count(*) FILTER (WHERE rpt_dt <> rpt_dt::DATE::TIMESTAMP) AS report_not_midnight
 FROM complaint_history GROUP BY ALL
 """

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions.csv_text import duckdb_csv_fields
 from blotter.plans.loads import fact_columns, with_report_quarter
-from blotter.sinks.files import sink_csv_quarterly, sink_table_overwrite
+from blotter.sinks.files import replace_partitions, sink_csv_quarterly
 from blotter.sources.csv_typed import source_csv_typed
 from blotter.sources.landing import land_rows, landing_header
 
@@ -23,10 +24,15 @@ def stage_quarter_csv(spark: SparkSession, fact: DataFrame, lake: str, contract:
 
 
 def land_raw_csv(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Land raw CSV lines as an untyped Parquet table named by the header; replaces an earlier landing."""
+    """Land raw CSV lines as an untyped Parquet table named by the header.
+
+    The table is partitioned by source file, so landing a file again replaces
+    that file's rows and leaves other landed files as they are.
+    """
     names = landing_header(lines)
-    sink_table_overwrite(land_rows(lines, names), target)
-    return spark.read.parquet(target)
+    replace_partitions(land_rows(lines, names), target, ("source_file",))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("source_file", T.StringType())])
+    return spark.read.schema(schema).parquet(target)
 
 
 STAGE_QUARTER_CSV_SQL = "SELECT " + ", ".join(

@@ -50,3 +50,49 @@ def test_most_jobs_have_statements():
 def test_job_matches_statement(spark, job):
     d = tables("odd")
     assert_same(getattr(jobs, job)(spark, d), d, STATEMENTS[job])
+
+
+def test_version_history_matches_brute_force(spark):
+    import json
+
+    fields = ("ofns_desc", "ky_cd", "law_cat_cd", "pd_desc", "pd_cd")
+    d = tables("odd")
+
+    def blank(v):
+        return None if v in (None, "") else v
+
+    base = {}
+    for r in spark.read.parquet(f"{d}/complaint_history.parquet").collect():
+        if r.cmplnt_num is None:
+            continue
+        content = tuple(blank(getattr(r, f)) for f in fields)
+        order = tuple((x is not None, x or "") for x in content)
+        if r.cmplnt_num not in base or order < base[r.cmplnt_num][0]:
+            base[r.cmplnt_num] = (order, content)
+    deliveries = {}
+    for r in spark.read.parquet(f"{d}/complaint_feed.parquet").collect():
+        try:
+            obj = json.loads(r.record)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and obj.get("cmplnt_num") is not None:
+            deliveries.setdefault(obj["cmplnt_num"], []).append(
+                (r.fetched_at, r.fetch_id, tuple(blank(obj.get(f)) for f in fields))
+            )
+    expected = []
+    for num, recs in deliveries.items():
+        if num not in base:
+            continue
+        versions = [(None, base[num][1])]
+        for fetched, _, content in sorted(recs):
+            if content != versions[-1][1]:
+                versions.append((fetched, content))
+        for i, (start, content) in enumerate(versions):
+            end = versions[i + 1][0] if i + 1 < len(versions) else None
+            expected.append((num, i + 1, *content, start, end, i + 1 == len(versions)))
+    got = [tuple(r) for r in jobs.complaint_version_history(spark, d).collect()]
+
+    def key(t):
+        return tuple(str(x) for x in t)
+
+    assert sorted(got, key=key) == sorted(expected, key=key)
