@@ -229,7 +229,7 @@ def _py(v):
     """A pandas cell as a plain Python value, missing values as None."""
     if v is None or v is pd.NaT:
         return None
-    if isinstance(v, float) and pd.isna(v):
+    if isinstance(v, float) and v != v:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
@@ -242,8 +242,16 @@ def _move_between_groups(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
     for pdf in frames:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["fetched_at", "fetch_id"]).iloc[-1]
-        cand = (_py(top["fetched_at"]), int(top["fetch_id"]), _py(top["cmplnt_fr_dt"]), _py(top["addr_pct_cd"]), _py(top["ofns_desc"]))
+        fetched = pdf["fetched_at"].tolist()
+        ids = pdf["fetch_id"].tolist()
+        i = max(range(len(ids)), key=lambda j: (fetched[j], ids[j]))
+        cand = (
+            _py(fetched[i]),
+            int(ids[i]),
+            _py(pdf["cmplnt_fr_dt"].iat[i]),
+            _py(pdf["addr_pct_cd"].iat[i]),
+            _py(pdf["ofns_desc"].iat[i]),
+        )
         if best is None or cand[:2] > best[:2]:
             best = cand
     if best is None:
@@ -254,10 +262,11 @@ def _move_between_groups(key: tuple, frames: Iterator[pd.DataFrame], state: Grou
     state.update(best)
     if old is not None and tuple(old[2:]) == best[2:]:
         return
-    rows = [(*best[2:], 1)]
-    if old is not None:
-        rows.insert(0, (*old[2:], -1))
-    yield pd.DataFrame(rows, columns=["crime_date", "precinct", "category", "delta"])
+    rows = [best[2:] + (1,)] if old is None else [tuple(old[2:]) + (-1,), best[2:] + (1,)]
+    yield pd.DataFrame.from_records(rows, columns=_DELTA_COLUMNS)
+
+
+_DELTA_COLUMNS = ["crime_date", "precinct", "category", "delta"]
 
 
 def precinct_counts_query(
