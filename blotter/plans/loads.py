@@ -22,21 +22,22 @@ from pyspark.sql import types as T
 
 from blotter.contract import DEFAULT_CONTRACT, PARTITION_COLUMNS, Contract
 from blotter.functions import quarters as Q
+from blotter.functions.csv_text import duckdb_csv_fields
+from blotter.functions.typed_values import duckdb_is_bad, duckdb_typed
 from blotter.session import ensure_checkpoint_dir
 from blotter.sinks.files import replace_partitions, sink_csv_quarterly, sink_table_append, sink_table_overwrite
 from blotter.sources.csv_typed import source_csv_typed
-from blotter.functions.csv_text import duckdb_csv_fields
-from blotter.functions.typed_values import duckdb_is_bad, duckdb_typed
 from blotter.sources.feed import (
     deliveries_for_quarters,
     duckdb_any_bad,
     duckdb_parsed,
     duckdb_quarter_delivery,
     duckdb_typed_columns,
+    latest_version_per_complaint,
     parse_feed_records,
     with_typed,
 )
-from blotter.sources.staged_lines import classify_lines, current_versions, in_batch_range, typed_rows_or_fail
+from blotter.sources.staged_lines import batch_name_of, classify_lines, current_versions, in_batch_range, typed_rows_or_fail
 
 # How many offending inputs an error message quotes.
 EXAMPLES = 5
@@ -240,8 +241,6 @@ def merge_feed_revisions(
     Skipped feed records (not objects, bad values, no number) are written to
     ``skipped_path``. Returns the merged fact table.
     """
-    from blotter.sources.feed import latest_version_per_complaint
-
     parsed = with_typed(parse_feed_records(feed, contract, keep=("fetch_id", "request_id", "fetched_at", "record")), contract)
     skip = ~F.col("parse_ok") | F.col("bad_column").isNotNull() | F.col("cmplnt_num").isNull()
     reason = (
@@ -252,11 +251,21 @@ def merge_feed_revisions(
     sink_table_overwrite(
         parsed.where(skip).select("fetch_id", "request_id", "record", reason.alias("reason"), "bad_column"), skipped_path
     )
-    winners = latest_version_per_complaint(parsed.where(~skip).drop("parse_ok", "bad_column", "record"), contract)
+    ensure_checkpoint_dir(spark)
+    latest = latest_version_per_complaint(parsed.where(~skip).drop("parse_ok", "bad_column", "record"), contract)
+    winners = with_report_quarter(fact_columns(latest, contract)).checkpoint(eager=True)
     fact = read_fact_table(spark, fact_path, contract)
-    kept = fact_columns(fact, contract).join(winners.select("cmplnt_num"), "cmplnt_num", "left_anti")
-    merged = fact_columns(kept, contract).unionByName(fact_columns(winners, contract))
-    overwrite_in_place(with_report_quarter(merged), fact_path, PARTITION_COLUMNS)
+    numbers = winners.select("cmplnt_num")
+    # Only quarters holding an old row of a revised number, or receiving a winner, are rewritten.
+    old_quarters = fact.select("cmplnt_num", *PARTITION_COLUMNS).join(numbers, "cmplnt_num", "left_semi")
+    touched = old_quarters.select(*PARTITION_COLUMNS).unionByName(winners.select(*PARTITION_COLUMNS)).distinct().collect()
+    if touched:
+        cond = F.lit(False)
+        for t in touched:
+            cond = cond | ((F.col("report_year") == t.report_year) & (F.col("report_quarter") == t.report_quarter))
+        kept = fact.where(cond).join(numbers, "cmplnt_num", "left_anti").select(*contract.names, *PARTITION_COLUMNS)
+        # Checkpointed to cut the lineage from the partitions about to be replaced.
+        replace_partitions(kept.unionByName(winners).checkpoint(eager=True), fact_path)
     return fact_columns(read_fact_table(spark, fact_path, contract), contract)
 
 
@@ -304,7 +313,11 @@ def backfill_quarters(
     """
     lo = Q.quarter_of(Q.as_date(first))
     hi = Q.quarter_of(Q.as_date(last))
-    current = in_batch_range(current_versions(lines), lo, hi).drop("report_year", "report_quarter")
+    # The range's batch names as a list, so the filter reaches the scan.
+    names = [batch_name_of(y, q) for y, q in Q.quarters_between(Q.as_date(first), Q.as_date(last))]
+    current = in_batch_range(current_versions(lines.where(F.col("batch_name").isin(names))), lo, hi).drop(
+        "report_year", "report_quarter"
+    )
     if check_staged(classify_lines(current, contract)) == 0:
         raise LoadError(f"no staged rows for quarters {lo} to {hi}")
     rows = in_batch_range(typed_rows_or_fail(current, contract, keep=("batch_name",)), lo, hi).drop("batch_name")
