@@ -55,39 +55,37 @@ def complaint_count_forecast(fact: DataFrame, history: int = 8) -> DataFrame:
     """Next quarter's count per (precinct, level) from a linear trend over the last ``history`` quarters.
 
     Quarters are report quarters of rpt_dt; quarters without rows count as
-    zero. The forecast is the trend line at the next quarter, not below zero.
+    zero, so the sums over the window's quarter positions are constants and
+    only the quarters present contribute to the count sums. Null precincts
+    or levels are series of their own. The forecast is the trend line at the
+    next quarter, not below zero.
     """
     r = F.col("rpt_dt")
     idx = (Q.report_year(r) * 4 + Q.report_quarter(r)).alias("qi")
     counts = fact.groupBy("addr_pct_cd", "law_cat_cd", idx).agg(F.count(F.lit(1)).alias("n"))
     last = counts.select(F.max("qi")).scalar()
     first = last - (history - 1)
-    recent = counts.where(F.col("qi") >= first)
-    series = recent.select("addr_pct_cd", "law_cat_cd").distinct()
-    grid = series.select("addr_pct_cd", "law_cat_cd", F.explode(F.sequence(first, last)).alias("qi"))
-    filled = grid.join(recent, ["addr_pct_cd", "law_cat_cd", "qi"], "left").select(
-        "addr_pct_cd", "law_cat_cd", (F.col("qi") - first).cast("double").alias("x"), F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("y")
+    x = (F.col("qi") - first).cast("double")
+    y = F.col("n").cast("double")
+    s = counts.where(F.col("qi") >= first).groupBy("addr_pct_cd", "law_cat_cd").agg(
+        F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"),
+        F.coalesce(F.sum(F.when(F.col("qi") == last, F.col("n"))), F.lit(0)).alias("last_count"),
     )
-    s = filled.groupBy("addr_pct_cd", "law_cat_cd").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.max_by("y", "x").alias("last_count"),
-    )
-    denom = F.col("k") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("k")
+    k = float(history)
+    sx = history * (history - 1) / 2.0
+    sxx = (history - 1) * history * (2 * history - 1) / 6.0
+    denom = k * sxx - sx * sx
+    slope = (F.lit(k) * F.col("sxy") - F.lit(sx) * F.col("sy")) / denom if denom else F.lit(0.0)
+    intercept = (F.col("sy") - slope * sx) / k
     nxt = last + 1
-    forecast = F.greatest(intercept + slope * float(history), F.lit(0.0))
     return s.select(
         "addr_pct_cd",
         "law_cat_cd",
         F.floor(nxt / 4).cast("int").alias("forecast_year"),
         (nxt % 4).cast("int").alias("forecast_quarter"),
         F.col("last_count").cast("bigint").alias("last_count"),
-        (F.col("sy") / F.col("k")).alias("recent_mean"),
+        (F.col("sy") / k).alias("recent_mean"),
         slope.alias("trend_per_quarter"),
-        forecast.alias("forecast"),
+        F.greatest(intercept + slope * float(history), F.lit(0.0)).alias("forecast"),
     )

@@ -96,3 +96,39 @@ def test_version_history_matches_brute_force(spark):
         return tuple(str(x) for x in t)
 
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_forecast_matches_least_squares(spark):
+    d = tables("odd")
+    fact = spark.read.parquet(f"{d}/complaint_history.parquet")
+    counts = {}
+    last = 0
+    for r in fact.select("addr_pct_cd", "law_cat_cd", "rpt_dt").collect():
+        qi = r.rpt_dt.year * 4 + (r.rpt_dt.month - 1) // 3
+        last = max(last, qi)
+        counts[(r.addr_pct_cd, r.law_cat_cd, qi)] = counts.get((r.addr_pct_cd, r.law_cat_cd, qi), 0) + 1
+    first = last - 7
+    series = {(p, lvl) for p, lvl, qi in counts if qi >= first}
+    got = {(r.addr_pct_cd, r.law_cat_cd): r for r in jobs.complaint_count_forecast(spark, d).collect()}
+    assert set(got) == series
+    for key in series:
+        ys = [counts.get((*key, first + x), 0) for x in range(8)]
+        mx, my = 3.5, sum(ys) / 8
+        slope = sum((x - mx) * (y - my) for x, y in zip(range(8), ys)) / sum((x - mx) ** 2 for x in range(8))
+        want = max(0.0, my + slope * (8 - mx))
+        r = got[key]
+        assert abs(r.forecast - want) < 1e-9 and r.last_count == ys[-1]
+        assert (r.forecast_year, r.forecast_quarter) == divmod(last + 1, 4)
+
+
+def test_hotspots_assign_nearest_centre(spark):
+    d = tables("odd")
+    rows = jobs.spatial_cluster_hotspots(spark, d).collect()
+    located = spark.read.parquet(f"{d}/complaint_history.parquet").where("x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL")
+    assert len(rows) == located.count()
+    centres = {}
+    for r in rows:
+        centres[r.hotspot] = (r.centre_x, r.centre_y)
+    for r in rows:
+        dist = {k: (r.x_coord_cd - cx) ** 2 + (r.y_coord_cd - cy) ** 2 for k, (cx, cy) in centres.items()}
+        assert dist[r.hotspot] <= min(dist.values()) + 1e-6
