@@ -77,3 +77,24 @@ def test_feed_streams_are_order_independent(spark, tmp_path):
     assert counts == {("5", "THEFT"): 1, ("5", "ROBBERY"): 1}
     volume = ST.read_fetch_volume(spark, outs["volume"]).collect()
     assert sum(r.records for r in volume) == 6
+
+
+def test_incremental_ingest_of_lake_files(spark, tmp_path):
+    from blotter.plans import lake
+    from blotter.streaming.staged_files import incremental_ingest_files
+
+    from .rows import fact_rows
+
+    lake_dir, out, rej, ck = (str(tmp_path / n) for n in ("lake", "fact", "rejects", "ck"))
+    q0 = fact_rows(spark, GOLDEN[:3])
+    lake.stage_quarter_csv(spark, q0, lake_dir).count()
+    incremental_ingest_files(spark, lake_dir, out, rej, ck)
+    assert ST.read_incremental_fact(spark, out).count() == 3
+    incremental_ingest_files(spark, lake_dir, out, rej, ck)
+    assert ST.read_incremental_fact(spark, out).count() == 3
+    q1 = fact_rows(spark, GOLDEN[3:4])
+    lake.stage_quarter_csv(spark, q1, lake_dir).count()
+    incremental_ingest_files(spark, lake_dir, out, rej, ck)
+    fact = ST.read_incremental_fact(spark, out)
+    assert sorted(r.cmplnt_num for r in fact.collect()) == ["1", "1", "2", "3"]
+    assert {r.batch_name for r in fact.collect()} == {"crime_data/2015|0.csv", "crime_data/2015|1.csv"}
