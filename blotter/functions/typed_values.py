@@ -81,7 +81,7 @@ def bad_columns(contract: Contract, prefix: str = "") -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-# The same typing rules as DuckDB SQL, used to state reference results of the
+# The same typing rules as DuckDB SQL, used to state expected results of the
 # loading and validation jobs. ``{v}`` is the text expression.
 DUCKDB_TYPED = {
     "DATETIME": r"CASE WHEN regexp_full_match({v}, '\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?)?') THEN try_cast(replace({v}, 'T', ' ') AS TIMESTAMP) END",

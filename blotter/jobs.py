@@ -492,7 +492,7 @@ def complaint_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.complaint_count_forecast(_history(spark, tables_dir))
 
 
-# Reference results of the building-block jobs, as DuckDB SQL over the stored tables.
+# Expected results of the building-block jobs, as DuckDB SQL over the stored tables.
 
 SOURCE_TABLE_SQL = "SELECT * FROM complaint_history"
 

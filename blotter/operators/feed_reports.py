@@ -234,7 +234,7 @@ def complaint_version_history(feed: DataFrame, fact: DataFrame, fields: tuple[st
 
 
 # ---------------------------------------------------------------------------
-# Reference results as DuckDB SQL.
+# Expected results as DuckDB SQL.
 
 
 def _mode_of(col: str) -> str:

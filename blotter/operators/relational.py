@@ -22,8 +22,8 @@ def filter_report_range(
 ) -> DataFrame:
     """Keep rows with start 00:00 <= column <= end 00:00; a null date drops out.
 
-    Both bounds are bare dates, so a report later on the end day is not kept,
-    as in the source's own range predicate.
+    Both bounds are bare dates, so a report later on the end day is not kept;
+    this is the open-data service's own range predicate.
     """
     c = F.col(column)
     return df.where((c >= Q.ntz(Q.as_date(start))) & (c <= Q.ntz(Q.as_date(end))))

@@ -5,7 +5,7 @@ map side, so a heavily loaded key (one precinct holds a tenth of all rows)
 costs one partial row per task, not a hot reducer. Where a report needs a
 total over a group (shares, ranks), the window runs over the already
 aggregated counts, which are small. Nulls are key values of their own and
-keys compare exactly, as in the source's summary.
+keys compare exactly.
 
 Each ``*_SQL`` constant states the same result as DuckDB SQL over views named
 after the tables; the tests compare the two.

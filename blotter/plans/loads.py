@@ -341,7 +341,7 @@ def quarantine_staged_lines(
 
 
 # ---------------------------------------------------------------------------
-# Reference results as DuckDB SQL over the stored tables, for the jobs' default parameters.
+# Expected results as DuckDB SQL over the stored tables, for the jobs' default parameters.
 
 _NAMES = ", ".join(DEFAULT_CONTRACT.names)
 

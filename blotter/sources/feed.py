@@ -141,7 +141,7 @@ def first_by_window(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The same parsing and typing as DuckDB SQL, as reference results.
+# The same parsing and typing as DuckDB SQL, to state expected results.
 
 DUCKDB_IS_OBJECT = "coalesce(CASE WHEN json_valid(record) THEN json_type(record::JSON) = 'OBJECT' END, false)"
 

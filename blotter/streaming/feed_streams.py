@@ -366,7 +366,7 @@ def read_incremental_fact(spark: SparkSession, fact: str, contract: Contract = D
 
 
 # ---------------------------------------------------------------------------
-# Final results as DuckDB SQL over the whole feed, as reference results.
+# Expected final results as DuckDB SQL over the whole feed.
 
 _NAMES = ", ".join(DEFAULT_CONTRACT.names)
 _GOOD = (
