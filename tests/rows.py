@@ -30,7 +30,7 @@ def fact_rows(spark, rows: list[dict]):
     return spark.createDataFrame(data, DEFAULT_CONTRACT.schema())
 
 
-# The small golden set: complaint 1 twice, the range edges, '05' against '5',
+# A small golden set made up for the tests: complaint 1 twice, the range edges, '05' against '5',
 # a leap day with null keys, case variants and rows outside the backfill.
 GOLDEN = [
     {"cmplnt_num": "1", "rpt_dt": "2015-01-01", "cmplnt_fr_dt": "2015-01-01", "addr_pct_cd": "5", "ofns_desc": "THEFT"},
