@@ -165,7 +165,12 @@ def complaint_revision_diff(feed: DataFrame, fact: DataFrame, contract: Contract
     latest = latest_feed_versions(feed, contract)
     others = [n for n in contract.names if n != "cmplnt_num"]
     # Only fact rows of re-delivered numbers are reduced to distinct rows.
-    hist = fact.join(latest.select("cmplnt_num"), "cmplnt_num", "left_semi").select("cmplnt_num", *others).distinct()
+    hist = (
+        fact.where(F.col("cmplnt_num").isNotNull())
+        .join(latest.select("cmplnt_num"), "cmplnt_num", "left_semi")
+        .select("cmplnt_num", *others)
+        .distinct()
+    )
     new = latest.select("cmplnt_num", *[F.col(n).alias(f"new_{n}") for n in others])
     j = hist.join(new, "cmplnt_num")
     pairs = F.array(
@@ -204,7 +209,8 @@ def complaint_version_history(feed: DataFrame, fact: DataFrame, fields: tuple[st
     ).where(F.col("cmplnt_num").isNotNull())
     recs = recs.select("cmplnt_num", "fetch_id", "fetched_at", *[blank_null(F.col(f)).alias(f) for f in fields])
     base = (
-        fact.join(recs.select("cmplnt_num").distinct(), "cmplnt_num", "left_semi")
+        fact.where(F.col("cmplnt_num").isNotNull())
+        .join(recs.select("cmplnt_num").distinct(), "cmplnt_num", "left_semi")
         .groupBy("cmplnt_num")
         .agg(F.min(F.struct(*[blank_null(F.col(f)).alias(f) for f in fields])).alias("c"))
     )

@@ -257,13 +257,18 @@ def merge_feed_revisions(
     fact = read_fact_table(spark, fact_path, contract)
     numbers = winners.select("cmplnt_num")
     # Only quarters holding an old row of a revised number, or receiving a winner, are rewritten.
-    old_quarters = fact.select("cmplnt_num", *PARTITION_COLUMNS).join(numbers, "cmplnt_num", "left_semi")
+    keyed = F.col("cmplnt_num").isNotNull()
+    old_quarters = fact.where(keyed).select("cmplnt_num", *PARTITION_COLUMNS).join(numbers, "cmplnt_num", "left_semi")
     touched = old_quarters.select(*PARTITION_COLUMNS).unionByName(winners.select(*PARTITION_COLUMNS)).distinct().collect()
     if touched:
         cond = F.lit(False)
         for t in touched:
             cond = cond | ((F.col("report_year") == t.report_year) & (F.col("report_quarter") == t.report_quarter))
-        kept = fact.where(cond).join(numbers, "cmplnt_num", "left_anti").select(*contract.names, *PARTITION_COLUMNS)
+        # Rows without a number pass by the join, so they never gather under one null key.
+        touched_rows = fact.where(cond).select(*contract.names, *PARTITION_COLUMNS)
+        kept = touched_rows.where(~keyed).unionByName(
+            touched_rows.where(keyed).join(numbers, "cmplnt_num", "left_anti").select(*contract.names, *PARTITION_COLUMNS)
+        )
         # Checkpointed to cut the lineage from the partitions about to be replaced.
         replace_partitions(kept.unionByName(winners).checkpoint(eager=True), fact_path)
     return fact_columns(read_fact_table(spark, fact_path, contract), contract)
