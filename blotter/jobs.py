@@ -64,8 +64,14 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_rows(read_named(spark, tables_dir, "landing_lines"))
 
 
+_CONTRACTS: dict[str, Contract] = {}
+
+
 def _contract(spark: SparkSession, tables_dir: str) -> Contract:
-    return contract_from_table(read_named(spark, tables_dir, "field_contract"))
+    """The declared schema of a tables folder, read once per folder."""
+    if tables_dir not in _CONTRACTS:
+        _CONTRACTS[tables_dir] = contract_from_table(read_named(spark, tables_dir, "field_contract"))
+    return _CONTRACTS[tables_dir]
 
 
 def _fact_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
