@@ -18,11 +18,3 @@ def top_level_keys(record: Column) -> Column:
 def key_values(record: Column) -> Column:
     """Map of top-level key to value text; nested values as their JSON text."""
     return F.from_json(record, "map<string,string>")
-
-
-def declared_text_columns(record: Column, names: list[str]) -> list[Column]:
-    """Top-level text values under the given keys (exact, case-sensitive); null if absent.
-
-    Returns columns from one ``json_tuple`` generator, which parses each record once.
-    """
-    return [F.json_tuple(record, *names).alias(*names)]

@@ -9,7 +9,6 @@ the small per-key lists, so no key's raw rows are gathered in one place.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -316,10 +315,6 @@ FROM q LEFT JOIN c USING (report_year, report_quarter)
 """
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _null_profile_sql() -> str:
     parts = []
     for n, t in DEFAULT_CONTRACT.fields:

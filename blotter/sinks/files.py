@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.contract import PARTITION_COLUMNS
 
@@ -71,8 +70,3 @@ def sink_csv_quarterly(df: DataFrame, lake: str, partition_by: Sequence[str] = P
         .partitionBy(*partition_by)
         .csv(lake)
     )
-
-
-def with_partition_columns(df: DataFrame, year: str = "report_year", quarter: str = "report_quarter") -> DataFrame:
-    """Check that a frame carries the two partition columns as ints."""
-    return df.withColumn(year, F.col(year).cast("int")).withColumn(quarter, F.col(quarter).cast("int"))
