@@ -51,11 +51,15 @@ FROM d GROUP BY ALL
 def conflicting_complaint_numbers(fact: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Complaint numbers carried by fact rows that differ in content.
 
-    A column differs when its distinct rows hold two non-null values or a null
+    Numbers on a single row are set aside first by a one-column count. A
+    column differs when its distinct rows hold two non-null values or a null
     and a value; this is found from min, max and null counts, which aggregate
     partially, so a number reused by very many rows stays cheap.
     """
-    distinct = dedupe_history_rows(fact.where(F.col("cmplnt_num").isNotNull()), contract)
+    keyed = fact.where(F.col("cmplnt_num").isNotNull())
+    # Only numbers carried by two or more rows can conflict; finding them needs one column.
+    reused = keyed.groupBy("cmplnt_num").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cmplnt_num")
+    distinct = dedupe_history_rows(keyed.join(reused, "cmplnt_num", "left_semi"), contract)
     aggs = [
         F.count(F.lit(1)).alias("versions"),
         F.sum("copies").cast("bigint").alias("rows"),
