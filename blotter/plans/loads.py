@@ -95,8 +95,11 @@ def _in_own_quarter() -> F.Column:
     return (Q.report_year(r) == F.col("report_year")) & (Q.report_quarter(r) == F.col("report_quarter"))
 
 
-def check_deliveries(typed: DataFrame, quarters: list[tuple[int, int]], require_each: bool) -> None:
-    """Refuse a load when any record is bad, or when a quarter (or the whole range) has no rows."""
+def check_deliveries(typed: DataFrame, quarters: list[tuple[int, int]], require_each: bool) -> list[tuple[int, int]]:
+    """Refuse a load when any record is bad, or when a quarter (or the whole range) has no rows.
+
+    Returns the quarters that have rows to load.
+    """
     bad = ~F.col("parse_ok") | F.col("bad_column").isNotNull()
     stats = typed.groupBy("report_year", "report_quarter").agg(
         F.count(F.when(bad, 1)).alias("bad"), F.count(F.when(~bad & _in_own_quarter(), 1)).alias("rows")
@@ -117,6 +120,7 @@ def check_deliveries(typed: DataFrame, quarters: list[tuple[int, int]], require_
             raise LoadError(f"no rows to load for quarters {empty}")
     elif not any(loaded.values()):
         raise LoadError("no rows to load in the whole range")
+    return [q for q in quarters if loaded.get(q)]
 
 
 def stage_and_load(
@@ -124,17 +128,17 @@ def stage_and_load(
     rows: DataFrame,
     lake: str,
     fact_path: str,
+    quarters: list[tuple[int, int]],
     mode: str = "replace",
     contract: Contract = DEFAULT_CONTRACT,
 ) -> None:
-    """Stage typed rows (with report_year, report_quarter) as lake CSV, then load that CSV.
+    """Stage typed rows of ``quarters`` (with report_year, report_quarter) as lake CSV, then load that CSV.
 
     ``mode`` "replace" replaces the staged quarters in the fact table;
     "append" appends them, keeping rows already there.
     """
     staged = rows.select(*contract.names, "report_year", "report_quarter")
     sink_csv_quarterly(staged, lake)
-    quarters = [(r.report_year, r.report_quarter) for r in staged.select("report_year", "report_quarter").distinct().collect()]
     cond = F.lit(False)
     for y, q in quarters:
         cond = cond | ((F.col("report_year") == y) & (F.col("report_quarter") == q))
@@ -159,9 +163,9 @@ def ingest_feed_quarters(
 ) -> None:
     """Load the chosen delivery of each quarter: validate, stage as CSV, load into the fact table."""
     typed = typed_deliveries(feed, quarters, contract)
-    check_deliveries(typed, quarters, require_each)
+    with_rows = check_deliveries(typed, quarters, require_each)
     good = typed.where(_in_own_quarter())
-    stage_and_load(spark, good, lake, fact_path, mode, contract)
+    stage_and_load(spark, good, lake, fact_path, with_rows, mode, contract)
 
 
 def ingest_quarter(
@@ -222,7 +226,7 @@ def ingest_quarter_quarantine(
     good = typed.where(~bad & _in_own_quarter())
     if good.limit(1).count() == 0:
         raise LoadError(f"no accepted rows to load for quarter {(y, q)}")
-    stage_and_load(spark, good, lake, fact_path, "replace", contract)
+    stage_and_load(spark, good, lake, fact_path, [(y, q)], "replace", contract)
     fact = read_fact_table(spark, fact_path, contract)
     return fact_columns(fact.where((F.col("report_year") == y) & (F.col("report_quarter") == q)), contract)
 
