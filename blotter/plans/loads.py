@@ -221,8 +221,11 @@ def ingest_quarter_quarantine(
         "record",
         F.when(~F.col("parse_ok"), F.lit("not_object")).otherwise(F.lit("bad_value")).alias("reason"),
         "bad_column",
+        "report_year",
+        "report_quarter",
     )
-    sink_table_append(rejects, rejects_path, ())
+    # Rejects are kept per quarter, so loading a quarter again replaces its rejects.
+    replace_partitions(rejects, rejects_path)
     good = typed.where(~bad & _in_own_quarter())
     if good.limit(1).count() == 0:
         raise LoadError(f"no accepted rows to load for quarter {(y, q)}")

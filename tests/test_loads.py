@@ -198,3 +198,18 @@ def test_stage_round_trip_keeps_text(spark, tmp_path):
     assert got["1"].rpt_dt == dt.datetime(2015, 3, 8, 2, 30)
     assert got["2"].pd_desc is None and got["2"].prem_typ_desc == "  STREET"
     assert back.where("report_year = 2015 AND report_quarter = 0").count() == 2
+
+
+def test_quarantine_sets_bad_records_aside_once(spark, tmp_path):
+    fact_path, lake_path, rejects = str(tmp_path / "fact"), str(tmp_path / "lake"), str(tmp_path / "rejects")
+    loads.write_fact_table(fact_rows(spark, GOLDEN[5:6]), fact_path)
+    recs = quarter_feed(spark, GOLDEN[:3])
+    # Made-up bad records: a truncated object and an hour past 23.
+    recs.append({"fetch_id": 90, "request_id": 1, "record": '{"cmplnt_num": "x", '})
+    recs.append({"fetch_id": 91, "request_id": 1, "record": '{"cmplnt_num": "y", "rpt_dt": "2015-02-01", "cmplnt_fr_tm": "25:00:00"}'})
+    feed = feed_frame(spark, recs)
+    for _ in range(2):
+        out = loads.ingest_quarter_quarantine(spark, feed, "2015-01-03", lake_path, fact_path, rejects)
+        assert sorted(r.cmplnt_num for r in out.collect()) == ["1", "2"]
+    got = sorted((r.fetch_id, r.reason, r.bad_column) for r in spark.read.parquet(rejects).collect())
+    assert got == [(90, "not_object", None), (91, "bad_value", "cmplnt_fr_tm")]
