@@ -194,12 +194,16 @@ def complaint_revision_diff(feed: DataFrame, fact: DataFrame, contract: Contract
 VERSION_FIELDS = ("ofns_desc", "ky_cd", "law_cat_cd", "pd_desc", "pd_cd")
 
 
-def complaint_version_history(feed: DataFrame, fact: DataFrame, fields: tuple[str, ...] = VERSION_FIELDS) -> DataFrame:
+def complaint_version_history(
+    feed: DataFrame, fact: DataFrame, fields: tuple[str, ...] = VERSION_FIELDS, bucket_seconds: int = 3600
+) -> DataFrame:
     """Versions of each complaint's classification: the fact content, then each changed delivery.
 
-    Only complaints both in the fact table and in the feed are kept. A window
-    per complaint orders its deliveries, so the work per key is its own
-    deliveries only.
+    Only complaints both in the fact table and in the feed are kept. A
+    complaint's deliveries are ordered within buckets of ``bucket_seconds`` of
+    arrival, and the buckets are linked through one summary row each, so a
+    complaint delivered very many times is split over many tasks instead of
+    being sorted in one.
     """
     def blank_null(c):
         return F.when(c != F.lit(""), c)
@@ -221,22 +225,46 @@ def complaint_version_history(feed: DataFrame, fact: DataFrame, fields: tuple[st
         *[F.col(f"c.{f}").alias(f) for f in fields],
     )
     later = recs.join(base.select("cmplnt_num"), "cmplnt_num", "left_semi")
-    seq = first.unionByName(later)
+    bucket = F.floor(F.unix_micros(F.col("fetched_at")) / (bucket_seconds * 1_000_000)).cast("bigint")
+    seq = first.withColumn("bucket", F.lit(-1).cast("bigint")).unionByName(later.withColumn("bucket", bucket))
     content = F.struct(*fields)
-    order = Window.partitionBy("cmplnt_num").orderBy(F.col("fetched_at").asc_nulls_first(), F.col("fetch_id").asc_nulls_first())
-    prev = F.lag(content).over(order)
-    starts = seq.withColumn("_new", prev.isNull() | ~content.eqNullSafe(prev)).where("_new")
-    vorder = Window.partitionBy("cmplnt_num").orderBy(F.col("fetched_at").asc_nulls_first(), F.col("fetch_id").asc_nulls_first())
-    nxt = F.lead("fetched_at").over(vorder)
-    out = starts.select(
+    order = F.struct(F.col("fetched_at"), F.col("fetch_id"))
+    keys = ["cmplnt_num", "bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy(F.col("fetched_at").asc_nulls_first(), F.col("fetch_id").asc_nulls_first())
+    rows = seq.withColumn("_prev", F.lag(content).over(in_bucket)).withColumn("_rn", F.row_number().over(in_bucket))
+    # One summary row per (complaint, bucket) links each bucket to the one before it.
+    buckets = seq.groupBy(*keys).agg(
+        F.min_by(content, order).alias("_first"), F.max_by(content, order).alias("_last")
+    )
+    by_bucket = Window.partitionBy("cmplnt_num").orderBy("bucket")
+    buckets = buckets.withColumn("_before", F.lag("_last").over(by_bucket)).select(
+        *keys, (F.col("_before").isNull() | ~F.col("_first").eqNullSafe(F.col("_before"))).alias("_opens")
+    )
+    flagged = rows.join(buckets, keys).withColumn(
+        "_new", F.when(F.col("_rn") == 1, F.col("_opens")).otherwise(~content.eqNullSafe(F.col("_prev")))
+    )
+    starts = flagged.where("_new").select("cmplnt_num", "bucket", "fetch_id", "fetched_at", *fields)
+    # Version numbers and end times: within a bucket by window, across buckets from per-bucket summaries.
+    per_bucket = starts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by("fetched_at", F.struct(F.col("fetched_at"), F.col("fetch_id"))).alias("_open_at")
+    )
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        *keys,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lead("_open_at").over(by_bucket).alias("_next_open"),
+        F.lead("_n").over(by_bucket).isNull().alias("_last_bucket"),
+    )
+    within = Window.partitionBy(*keys).orderBy(F.col("fetched_at").asc_nulls_first(), F.col("fetch_id").asc_nulls_first())
+    numbered = starts.join(per_bucket, keys).select(
         "cmplnt_num",
-        F.row_number().over(vorder).cast("int").alias("version_no"),
+        (F.col("_offset") + F.row_number().over(within)).cast("int").alias("version_no"),
         *fields,
         F.col("fetched_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(vorder).isNull().alias("is_current"),
+        F.coalesce(F.lead("fetched_at").over(within), F.col("_next_open")).alias("valid_to"),
+        (F.lead(F.lit(1)).over(within).isNull() & F.col("_last_bucket")).alias("is_current"),
     )
-    return out
+    return numbered
 
 
 # ---------------------------------------------------------------------------

@@ -132,3 +132,18 @@ def test_hotspots_assign_nearest_centre(spark):
     for r in rows:
         dist = {k: (r.x_coord_cd - cx) ** 2 + (r.y_coord_cd - cy) ** 2 for k, (cx, cy) in centres.items()}
         assert dist[r.hotspot] <= min(dist.values()) + 1e-6
+
+
+def test_version_history_buckets_do_not_change_versions(spark):
+    from blotter.operators.feed_reports import complaint_version_history
+
+    d = tables("odd")
+    feed = spark.read.parquet(f"{d}/complaint_feed.parquet")
+    fact = spark.read.parquet(f"{d}/complaint_history.parquet")
+
+    def rows(df):
+        return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+    assert rows(complaint_version_history(feed, fact, bucket_seconds=1)) == rows(
+        complaint_version_history(feed, fact, bucket_seconds=10**9)
+    )
