@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
-from blotter.functions.json_text import is_json_object, key_values, top_level_keys
+from blotter.functions.json_text import is_json_object, key_values
 from blotter.sources.feed import (
     DUCKDB_IS_OBJECT,
     duckdb_any_bad,
@@ -94,8 +94,12 @@ def schema_drift_report(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT)
     A value counts as nested when its JSON text is an object or an array.
     """
     declared = F.array(*[F.lit(n) for n in contract.names])
-    objs = feed.where(is_json_object(F.col("record"))).select(
-        "dataset", "fetched_at", F.array_distinct(top_level_keys(F.col("record"))).alias("keys"), key_values(F.col("record")).alias("kv")
+    # Each record is parsed once; the generator keeps later filters from copying the parse.
+    parsed = feed.select("dataset", "fetched_at", key_values(F.col("record")).alias("_kv"))
+    objs = (
+        parsed.select("dataset", "fetched_at", F.inline(F.array(F.struct(F.col("_kv").alias("kv")))))
+        .where(F.col("kv").isNotNull())
+        .select("dataset", "fetched_at", F.array_distinct(F.map_keys("kv")).alias("keys"), "kv")
     )
     keys = objs.select(
         "dataset", "fetched_at", "kv", F.explode(F.array_except("keys", declared)).alias("key_name")
