@@ -11,10 +11,6 @@ def is_json_object(record: Column) -> Column:
     return F.json_object_keys(record).isNotNull()
 
 
-def top_level_keys(record: Column) -> Column:
-    return F.json_object_keys(record)
-
-
 def key_values(record: Column) -> Column:
     """Map of top-level key to value text; nested values as their JSON text."""
     return F.from_json(record, "map<string,string>")
