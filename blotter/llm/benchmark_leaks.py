@@ -41,18 +41,17 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     ``slots`` holds the window's values, one place for each word; null where none is marked.
     """
     is_slot = lambda w: w < F.lit("\u0004")
-    # Marks keep codes 1 to 3; other words get larger ones, so that a window's least code tells whether it holds a mark.
-    code = lambda w: F.when(is_slot(w), F.ascii(w).cast("long")).otherwise(F.shiftrightunsigned(F.xxhash64(w), 1) + 4)
+    code = lambda w: F.when(is_slot(w), F.ascii(w).cast("long")).otherwise(F.xxhash64(w))
     joined = lambda column, step: once(F.transform(column, lambda h, i: F.xxhash64(h, F.get(column, i + step))))
     split = texts.select(F.col(key), once(words_of(marked(F.coalesce("text", F.lit(""))))).alias("words"))
-    coded = split.where(F.size("words") >= WINDOW).select(key, "words", F.exists("words", is_slot).alias("has_slots"), once(F.transform("words", code)).alias("codes"))
+    marks = F.when(F.exists("words", is_slot), F.transform("words", lambda w: F.when(is_slot(w), w).otherwise("")))
+    coded = split.where(F.size("words") >= WINDOW).select(key, marks.alias("marks"), once(F.transform("words", code)).alias("codes"))
     # Hashes of two, four and at last eight words, each from two of the size before.
-    fours = coded.select("*", joined("codes", 1).alias("twos")).select(key, "words", "has_slots", "codes", joined("twos", 2).alias("fours"))
-    values = lambda i: F.transform(F.slice("words", i + 1, WINDOW), lambda w: F.when(is_slot(w), w).otherwise(""))
-    holds_slot = lambda i: F.when(F.col("has_slots"), F.array_min(F.slice("codes", i + 1, WINDOW)) < 4)
+    fours = coded.select(key, "marks", joined("codes", 1).alias("twos")).select(key, "marks", joined("twos", 2).alias("fours"))
+    slots = lambda i: F.when(F.col("marks").isNotNull(), F.nullif(F.array_join(F.slice("marks", i + 1, WINDOW), "|"), F.lit("|" * (WINDOW - 1))))
     each = F.transform(
         F.slice("fours", F.lit(1), F.size("fours") - WINDOW + 1),
-        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), F.when(holds_slot(i), F.array_join(values(i), "|")).alias("slots")),
+        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), slots(i).alias("slots")),
     )
     return fours.select(key, F.inline(each))
 
@@ -73,17 +72,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     items = items.join(total, "item_id")
     if items.count() <= MOST_SENT:
         items = F.broadcast(items)
-    found = windows(docs.select("doc_id", "text"), "doc_id").join(items, "hash").groupBy("doc_id", "item_id", "hash", "item_windows", "item_slots", "slots").agg(F.lit(1).alias("one"))
-    values = F.when(
-        F.col("slots").isNotNull() & F.col("item_slots").isNotNull(),
-        F.filter(F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("slots", r"\|").alias("doc")), lambda v: v["item"] != ""),
+    found = windows(docs.select("doc_id", "text"), "doc_id").join(items, "hash")
+    # One row for each window of an item, so that the lists below are no longer than the item.
+    found = found.groupBy("doc_id", "item_id", "hash", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"))
+    values = F.filter(F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("least", r"\|").alias("doc")), lambda v: v["item"] != "")
+    pairs = found.groupBy("doc_id", "item_id", "item_windows").agg(
+        F.count("*").alias("windows"),
+        F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("single"),
+        F.array_distinct(F.flatten(F.collect_list(values))).alias("values"),
     )
-    slots = found.select("doc_id", "item_id", F.explode(values).alias("value")).groupBy("doc_id", "item_id", "value.item").agg(F.min("value.doc").alias("least"), F.max("value.doc").alias("most"))
-    slots = slots.groupBy("doc_id", "item_id").agg(F.bool_and(F.col("least") == F.col("most")).alias("consistent"), F.bool_and((F.col("least") == F.col("item")) & (F.col("most") == F.col("item"))).alias("same"))
-    pairs = found.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("windows"), F.first("item_windows").alias("item_windows"))
-    pairs = pairs.where(F.col("windows") >= F.least(F.lit(least_windows), "item_windows"))
-    checked = pairs.join(slots, ["doc_id", "item_id"], "left").where(F.coalesce("consistent", F.lit(True)))
-    return checked.select("doc_id", "item_id", "windows", F.coalesce("same", F.lit(True)).alias("same_values"))
+    single = F.col("single") & (F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))))
+    enough = F.col("windows") >= F.least(F.lit(least_windows), "item_windows")
+    return pairs.where(single & enough).select("doc_id", "item_id", "windows", F.forall("values", lambda v: v["item"] == v["doc"]).alias("same_values"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
