@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents
 from blotter.llm.tokens import chunks, row_of, span_hashes, text_bytes, word_hashes, word_spans
+from blotter.session import ensure_checkpoint_dir
 
 WINDOW = 13
 #: A minimiser in more than this share of the sampled documents is too common for one bucket.
@@ -194,6 +195,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text has no words; a null id counts as the largest. Words are compared by 64-bit hashes
     of their windows, and kept words are joined by one blank.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc"), _tag(F.coalesce("text", F.lit(""))).alias("tag"))
     packed = rows.select("doc", "tag", "text").mapInArrow(_pack(common_minimisers(docs)), "bucket long, doc long, place long, words binary")
     found = packed.repartition("bucket").mapInArrow(_repeats, "doc long, place long, n long").checkpoint()
@@ -214,7 +216,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 def document_repeats(spark, tables_dir: str) -> DataFrame:
     """Every document's number of removed words and a digest of what is left."""
-    from blotter.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
     return without_repeats(documents(spark, tables_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
