@@ -3,104 +3,132 @@
 A window is ``WINDOW`` consecutive words. Its minimiser is the word pair in it with the
 smallest hash. Consecutive windows with one minimiser travel as one packed string to that
 minimiser's bucket, where sorting brings equal windows together, so every window is counted
-exactly while each word is sent about three times rather than thirteen.
+exactly while each word is sent about three times rather than thirteen. What a task sends to
+one group of buckets is compressed together.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents
-from blotter.llm.tokens import chunks, row_of, span_hashes, text_bytes, word_hashes, word_spans
+from blotter.llm.tokens import chunks, mixed, row_of, span_hashes, text_bytes, within, word_hashes, word_spans
 from blotter.session import ensure_checkpoint_dir
 
 WINDOW = 13
-#: A minimiser in more than this share of the sampled documents is too common for one bucket.
-COMMON_SHARE = 0.005
-SAMPLED_DOCUMENTS = 20_000
+#: Word pairs in more than this share of the sampled documents are minimisers only of windows without any other.
+COMMON_SHARE = 0.01
+SAMPLED_DOCUMENTS = 3_000
+#: Rare pairs hash below this and common ones above, so that a rare one is always smaller.
+COMMON = np.uint64(1 << 63)
+COMMON_SLOTS_LOG2 = 20
+GROUP_BYTES = 4 << 20
 #: Bits of the filter that keeps documents without a repeat out of the last shuffle. Its size is fixed.
 FILTER_BITS_LOG2 = 24
 
 
-def _least_pairs(hashes: np.ndarray) -> np.ndarray:
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    return mixed(hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + hashes[1:]) >> np.uint64(1)
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs & np.uint64((1 << COMMON_SLOTS_LOG2) - 1)).astype(np.int64)
+
+
+def _least_pairs(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     """For each window, counted by its first word, the smallest hash of its twelve word pairs."""
-    pair = hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) ^ (hashes[1:] >> np.uint64(7)) * np.uint64(0xA0761D6478BD642F)
+    pair = _pairs(hashes)
+    pair |= common[_slots(pair)]
     two = np.minimum(pair[:-1], pair[1:])
     four = np.minimum(two[:-2], two[2:])
     eight = np.minimum(four[:-4], four[4:])
     return np.minimum(eight[: len(hashes) - WINDOW + 1], four[8 : 8 + len(hashes) - WINDOW + 1])
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray):
+def _windows(data: np.ndarray, bounds: np.ndarray, common: np.ndarray):
     """Words of all rows, and the first word, row and minimiser of every window."""
     starts, ends, first = word_spans(data, bounds)
     if len(starts) < WINDOW:
         return starts, ends, first, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes, row = word_hashes(data, starts, ends), row_of(first)
     whole = np.flatnonzero(row[: len(row) - WINDOW + 1] == row[WINDOW - 1 :])
-    return starts, ends, first, whole, row[whole], _least_pairs(hashes)[whole], hashes
+    return starts, ends, first, whole, row[whole], _least_pairs(hashes, common)[whole], hashes
 
 
 def _window_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return span_hashes(hashes, at, at + WINDOW)
 
 
-def _minimisers(batches):
+def _pairs_of_each(batches):
     for batch in chunks(batches):
-        _, _, _, _, row, least, _ = _windows(*text_bytes(batch.column("text")))
-        if len(row):
-            change = np.concatenate([[True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])])
-            yield pa.RecordBatch.from_arrays([pa.array(least[change].view(np.int64))], ["bucket"])
+        data, bounds = text_bytes(batch.column("text"))
+        starts, ends, first = word_spans(data, bounds)
+        if len(starts) > 1:
+            pairs, row = _pairs(word_hashes(data, starts, ends)), row_of(first)[:-1]
+            slots = np.unique(row << COMMON_SLOTS_LOG2 | _slots(pairs)) & (1 << COMMON_SLOTS_LOG2) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(slots)], ["slot"])
 
 
-def common_minimisers(docs: DataFrame) -> np.ndarray:
-    """Minimisers that many documents share, from a bounded sample of the documents.
+def common_pairs(docs: DataFrame) -> np.ndarray:
+    """A table of fixed size that marks the word pairs which many documents share, from a bounded sample.
 
-    They only decide how windows are spread over buckets, not which windows count as equal.
-    Since a minimiser must occur in a fixed share of the sample, there are few of them.
+    It only decides how windows are spread over buckets, not which windows count as equal.
     """
     n = docs.count()
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, n // SAMPLED_DOCUMENTS))) == 0)
-    usual = max(20, int(COMMON_SHARE * min(n, SAMPLED_DOCUMENTS)))
-    rows = sample.select("text").mapInArrow(_minimisers, "bucket long").groupBy("bucket").count().where(F.col("count") > usual).select("bucket").toArrow()
-    return np.sort(rows.column("bucket").to_numpy().view(np.uint64))
+    usual = max(10, int(COMMON_SHARE * min(n, SAMPLED_DOCUMENTS)))
+    rows = sample.select("text").mapInArrow(_pairs_of_each, "slot long").groupBy("slot").count().where(F.col("count") > usual).select("slot").toArrow()
+    marks = np.zeros(1 << COMMON_SLOTS_LOG2, np.uint64)
+    marks[rows.column("slot").to_numpy()] = COMMON
+    return marks
+
+
+FIELDS = ("doc", "place", "size", "words")
 
 
-def _pack(common: np.ndarray):
-    """Cuts documents into super-k-mers. Windows with a common minimiser go alone, to a bucket of their own content."""
+def _pack(common: np.ndarray, groups: int):
+    """Cuts documents into super-k-mers and sends them to their groups of buckets.
+
+    A window with only common pairs goes alone, to a bucket of its own content. Of equal ones
+    in a chunk, only the earliest document's travels; the others are known to be repeats.
+    """
 
     def run(batches):
         for batch in chunks(batches):
             data, bounds = text_bytes(batch.column("text"))
             doc, tag = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
-            starts, ends, first, at, row, least, hashes = _windows(data, bounds)
+            starts, ends, first, at, row, bucket, hashes = _windows(data, bounds, common)
             if not len(at):
                 continue
-            alone = np.isin(least, common)
-            bucket = least.copy()
+            alone = bucket >= COMMON
             settled = np.zeros(len(at), bool)
             if alone.any():
                 own = np.flatnonzero(alone)
                 bucket[own] = _window_hashes(hashes, at[own])
-                # Of equal windows in this chunk only the earliest document's one needs to travel.
                 order = own[np.lexsort((at[own], doc[row[own]], bucket[own]))]
                 same = np.concatenate([[False], bucket[order][1:] == bucket[order][:-1]])
                 earliest = doc[row[order]][np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
                 settled[order[earliest < doc[row[order]]]] = True
-            new = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (row[1:] != row[:-1]) | alone[1:] | alone[:-1]])
-            begin = np.flatnonzero(new)
+            begin = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (row[1:] != row[:-1]) | alone[1:] | alone[:-1]]))
             n = np.diff(np.append(begin, len(at)))
             a, b = starts[at[begin]], ends[at[begin] + n + WINDOW - 2]
-            raw, quiet = data.tobytes(), settled[begin]
-            words = [None if q else raw[x:y] for x, y, q in zip(a.tolist(), b.tolist(), quiet.tolist(), strict=True)]
-            place = (at[begin] - first[row[begin]]).astype(np.int64) + tag[row[begin]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[begin].view(np.int64)), pa.array(doc[row[begin]]), pa.array(place), pa.array(words, pa.binary())],
-                ["bucket", "doc", "place", "words"],
-            )
+            size = np.where(settled[begin], 0, b - a)
+            place = at[begin] - first[row[begin]] + tag[row[begin]]
+            group = (mixed(bucket[begin]) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            edge = np.flatnonzero(np.concatenate([[True], np.diff(group[order]) > 0]))
+            edge = np.append(edge, len(order))
+            columns = [doc[row[begin]][order], place[order], size[order].astype(np.int32)]
+            words, reach = data[within(a[order], size[order])], np.concatenate([[0], np.cumsum(size[order])])
+            sent = {f: [] for f in FIELDS}
+            for x, y in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
+                for f, column in zip(FIELDS, [*(c[x:y] for c in columns), words[reach[x] : reach[y]]], strict=True):
+                    sent[f].append(zstandard.compress(column.tobytes(), 3))
+            yield pa.RecordBatch.from_arrays([pa.array(group[order][edge[:-1]]), *(pa.array(v, pa.binary()) for v in sent.values())], ["group", *FIELDS])
 
     return run
 
@@ -109,19 +137,20 @@ def _repeats(batches):
     """Sorts a partition's windows and returns the spans of windows that a smaller document also holds."""
     hashes, docs, places = [], [], []
     for batch in batches:
-        words = batch.column("words")
-        known = words.is_null().to_numpy(zero_copy_only=False)
-        if known.any():
-            quiet = batch.filter(pa.array(known))
-            yield pa.RecordBatch.from_arrays([quiet.column("doc"), quiet.column("place"), pa.array(np.full(quiet.num_rows, WINDOW, np.int64))], ["doc", "place", "n"])
-        for part in chunks([batch.filter(pa.array(~known)).set_column(3, "words", batch.filter(pa.array(~known)).column("words").cast(pa.string()))], "words"):
-            data, bounds = text_bytes(part.column("words"))
-            starts, ends, first = word_spans(data, bounds)
-            row = row_of(first)
-            at = np.flatnonzero(row[: len(row) - WINDOW + 1] == row[WINDOW - 1 :])
-            hashes.append(_window_hashes(word_hashes(data, starts, ends), at))
-            docs.append(part.column("doc").to_numpy()[row[at]])
-            places.append(part.column("place").to_numpy()[row[at]] + at - first[row[at]])
+        for row in range(batch.num_rows):
+            raw = {f: zstandard.decompress(batch.column(f)[row].as_py()) for f in FIELDS}
+            doc, place, size = np.frombuffer(raw["doc"], np.int64), np.frombuffer(raw["place"], np.int64), np.frombuffer(raw["size"], np.int32)
+            known = size == 0
+            if known.any():
+                yield pa.RecordBatch.from_arrays([pa.array(doc[known]), pa.array(place[known]), pa.array(np.full(known.sum(), WINDOW, np.int64))], ["doc", "place", "n"])
+            data = np.frombuffer(raw["words"], np.uint8)
+            starts, ends, first = word_spans(data, np.concatenate([[0], np.cumsum(size, dtype=np.int64)]))
+            of = row_of(first)
+            at = np.flatnonzero(of[: max(0, len(of) - WINDOW + 1)] == of[WINDOW - 1 :])
+            if len(at):
+                hashes.append(_window_hashes(word_hashes(data, starts, ends), at))
+                docs.append(doc[of[at]])
+                places.append(place[of[at]] + at - first[of[at]])
     if not hashes:
         return
     h, doc, place = np.concatenate(hashes), np.concatenate(docs), np.concatenate(places)
@@ -197,8 +226,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc"), _tag(F.coalesce("text", F.lit(""))).alias("tag"))
-    packed = rows.select("doc", "tag", "text").mapInArrow(_pack(common_minimisers(docs)), "bucket long, doc long, place long, words binary")
-    found = packed.repartition("bucket").mapInArrow(_repeats, "doc long, place long, n long").checkpoint()
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()["bytes"]
+    groups = size // GROUP_BYTES + 1
+    columns = "group long, doc binary, place binary, size binary, words binary"
+    packed = rows.select("doc", "tag", "text").mapInArrow(_pack(common_pairs(docs), groups), columns)
+    found = packed.repartition(groups, "group").mapInArrow(_repeats, "doc long, place long, n long").checkpoint()
 
     bits = np.zeros((1 << FILTER_BITS_LOG2) // 64, np.int64)
     marks = found.select(_slot("doc").alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()

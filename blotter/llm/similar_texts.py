@@ -25,6 +25,8 @@ SAMPLED_DOCUMENTS = 20_000
 #: A piece in more than this share of the sampled documents comes last in the common order.
 COMMON_SHARE = 0.001
 FILTER_BITS_LOG2 = 24
+#: Bits of the sketch that each text keeps, in numbers of 64 bits.
+SKETCH = 16
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +127,27 @@ def _emit(common: np.ndarray):
     return run
 
 
+def _sets(batches):
+    """Each text's number of shingles, a hash of the whole set, and the parity of the shingles that fall on each bit."""
+    for batch in chunks(batches):
+        hashes, first = shingles(batch.column("text"))
+        n, rows = np.diff(first), batch.num_rows
+        own = np.repeat(np.arange(rows), n)
+        bit = (mixed(hashes + np.uint64(11)) >> np.uint64(54)).astype(np.int64) % (64 * SKETCH)
+        parity = np.bincount(own * 64 * SKETCH + bit, minlength=rows * 64 * SKETCH).astype(np.uint8) & 1
+        sketch = np.packbits(parity.reshape(rows, -1), axis=1).view(np.int64)
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes + np.uint64(5)))])[first]
+        columns = [n.astype(np.int64), np.diff(total).view(np.int64), *(np.ascontiguousarray(sketch[:, k]) for k in range(SKETCH))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n", "content", *(f"s{k}" for k in range(SKETCH))])
+
+
+def may_link(a: str, b: str) -> F.Column:
+    """False where sizes or the sketches' Hamming distance already show that two texts are not similar."""
+    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    distance = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(1, SKETCH)), F.bit_count(F.col(f"{a}.s0").bitwiseXOR(F.col(f"{b}.s0"))))
+    return (5 * small >= 4 * large) & (9 * distance <= small + large)
+
+
 def _groups(batches):
     """The texts under each key that has several; texts that share many keys are listed once."""
     keys, docs = [], []
@@ -219,46 +242,54 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every document that is similar to another one.
-
-    ``component_id`` is the smallest id reachable over links. Texts without a word link with
-    nothing, and neither do rows without an id; rows that share an id count as one document.
-    Within a bucket, texts are first compared with its smallest id. Only those that this
-    leaves in different components are then compared with each other, so a large group of
-    copies costs one comparison for each copy, and no link between components is missed.
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    ``component_id`` is the smallest id reachable over links, the document itself included.
+    Texts without a word link with nothing, and neither do rows without an id; rows that share
+    an id count as one document. Texts with the same shingles are one class, of which only the
+    smallest id is compared. Within a bucket, classes are first compared with its smallest id.
+    Only those that this leaves in different components are then compared with each other, so
+    a large group costs one comparison for each class, and no link between components is missed.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    kinds = ", ".join(f"s{k} long" for k in range(SKETCH))
+    sets = docs.mapInArrow(_sets, f"doc_id long, n long, content long, {kinds}").checkpoint()
+    linkable = sets.where("doc_id is not null and n > 0")
+    classes = linkable.groupBy("content", "n").agg(F.min("doc_id").alias("first"))
+    same = linkable.join(classes, ["content", "n"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct().checkpoint()
+
+    docs = docs.where("doc_id is not null")
     keys = docs.mapInArrow(_emit(_common_pieces(docs)), "key long, doc long")
-    members = keys.repartition("key").mapInArrow(_groups, "bucket long, doc long").distinct().checkpoint()
-    leaders = members.groupBy("bucket").agg(F.min("doc").alias("a"))
-    stars = members.join(leaders, "bucket").where("a != doc").select("a", F.col("doc").alias("b")).distinct().checkpoint()
-    links = verified(docs, stars)
+    members = keys.repartition("key").mapInArrow(_groups, "bucket long, doc long").distinct()
+    one = F.when(F.col("a").isNull(), F.col("doc")).otherwise(F.col("a"))
+    members = members.join(same.withColumnRenamed("b", "doc"), "doc", "left").select("bucket", one.alias("doc")).distinct().checkpoint()
+    sketched = members.join(linkable.drop("content").withColumnRenamed("doc_id", "doc"), "doc")
+
+    leaders = sketched.join(members.groupBy("bucket").agg(F.min("doc").alias("doc")), ["bucket", "doc"])
+    pairs = sketched.alias("y").join(leaders.alias("x"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc") < F.col("y.doc")) & may_link("x", "y"))
+    stars = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().checkpoint()
+    links = same.union(verified(docs, stars))
     labels = components(links)
+
     placed = members.join(labels, "doc", "left").select("bucket", "doc", F.coalesce("label", "doc").alias("label"))
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-    left = placed.join(mixed_buckets, "bucket").checkpoint()
-    other = left.select("bucket", F.col("doc").alias("b"), F.col("label").alias("label_b"))
-    rest = left.withColumnRenamed("doc", "a").join(other, "bucket").where("a < b and label != label_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti").checkpoint()
-    more = verified(docs, rest)
+    apart = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
+    left = placed.join(apart, "bucket").join(linkable.drop("content").withColumnRenamed("doc_id", "doc"), "doc").checkpoint()
+    different = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.label") != F.col("y.label"))
+    rest = left.alias("x").join(left.alias("y"), different & may_link("x", "y")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    more = verified(docs, rest.distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
     if not more.isEmpty():
         labels = components(links.union(more))
-    return labels.toDF("doc_id", "component_id")
-
-
-def _sizes(batches):
-    for batch in chunks(batches):
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(shingles(batch.column("text"))[1]).astype(np.int64))], ["doc_id", "n_shingles"])
+    found = sets.select("doc_id", F.col("n").alias("n_shingles")).join(labels.toDF("doc_id", "label"), "doc_id", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without those similar to one with a smaller id; of each group the smallest id stays, with all columns."""
-    later = similar_groups(docs).where("doc_id != component_id").select("doc_id")
+    later = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_groups(spark, tables_dir: str) -> DataFrame:
     """Every document's number of shingles and the smallest id of its group."""
-    docs = documents(spark, tables_dir).select("doc_id", "text")
-    sizes = docs.mapInArrow(_sizes, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long")
-    return sizes.join(similar_groups(docs), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return similar_groups(documents(spark, tables_dir))

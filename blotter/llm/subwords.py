@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, free_name
-from blotter.llm.tokens import chunks, span_hashes, text_bytes, BYTE_VALUES
+from blotter.llm.tokens import BYTE_VALUES, chunks, span_hashes, text_bytes, within
 
 SPACE = "▁"
 NONE = np.int32((1 << 31) - 1)
@@ -251,12 +251,6 @@ def _pair_slot(key: np.ndarray) -> np.ndarray:
     return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_SLOTS_LOG2)).astype(np.int64)
 
 
-def within(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All places of the given spans, one span after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 def encode(docs: DataFrame, vocabulary: Subwords, into: str = "ids") -> DataFrame:
     """``docs`` with the ids of ``text`` in a new column ``into``; an existing column of that name is replaced."""
     model = docs.sparkSession.sparkContext.broadcast(vocabulary)
