@@ -50,9 +50,6 @@ SPARK_TYPES: dict[str, T.DataType] = {
 # Partition columns the lake and the fact table add to the declared ones.
 PARTITION_COLUMNS = ("report_year", "report_quarter")
 
-# A declared schema is a short list; a longer table is not a schema.
-MAX_CONTRACT_FIELDS = 1000
-
 
 @dataclass(frozen=True)
 class Contract:
@@ -87,16 +84,13 @@ DEFAULT_CONTRACT = Contract()
 def contract_from_table(field_contract: DataFrame) -> Contract:
     """Read a declared schema table (position, column_name, declared_type).
 
-    The table is a schema, so it is small; it is refused when it is not.
+    The table is a schema: it has one row for each column.
     """
     rows = (
         field_contract.select("position", "column_name", "declared_type")
         .orderBy("position")
-        .limit(MAX_CONTRACT_FIELDS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError(f"a declared schema has at most {MAX_CONTRACT_FIELDS} fields")
     if not rows:
         raise ValueError("the declared schema is empty")
     unknown = sorted({r.declared_type for r in rows} - set(SPARK_TYPES))

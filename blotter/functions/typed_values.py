@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from blotter.contract import Contract
 
-DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?$"
-INTEGER_SHAPE = r"^-?\d+$"
-FLOAT_SHAPE = r"^-?\d+(\.\d+)?$"
-TIME_SHAPE = r"^([01]\d|2[0-3]):\d{2}:\d{2}(\.\d+)?$"
+DATETIME_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?\z"
+INTEGER_SHAPE = r"^-?\d+\z"
+FLOAT_SHAPE = r"^-?\d+(\.\d+)?\z"
+TIME_SHAPE = r"^([01]\d|2[0-3]):\d{2}:\d{2}(\.\d+)?\z"
 
 
 def blank_to_null(text: Column) -> Column:

@@ -410,8 +410,12 @@ def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = read_named(spark, tables_dir, name).schema
-    return ST.stream_files(spark, tables_dir, schema, glob=f"{name}.parquet")
+    """A stored table as a stream of its files, whether it is one file or a folder of them."""
+    table = read_named(spark, tables_dir, name)
+    files = table.inputFiles()
+    if files and f"/{name}.parquet/" in files[0]:
+        return ST.stream_files(spark, f"{tables_dir}/{name}.parquet", table.schema)
+    return ST.stream_files(spark, tables_dir, table.schema, glob=f"{name}.parquet")
 
 
 def streaming_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ FEATURES = ("ofns_desc", "ky_cd", "pd_desc", "pd_cd", "prem_typ_desc", "crm_atpt
 
 def held_out(fact: DataFrame) -> F.Column:
     """Test rows: complaint number present and ending in 0 or 1."""
-    return F.col("cmplnt_num").isNotNull() & F.col("cmplnt_num").rlike("[01]$")
+    return F.col("cmplnt_num").isNotNull() & F.col("cmplnt_num").rlike(r"[01]\z")
 
 
 def law_category_classifier(fact: DataFrame, features: tuple[str, ...] = FEATURES, smoothing: float = 1.0) -> DataFrame:
@@ -51,8 +51,8 @@ def law_category_classifier(fact: DataFrame, features: tuple[str, ...] = FEATURE
     return back.transform(model.transform(test)).select("cmplnt_num", "law_cat_cd", "predicted")
 
 
-def complaint_count_forecast(fact: DataFrame, history: int = 8) -> DataFrame:
-    """Next quarter's count per (precinct, level) from a linear trend over the last ``history`` quarters.
+def complaint_count_forecast(fact: DataFrame) -> DataFrame:
+    """Next quarter's count per (precinct, level) from a linear trend over all quarters.
 
     Quarters are report quarters of rpt_dt; quarters without rows count as
     zero, so the sums over the window's quarter positions are constants and
@@ -64,19 +64,19 @@ def complaint_count_forecast(fact: DataFrame, history: int = 8) -> DataFrame:
     idx = (Q.report_year(r) * 4 + Q.report_quarter(r)).alias("qi")
     counts = fact.groupBy("addr_pct_cd", "law_cat_cd", idx).agg(F.count(F.lit(1)).alias("n"))
     last = counts.select(F.max("qi")).scalar()
-    first = last - (history - 1)
+    first = counts.select(F.min("qi")).scalar()
     x = (F.col("qi") - first).cast("double")
     y = F.col("n").cast("double")
-    s = counts.where(F.col("qi") >= first).groupBy("addr_pct_cd", "law_cat_cd").agg(
+    s = counts.groupBy("addr_pct_cd", "law_cat_cd").agg(
         F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"),
         F.coalesce(F.sum(F.when(F.col("qi") == last, F.col("n"))), F.lit(0)).alias("last_count"),
     )
-    k = float(history)
-    sx = history * (history - 1) / 2.0
-    sxx = (history - 1) * history * (2 * history - 1) / 6.0
+    k = (last - first + 1).cast("double")
+    sx = k * (k - 1) / 2
+    sxx = (k - 1) * k * (2 * k - 1) / 6
     denom = k * sxx - sx * sx
-    slope = (F.lit(k) * F.col("sxy") - F.lit(sx) * F.col("sy")) / denom if denom else F.lit(0.0)
+    slope = F.when(denom > 0, (k * F.col("sxy") - sx * F.col("sy")) / F.nullif(denom, F.lit(0.0))).otherwise(0.0)
     intercept = (F.col("sy") - slope * sx) / k
     nxt = last + 1
     return s.select(
@@ -87,5 +87,5 @@ def complaint_count_forecast(fact: DataFrame, history: int = 8) -> DataFrame:
         F.col("last_count").cast("bigint").alias("last_count"),
         (F.col("sy") / k).alias("recent_mean"),
         slope.alias("trend_per_quarter"),
-        F.greatest(intercept + slope * float(history), F.lit(0.0)).alias("forecast"),
+        F.greatest(intercept + slope * k, F.lit(0.0)).alias("forecast"),
     )

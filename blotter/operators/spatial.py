@@ -21,7 +21,6 @@ from blotter.session import ensure_checkpoint_dir
 CELL_FEET = 1000
 # Cell ids pack (cell_x, cell_y) as cell_x * 1000000 + cell_y.
 CELL_ID_FACTOR = 1000000
-MAX_ROUNDS = 200
 
 
 def cell_counts(fact: DataFrame, cell_feet: int = CELL_FEET) -> DataFrame:
@@ -38,14 +37,14 @@ def default_threshold(fact: DataFrame) -> int:
     return max(2, math.ceil(0.0005 * n))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src``, ``dst`` in both directions.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via = edges.join(labels, edges.dst == labels.id).select(F.col("src").alias("id"), "label")
         best = labels.unionByName(via).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id")).select(
@@ -56,7 +55,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
 
 
 def hot_cell_components(fact: DataFrame, threshold: int | None = None, cell_feet: int = CELL_FEET) -> DataFrame:
@@ -65,13 +63,16 @@ def hot_cell_components(fact: DataFrame, threshold: int | None = None, cell_feet
         threshold = default_threshold(fact)
     cid = F.col("cell_x") * CELL_ID_FACTOR + F.col("cell_y")
     hot = cell_counts(fact, cell_feet).where(F.col("cell_count") >= threshold).withColumn("id", cid)
+    # Stored once, so that the rounds below do not count the fact rows again.
+    ensure_checkpoint_dir(fact.sparkSession)
+    hot = hot.checkpoint()
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy])
     near = hot.select("id", "cell_x", "cell_y", F.inline(offsets)).select(
         F.col("id").alias("src"), (F.col("cell_x") + F.col("dx")).alias("nx"), (F.col("cell_y") + F.col("dy")).alias("ny")
     )
     edges = near.join(
         hot.select(F.col("cell_x").alias("nx"), F.col("cell_y").alias("ny"), F.col("id").alias("dst")), ["nx", "ny"]
-    ).select("src", "dst")
+    ).select("src", "dst").checkpoint()
     labels = connected_labels(hot.select("id"), edges)
     cells = hot.join(labels, "id")
     comp = cells.groupBy("label").agg(

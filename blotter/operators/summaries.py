@@ -66,7 +66,7 @@ SELECT (CASE GROUPING(boro_nm, law_cat_cd) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 EN
 FROM complaint_history GROUP BY ROLLUP (boro_nm, law_cat_cd)
 """
 
-HOUR_SHAPE = r"^([01]\d|2[0-3]):\d{2}:\d{2}$"
+HOUR_SHAPE = r"^([01]\d|2[0-3]):\d{2}:\d{2}\z"
 
 
 def hour_weekday_heatmap(fact: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ declared schema and loaded into the fact table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -225,7 +226,7 @@ def ingest_quarter_quarantine(
         "report_quarter",
     )
     # Rejects are kept per quarter, so loading a quarter again replaces its rejects.
-    replace_partitions(rejects, rejects_path)
+    replace_partitions(rejects, rejects_path, replaced=[(y, q)])
     good = typed.where(~bad & _in_own_quarter())
     if good.limit(1).count() == 0:
         raise LoadError(f"no accepted rows to load for quarter {(y, q)}")
@@ -270,14 +271,14 @@ def merge_feed_revisions(
     if touched:
         cond = F.lit(False)
         for t in touched:
-            cond = cond | ((F.col("report_year") == t.report_year) & (F.col("report_quarter") == t.report_quarter))
+            cond = cond | (F.col("report_year").eqNullSafe(t.report_year) & F.col("report_quarter").eqNullSafe(t.report_quarter))
         # Rows without a number pass by the join, so they never gather under one null key.
         touched_rows = fact.where(cond).select(*contract.names, *PARTITION_COLUMNS)
         kept = touched_rows.where(~keyed).unionByName(
             touched_rows.where(keyed).join(numbers, "cmplnt_num", "left_anti").select(*contract.names, *PARTITION_COLUMNS)
         )
         # Checkpointed to cut the lineage from the partitions about to be replaced.
-        replace_partitions(kept.unionByName(winners).checkpoint(eager=True), fact_path)
+        replace_partitions(kept.unionByName(winners).checkpoint(eager=True), fact_path, replaced=[tuple(t) for t in touched])
     return fact_columns(read_fact_table(spark, fact_path, contract), contract)
 
 
@@ -303,6 +304,8 @@ def load_staged_csv(
     spark: SparkSession, lines: DataFrame, batch: str, fact_path: str, contract: Contract = DEFAULT_CONTRACT
 ) -> DataFrame:
     """Append one staged batch (current chunk versions) to the fact table; returns the fact table."""
+    if not re.fullmatch(r"crime_data/\d{4}\|[0-3]\.csv", batch):
+        raise LoadError(f"not the name of a quarterly batch: {batch!r}")
     current = current_versions(lines.where(F.col("batch_name") == batch))
     check_staged(classify_lines(current, contract))
     rows = in_batch_range(typed_rows_or_fail(current, contract, keep=("batch_name",)), (0, 0), (9999, 3))
@@ -333,7 +336,10 @@ def backfill_quarters(
     if check_staged(classify_lines(current, contract)) == 0:
         raise LoadError(f"no staged rows for quarters {lo} to {hi}")
     rows = in_batch_range(typed_rows_or_fail(current, contract, keep=("batch_name",)), lo, hi).drop("batch_name")
-    replace_partitions(rows, fact_path)
+    # A quarter whose chunks hold no data line any more loses its old rows too.
+    staged = {r.batch_name for r in lines.where(F.col("batch_name").isin(names)).select("batch_name").distinct().collect()}
+    quarters = [k for k in Q.quarters_between(Q.as_date(first), Q.as_date(last)) if batch_name_of(*k) in staged]
+    replace_partitions(rows, fact_path, replaced=quarters)
     fact = read_fact_table(spark, fact_path, contract)
     idx = F.col("report_year") * 4 + F.col("report_quarter")
     return fact_columns(fact.where(idx.between(lo[0] * 4 + lo[1], hi[0] * 4 + hi[1])), contract)

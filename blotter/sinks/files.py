@@ -9,8 +9,12 @@ quarter becomes a few large files instead of one small file per task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.contract import PARTITION_COLUMNS
 
@@ -49,8 +53,18 @@ def sink_table_append(df: DataFrame, path: str, partition_by: Sequence[str] = PA
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS, replaced: Sequence[Sequence] = ()
+) -> None:
+    """Replace the partitions present in ``df`` and those listed in ``replaced``; other partitions stay.
+
+    A listed partition that receives no row is overwritten with no rows, so
+    that none of its old ones stay.
+    """
+    seen = Observation()
+    if replaced:
+        held = [reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, p, strict=True)]) for p in replaced]
+        df = df.observe(seen, *[F.count_if(h).alias(f"p{k}") for k, h in enumerate(held)])
     (
         _rebalanced(df, partition_by)
         .write.mode("overwrite")
@@ -58,6 +72,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = P
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    if not replaced:
+        return
+    columns = T.StructType([f for f in df.schema if f.name not in partition_by])
+    for k, values in enumerate(replaced):
+        if not seen.get.get(f"p{k}"):
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values, strict=True))
+            df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def sink_csv_quarterly(df: DataFrame, lake: str, partition_by: Sequence[str] = PARTITION_COLUMNS) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 def source_json_records(
     spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
-    reader = spark.read.option("multiLine", str(multi_line).lower())
+    reader = spark.read.option("multiLine", str(multi_line).lower()).option("mode", "FAILFAST")
     if columns:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
         return reader.schema(schema).json(path)

@@ -39,12 +39,14 @@ def landing_header(lines: DataFrame, file_column: str = "file_name") -> list[str
 def land_rows(lines: DataFrame, names: list[str], file_column: str = "file_name") -> DataFrame:
     """Data lines as rows of text columns named by the header, plus source_file.
 
-    A line with fewer fields is null in the missing trailing columns; fields
-    past the header's width are dropped.
+    A line with fewer fields is null in the missing trailing columns. A line with
+    more fields than the header stops the job, naming its file and line.
     """
-    data = lines.where(F.col("line_no") > 0).select(F.col(file_column).alias("source_file"), csv_fields(F.col("line")).alias("_f"))
+    data = lines.where(F.col("line_no") > 0).select(F.col(file_column).alias("source_file"), "line_no", csv_fields(F.col("line")).alias("_f"))
+    where = F.format_string("%s, line %s: more fields than the header names", F.col("source_file"), F.col("line_no"))
+    checked = F.when(F.size("_f") > len(names), F.raise_error(where).cast("string")).otherwise(F.col("source_file"))
     return data.select(
-        *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)], "source_file"
+        *[F.try_element_at(F.col("_f"), F.lit(i + 1)).alias(n) for i, n in enumerate(names)], checked.alias("source_file")
     )
 
 

@@ -107,15 +107,16 @@ def test_forecast_matches_least_squares(spark):
         qi = r.rpt_dt.year * 4 + (r.rpt_dt.month - 1) // 3
         last = max(last, qi)
         counts[(r.addr_pct_cd, r.law_cat_cd, qi)] = counts.get((r.addr_pct_cd, r.law_cat_cd, qi), 0) + 1
-    first = last - 7
-    series = {(p, lvl) for p, lvl, qi in counts if qi >= first}
+    first = min(qi for _, _, qi in counts)
+    n = last - first + 1
+    series = {(p, lvl) for p, lvl, _ in counts}
     got = {(r.addr_pct_cd, r.law_cat_cd): r for r in jobs.complaint_count_forecast(spark, d).collect()}
     assert set(got) == series
     for key in series:
-        ys = [counts.get((*key, first + x), 0) for x in range(8)]
-        mx, my = 3.5, sum(ys) / 8
-        slope = sum((x - mx) * (y - my) for x, y in zip(range(8), ys)) / sum((x - mx) ** 2 for x in range(8))
-        want = max(0.0, my + slope * (8 - mx))
+        ys = [counts.get((*key, first + x), 0) for x in range(n)]
+        mx, my = (n - 1) / 2, sum(ys) / n
+        slope = sum((x - mx) * (y - my) for x, y in enumerate(ys)) / sum((x - mx) ** 2 for x in range(n))
+        want = max(0.0, my + slope * (n - mx))
         r = got[key]
         assert abs(r.forecast - want) < 1e-9 and r.last_count == ys[-1]
         assert (r.forecast_year, r.forecast_quarter) == divmod(last + 1, 4)
