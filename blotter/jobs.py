@@ -401,7 +401,7 @@ def load_staged_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged batches of 2015|0 to 2020|0 into a new fact table."""
     run = run_folder(spark, "backfill_quarters")
-    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", f"{run}/refused", _contract(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------
