@@ -53,6 +53,13 @@ def is_bad(text: Column, declared: str) -> Column:
     return F.coalesce((text != F.lit("")) & typed_value(text, declared).isNull(), F.lit(False))
 
 
+def typed_or_fail(name: str, declared: str) -> Column:
+    """Typed value of the text column ``name``; computing it raises an error on text that does not convert."""
+    text = F.col(name)
+    problem = F.raise_error(F.concat(F.lit(f"not a {declared} value in column {name}: "), text))
+    return F.when(is_bad(text, declared), problem).otherwise(typed_value(text, declared)).alias(name)
+
+
 def typed_columns(contract: Contract, prefix: str = "") -> list[Column]:
     """One typed column per declared name, read from text columns ``prefix + name``."""
     return [typed_value(F.col(prefix + n), t).alias(n) for n, t in contract.fields]

@@ -4,9 +4,9 @@ Each job takes a session and the folder holding the tables (as
 ``{folder}/{table}.parquet``), runs one report or load, and returns the
 resulting DataFrame. Jobs that write tables write them under a new run folder
 in the cluster's shared checkpoint folder and return the written table read
-back, so the returned frame shows what was stored. Load jobs start from a
-copy of the stored fact table in their run folder, so the input tables are
-only read.
+back, so the returned frame shows what was stored. Load jobs write to the
+partitioned fact table at ``fact_path``; without one they start from a copy of
+the stored table in their run folder.
 """
 
 from __future__ import annotations
@@ -74,8 +74,10 @@ def _contract(spark: SparkSession, tables_dir: str) -> Contract:
     return _CONTRACTS[tables_dir]
 
 
-def _fact_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
-    """Copy the stored fact table into the run folder, partitioned by report quarter."""
+def _fact_table(spark: SparkSession, tables_dir: str, run: str, fact_path: str | None) -> str:
+    """The given partitioned fact table, or a copy of the stored one in the run folder."""
+    if fact_path:
+        return fact_path
     path = f"{run}/fact"
     LD.write_fact_table(_history(spark, tables_dir), path, _contract(spark, tables_dir))
     return path
@@ -339,62 +341,61 @@ def run_history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Loads into the fact table
 
 
-def ingest_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_quarter(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Replace the quarter of the run date in a copy of the fact table from the feed."""
     run = run_folder(spark, "ingest_quarter")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     return LD.ingest_quarter(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, "replace", _contract(spark, tables_dir))
 
 
-def ingest_quarter_append_mode(spark: SparkSession, tables_dir: str, runs: int = 1) -> DataFrame:
+def ingest_quarter_append_mode(spark: SparkSession, tables_dir: str, runs: int = 1, fact_path: str | None = None) -> DataFrame:
     """Append the run date's quarter from the feed ``runs`` times; returns the whole fact table."""
     run = run_folder(spark, "ingest_quarter_append_mode")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     contract = _contract(spark, tables_dir)
     for _ in range(runs):
         LD.ingest_quarter(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, "append", contract)
     return LD.fact_columns(LD.read_fact_table(spark, fact, contract), contract)
 
 
-def ingest_quarter_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_quarter_quarantine(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Quarterly feed load that sets bad records aside in a reject table instead of failing."""
     run = run_folder(spark, "ingest_quarter_quarantine")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     return LD.ingest_quarter_quarantine(
         spark, _feed(spark, tables_dir), QUARANTINE_RUN_DATE, f"{run}/lake/crime_data", fact, f"{run}/rejects",
         _contract(spark, tables_dir),
     )
 
 
-def backfill_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_from_feed(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Load every fetched quarter of the range from the feed, each quarter replaced once."""
     run = run_folder(spark, "backfill_from_feed")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     return LD.backfill_from_feed(
         spark, _feed(spark, tables_dir), *FEED_BACKFILL_RANGE, f"{run}/lake/crime_data", fact, _contract(spark, tables_dir)
     )
 
 
-def merge_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_feed_revisions(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Upsert the fact table with the newest clean feed version of each complaint number."""
     run = run_folder(spark, "merge_feed_revisions")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     return LD.merge_feed_revisions(spark, _feed(spark, tables_dir), fact, f"{run}/skipped", _contract(spark, tables_dir))
 
 
-def refresh_summary_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the summary, replace the run date's quarter from the feed, then refresh the summary."""
+def refresh_summary_after_load(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
+    """Replace the run date's quarter from the feed, then bring the summary up to date."""
     run = run_folder(spark, "refresh_summary_after_load")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     summary = f"{run}/complaint_summary"
-    rebuild_summary(spark, LD.read_fact_table(spark, fact), summary)
-    return refresh_summary(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, summary, f"{run}/work")
+    return refresh_summary(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, summary)
 
 
-def load_staged_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_staged_csv(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Append one staged batch to a copy of the fact table, as a plain load step does."""
     run = run_folder(spark, "load_staged_csv")
-    fact = _fact_copy(spark, tables_dir, run)
+    fact = _fact_table(spark, tables_dir, run, fact_path)
     return LD.load_staged_csv(spark, _lines(spark, tables_dir), STAGED_BATCH, fact, _contract(spark, tables_dir))
 
 

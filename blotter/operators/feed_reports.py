@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
-from blotter.functions.json_text import is_json_object, key_values
+from blotter.functions.json_text import is_json_object, one_object
 from blotter.sources.feed import (
     DUCKDB_IS_OBJECT,
     duckdb_any_bad,
@@ -91,11 +91,11 @@ FROM complaint_feed GROUP BY request_id, record HAVING count(*) > 1
 def schema_drift_report(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Top-level keys of fetched objects that the declared schema lacks, per dataset.
 
-    A value counts as nested when its JSON text is an object or an array.
+    A value counts as nested when it is an object or an array, not text that looks like one.
     """
     declared = F.array(*[F.lit(n) for n in contract.names])
     # Each record is parsed once; the generator keeps later filters from copying the parse.
-    parsed = feed.select("dataset", "fetched_at", key_values(F.col("record")).alias("_kv"))
+    parsed = feed.select("dataset", "fetched_at", one_object(F.col("record"), "variant").alias("_kv"))
     objs = (
         parsed.select("dataset", "fetched_at", F.inline(F.array(F.struct(F.col("_kv").alias("kv")))))
         .where(F.col("kv").isNotNull())
@@ -104,8 +104,7 @@ def schema_drift_report(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT)
     keys = objs.select(
         "dataset", "fetched_at", "kv", F.explode(F.array_except("keys", declared)).alias("key_name")
     )
-    value = F.ltrim(F.element_at(F.col("kv"), F.col("key_name")))
-    nested = value.startswith("{") | value.startswith("[")
+    nested = F.schema_of_variant(F.element_at(F.col("kv"), F.col("key_name"))).rlike("^(OBJECT|ARRAY)<")
     return keys.groupBy("dataset", "key_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(nested, 1)).alias("nested_records"),

@@ -1,8 +1,8 @@
 """Learned reports: predict the level of offence from classification text and codes, and
 forecast next quarter's complaint counts.
 
-The classifier is a Spark ML pipeline (string indexing, one-hot encoding,
-multinomial naive Bayes), trained and applied on executors. The
+The classifier is a Spark ML pipeline (hashed categories, multinomial naive
+Bayes), trained and applied on executors. The
 forecast fits a least-squares trend per (precinct, level) series from five
 partial sums over its recent quarters, so each series costs a handful of
 aggregate rows, not a model object.
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from blotter.functions import quarters as Q
 
 FEATURES = ("ofns_desc", "ky_cd", "pd_desc", "pd_cd", "prem_typ_desc", "crm_atpt_cptd_cd", "juris_desc")
+#: Slots that the categories of all features are hashed into.
+HASHED_FEATURES = 1 << 16
 
 
 def held_out(fact: DataFrame) -> F.Column:
@@ -26,29 +28,26 @@ def held_out(fact: DataFrame) -> F.Column:
 def law_category_classifier(fact: DataFrame, features: tuple[str, ...] = FEATURES, smoothing: float = 1.0) -> DataFrame:
     """Train on rows with a known level, outside the held-out rows; label every held-out row.
 
-    The model is multinomial naive Bayes over one-hot category features:
-    training is one aggregation pass over the training rows, and labelling is
+    The model is multinomial naive Bayes over hashed category features, so its
+    size is fixed and no list of values is gathered: training is one aggregation pass over the training rows, and labelling is
     a per-row projection, so both scale with the rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 
     known = fact.where(F.col("law_cat_cd").isNotNull()).select("cmplnt_num", "law_cat_cd", *features)
-    # Values are prefixed so that empty and missing text are categories with non-empty names.
-    filled = known.select(
-        "cmplnt_num", "law_cat_cd", *[F.concat(F.lit("v:"), F.coalesce(F.col(f), F.lit(""))).alias(f) for f in features]
-    )
+    # Missing text is a category like any other.
+    filled = known.fillna("", subset=list(features))
     test = filled.where(held_out(filled))
     train = filled.where(~held_out(filled))
     label = StringIndexer(inputCol="law_cat_cd", outputCol="label")
-    index = StringIndexer(inputCols=list(features), outputCols=[f"{f}_ix" for f in features], handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=[f"{f}_ix" for f in features], outputCols=[f"{f}_oh" for f in features], handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=[f"{f}_oh" for f in features], outputCol="features")
+    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    model = Pipeline(stages=[label, index, onehot, assemble, nb]).fit(train)
+    model = Pipeline(stages=[label, hashed, nb]).fit(train)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
-    return back.transform(model.transform(test)).select("cmplnt_num", "law_cat_cd", "predicted")
+    # The true label of a held-out row may be one that training never saw, so only the model's later stages run.
+    return back.transform(model.stages[2].transform(model.stages[1].transform(test))).select("cmplnt_num", "law_cat_cd", "predicted")
 
 
 def complaint_count_forecast(fact: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions.csv_text import duckdb_csv_fields
 from blotter.plans.loads import fact_columns, with_report_quarter
 from blotter.sinks.files import replace_partitions, sink_csv_quarterly
-from blotter.sources.csv_typed import source_csv_typed
+from blotter.sources.csv_typed import CSV_READ_OPTIONS, source_csv_typed
 from blotter.sources.landing import land_rows, landing_header
 
 
@@ -35,6 +36,17 @@ def land_raw_csv(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     return spark.read.schema(schema).parquet(target)
 
 
+def land_csv_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Land raw header CSV files, given by path, as an untyped Parquet table with the file's name as source_file.
+
+    Values stay text. A line with more or fewer fields than the header stops the job.
+    """
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "enforceSchema"}
+    rows = spark.read.options(**options).csv(path).select("*", F.col("_metadata.file_name").alias("source_file"))
+    replace_partitions(rows, target, ("source_file",))
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 STAGE_QUARTER_CSV_SQL = "SELECT " + ", ".join(
     f"nullif({n}, '') AS {n}" if t in ("STRING", "TIME") else n for n, t in DEFAULT_CONTRACT.fields
 ) + ", year(rpt_dt)::INT AS report_year, (quarter(rpt_dt) - 1)::INT AS report_quarter FROM complaint_history"

@@ -7,9 +7,9 @@ repeated load gives the same table. Inputs are validated by one aggregation
 before anything is written: a bad value, a record that is not a JSON object,
 a ragged CSV line or an empty quarter stops the load with nothing written.
 
-Feed loads follow the lake's flow: the quarter's records are typed and staged
-as header CSV in the lake, then the staged CSV is read back under the
-declared schema and loaded into the fact table.
+Feed loads follow the lake's flow: each quarter's records are typed and staged
+as the header CSV batch ``{lake}/{year}|{quarter}.csv``, then the batch is read
+back under the declared schema and loaded into the fact table.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from blotter.contract import DEFAULT_CONTRACT, PARTITION_COLUMNS, Contract
 from blotter.functions import quarters as Q
 from blotter.functions.csv_text import duckdb_csv_fields
 from blotter.functions.typed_values import duckdb_is_bad, duckdb_typed
-from blotter.session import ensure_checkpoint_dir
-from blotter.sinks.files import replace_partitions, sink_csv_quarterly, sink_table_append, sink_table_overwrite
+from blotter.session import ensure_checkpoint_dir, run_folder
+from blotter.sinks.files import replace_partitions, sink_csv_batch, sink_table_append, sink_table_overwrite
 from blotter.sources.csv_typed import source_csv_typed
 from blotter.sources.feed import (
     deliveries_for_quarters,
@@ -38,7 +38,7 @@ from blotter.sources.feed import (
     parse_feed_records,
     with_typed,
 )
-from blotter.sources.staged_lines import batch_name_of, classify_lines, current_versions, in_batch_range, typed_rows_or_fail
+from blotter.sources.staged_lines import batch_name_of, batch_quarter, classify_lines, current_versions, in_batch_range, typed_rows_or_fail
 
 # How many offending inputs an error message quotes.
 EXAMPLES = 5
@@ -85,10 +85,16 @@ def overwrite_in_place(df: DataFrame, path: str, partition_by: tuple[str, ...] =
 
 
 def typed_deliveries(feed: DataFrame, quarters: list[tuple[int, int]], contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
-    """The chosen delivery of each quarter, parsed and typed, with parse_ok and bad_column."""
+    """The chosen delivery of each quarter, parsed and typed, with parse_ok and bad_column.
+
+    It is stored by quarter in the shared folder, so that checks and loads read it without parsing again.
+    """
     rows = deliveries_for_quarters(feed, quarters)
     parsed = parse_feed_records(rows, contract, keep=("report_year", "report_quarter", "request_id", "fetch_id", "record"))
-    return with_typed(parsed, contract)
+    typed = with_typed(parsed, contract)
+    path = run_folder(feed.sparkSession, "deliveries")
+    sink_table_overwrite(typed, path, PARTITION_COLUMNS)
+    return feed.sparkSession.read.schema(typed.schema).parquet(path)
 
 
 def _in_own_quarter() -> F.Column:
@@ -124,6 +130,22 @@ def check_deliveries(typed: DataFrame, quarters: list[tuple[int, int]], require_
     return [q for q in quarters if loaded.get(q)]
 
 
+def load_batches(
+    spark: SparkSession, paths: list[str], fact_path: str, mode: str = "replace", contract: Contract = DEFAULT_CONTRACT
+) -> None:
+    """Load staged CSV batches, given by path, into the fact table.
+
+    ``mode`` "replace" replaces the quarters that the batches hold; "append" adds to them.
+    """
+    rows = with_report_quarter(source_csv_typed(spark, paths, contract))
+    if mode == "replace":
+        replace_partitions(rows, fact_path)
+    elif mode == "append":
+        sink_table_append(rows, fact_path)
+    else:
+        raise ValueError(f"unknown load mode {mode}")
+
+
 def stage_and_load(
     spark: SparkSession,
     rows: DataFrame,
@@ -133,23 +155,12 @@ def stage_and_load(
     mode: str = "replace",
     contract: Contract = DEFAULT_CONTRACT,
 ) -> None:
-    """Stage typed rows of ``quarters`` (with report_year, report_quarter) as lake CSV, then load that CSV.
-
-    ``mode`` "replace" replaces the staged quarters in the fact table;
-    "append" appends them, keeping rows already there.
-    """
-    staged = rows.select(*contract.names, "report_year", "report_quarter")
-    sink_csv_quarterly(staged, lake)
-    cond = F.lit(False)
+    """Stage each quarter's typed rows as its own lake batch, then load those batches."""
+    paths = []
     for y, q in quarters:
-        cond = cond | ((F.col("report_year") == y) & (F.col("report_quarter") == q))
-    back = source_csv_typed(spark, lake, contract, with_partitions=True).where(cond)
-    if mode == "replace":
-        replace_partitions(back, fact_path)
-    elif mode == "append":
-        sink_table_append(back, fact_path)
-    else:
-        raise ValueError(f"unknown load mode {mode}")
+        paths.append(f"{lake}/{y}|{q}.csv")
+        sink_csv_batch(rows.where((F.col("report_year") == y) & (F.col("report_quarter") == q)).select(*contract.names), paths[-1])
+    load_batches(spark, paths, fact_path, mode, contract)
 
 
 def ingest_feed_quarters(
@@ -356,7 +367,8 @@ def quarantine_staged_lines(
 ) -> None:
     """Split current staged lines into a typed clean table and a quarantine table of rejected lines."""
     c = classify_lines(current_versions(lines), contract)
-    clean = in_batch_range(c.where(F.col("reason").isNull()), (0, 0), (9999, 3))
+    # A line whose batch has another name is kept too, without a quarter.
+    clean = batch_quarter(c.where(F.col("reason").isNull()))
     replace_partitions(clean.select(*contract.names, "report_year", "report_quarter"), clean_path)
     sink_table_overwrite(
         c.where(F.col("reason").isNotNull()).select("batch_name", "chunk_no", "line_no", "reason", "bad_column", "line"),

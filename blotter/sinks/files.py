@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    # A file whose text may hold line ends is read by one task, so files stay small.
+    "maxRecordsPerFile": "500000",
 }
 
 
@@ -53,6 +55,11 @@ def sink_table_append(df: DataFrame, path: str, partition_by: Sequence[str] = PA
     w.parquet(path)
 
 
+def sink_named_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet", **options: str) -> None:
+    """Write a catalog table by name, or through the connector ``fmt``: "overwrite" replaces it, "append" adds to it."""
+    df.write.mode(mode).format(fmt).options(**options).saveAsTable(name)
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS, replaced: Sequence[Sequence] = ()
 ) -> None:
@@ -91,3 +98,8 @@ def sink_csv_quarterly(df: DataFrame, lake: str, partition_by: Sequence[str] = P
         .partitionBy(*partition_by)
         .csv(lake)
     )
+
+
+def sink_csv_batch(df: DataFrame, path: str) -> None:
+    """Stage one batch as header CSV under its own name (a folder of part files), replacing an earlier staging."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)

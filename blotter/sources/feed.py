@@ -1,15 +1,13 @@
 """Records fetched from the open-data service: parse, type, and pick a quarter's delivery.
 
 Each feed row is one received record as JSON text, with the paged request it
-came from. Parsing is JVM-side: ``json_object_keys`` tells objects from
-anything else (truncated text, arrays, scalars), and one ``json_tuple`` per
-row pulls the declared keys by exact, case-sensitive name. Nested values of
-undeclared keys are never materialized.
+came from. Parsing is JVM-side: each record is read once into a map of its
+top-level keys, which is null for anything but one object (truncated text,
+arrays, scalars), and the declared keys are taken by exact, case-sensitive name.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from blotter.functions import quarters as Q
 from blotter.functions.json_text import key_values
 from blotter.functions.typed_values import bad_columns, duckdb_is_bad, duckdb_typed, first_bad_column, typed_value
 
+
 def parse_feed_records(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: tuple[str, ...] = ("fetch_id", "request_id", "fetched_at")) -> DataFrame:
     """One row per feed row: ``keep`` columns, ``parse_ok`` and the declared keys as text.
 
@@ -46,12 +45,6 @@ def with_typed(parsed: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> Data
     )
 
 
-def typed_good_records(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT, keep: tuple[str, ...] = ("fetch_id", "request_id", "fetched_at")) -> DataFrame:
-    """Records that are JSON objects with every declared value typing, typed; others dropped."""
-    t = with_typed(parse_feed_records(feed, contract, keep), contract)
-    return t.where(F.col("parse_ok") & F.col("bad_column").isNull()).drop("parse_ok", "bad_column")
-
-
 def validate_feed_values(feed: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Every declared value that does not convert, and every record that is not a JSON object."""
     parsed = parse_feed_records(feed, contract, keep=("fetch_id", "record"))
@@ -83,25 +76,15 @@ def latest_quarter_requests(feed: DataFrame) -> DataFrame:
     ).agg(F.max_by("request_id", F.struct("last_fetch", "request_id")).alias("request_id"))
 
 
-def quarter_delivery(feed: DataFrame, year: int, quarter: int) -> DataFrame:
-    """Feed rows of the latest request for one quarter, one row per distinct record text.
+def deliveries_for_quarters(feed: DataFrame, quarters: list[tuple[int, int]]) -> DataFrame:
+    """Feed rows of each quarter's latest request, one row per distinct record text, with the quarter as columns.
 
-    The kept row of a repeated text is its first fetch (smallest fetch_id).
+    The kept row of a repeated text is its first fetch. Requests for other ranges are left out in the scan.
     """
-    first = Q.quarter_first_day(year, quarter)
-    last = Q.quarter_last_day(year, quarter)
-    rows = feed.where((F.col("where_from") == str(first)) & (F.col("where_to") == str(last)))
-    latest = rows.groupBy("request_id").agg(F.max("fetched_at").alias("last_fetch")).agg(
-        F.max_by("request_id", F.struct("last_fetch", "request_id")).alias("request_id")
+    feed = feed.where(
+        F.col("where_from").isin([str(Q.quarter_first_day(*k)) for k in quarters])
+        & F.col("where_to").isin([str(Q.quarter_last_day(*k)) for k in quarters])
     )
-    chosen = rows.join(latest, "request_id", "left_semi")
-    return chosen.groupBy("request_id", "record").agg(
-        F.min("fetch_id").alias("fetch_id"), F.min("fetched_at").alias("fetched_at")
-    )
-
-
-def deliveries_for_quarters(feed: DataFrame, quarters: list[tuple[int, int]]) -> DataFrame:
-    """Like :func:`quarter_delivery` for several quarters at once, with the quarter as columns."""
     chosen = latest_quarter_requests(feed)
     wanted = F.lit(False)
     for y, q in quarters:

@@ -120,7 +120,7 @@ def test_refresh_summary_equals_rebuild(spark, tmp_path):
     rebuild_summary(spark, loads.read_fact_table(spark, fact_path), summary)
     changed = [dict(GOLDEN[0], ofns_desc="ROBBERY"), GOLDEN[2]]
     feed = feed_frame(spark, quarter_feed(spark, changed))
-    out = refresh_summary_after_load(spark, feed, "2015-01-03", str(tmp_path / "lake"), fact_path, summary, str(tmp_path / "work"))
+    out = refresh_summary_after_load(spark, feed, "2015-01-03", str(tmp_path / "lake"), fact_path, summary)
     full = daily_precinct_summary(loads.read_fact_table(spark, fact_path))
     assert key_rows_of(out) == key_rows_of(full)
 
@@ -223,3 +223,38 @@ def test_quarantine_sets_bad_records_aside_once(spark, tmp_path):
         assert sorted(r.cmplnt_num for r in out.collect()) == ["1", "2"]
     got = sorted((r.fetch_id, r.reason, r.bad_column) for r in spark.read.parquet(rejects).collect())
     assert got == [(90, "not_object", None), (91, "bad_value", "cmplnt_fr_tm")]
+
+
+def test_batch_keeps_line_ends_and_loads_by_path(spark, tmp_path):
+    fact_path, lake_path = str(tmp_path / "fact"), tmp_path / "crime_data"
+    # Made-up text with every kind of line end, inside and at the borders.
+    texts = ["one\ntwo", "one\r\ntwo", "one\rtwo", "\nboth\n", 'a "quoted"\nline, with comma']
+    rows = [dict(GOLDEN[0], cmplnt_num=str(k), pd_desc=t) for k, t in enumerate(texts)]
+    out = loads.ingest_quarter(spark, feed_frame(spark, quarter_feed(spark, rows)), "2015-01-03", str(lake_path), fact_path)
+    assert [r.pd_desc for r in out.orderBy("cmplnt_num").collect()] == texts
+    batch = lake_path / "2015|0.csv"
+    assert next(batch.glob("part-*")).read_text().startswith(",".join(NAMES))
+    loads.load_batches(spark, [str(batch)], fact_path, "append")
+    assert loads.read_fact_table(spark, fact_path).count() == 2 * len(texts)
+
+
+def test_refresh_mends_a_run_that_stopped_before_the_summary(spark, tmp_path):
+    fact_path, summary, lake_path = str(tmp_path / "fact"), str(tmp_path / "summary"), str(tmp_path / "lake")
+    loads.write_fact_table(fact_rows(spark, GOLDEN[:8]), fact_path)
+    rebuild_summary(spark, loads.read_fact_table(spark, fact_path), summary)
+    feed = feed_frame(spark, quarter_feed(spark, [dict(GOLDEN[0], ofns_desc="ROBBERY"), GOLDEN[2]]))
+    loads.ingest_quarter(spark, feed, "2015-01-03", lake_path, fact_path)
+    out = refresh_summary_after_load(spark, feed, "2015-01-03", lake_path, fact_path, summary)
+    assert key_rows_of(out) == key_rows_of(daily_precinct_summary(loads.read_fact_table(spark, fact_path)))
+
+
+def test_lines_of_other_batches_stay_in_the_clean_table(spark, tmp_path):
+    lines = staged_frame(spark, [("crime_data/extra.csv", 0, "2015-04-03T01:00:00", staged_batch(GOLDEN[:2]))])
+    loads.quarantine_staged_lines(lines, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 2
+
+
+def test_raw_files_land_by_path(spark, tmp_path):
+    (tmp_path / "rides.csv").write_text('ref,note\n007," a, b"\n8,\n')
+    got = lake.land_csv_files(spark, str(tmp_path / "rides.csv"), str(tmp_path / "landed"))
+    assert sorted(map(tuple, got.collect()), key=str) == [("007", " a, b", "rides.csv"), ("8", None, "rides.csv")]
