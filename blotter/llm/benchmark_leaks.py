@@ -60,8 +60,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     """Pairs of document and benchmark item that share a passage, with its number of ``windows``.
 
     A pair counts with ``least_windows`` different windows in common, and if every value of the
-    item (a number, unit or name) stands for a single value in the document. ``same_values``
-    tells a verbatim copy from a question with new values. Items with fewer than nine words
+    item (a number, unit or name) stands for a single value in the document. Windows with the
+    item's own values count whatever other copies the document holds. ``same_values`` tells a
+    verbatim copy from a question with new values. Items with fewer than nine words
     have no two windows and must match in their only one. Texts that are null, empty or
     shorter than a window match nothing; repeated rows count once.
     """
@@ -74,16 +75,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
         items = F.broadcast(items)
     found = windows(docs.select("doc_id", "text"), "doc_id").join(items, "hash")
     # One row for each window of an item, so that the lists below are no longer than the item.
-    found = found.groupBy("doc_id", "item_id", "hash", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"))
+    found = found.groupBy("doc_id", "item_id", "hash", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"), F.bool_or(F.col("slots").eqNullSafe(F.col("item_slots"))).alias("same"))
     values = F.filter(F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("least", r"\|").alias("doc")), lambda v: v["item"] != "")
     pairs = found.groupBy("doc_id", "item_id", "item_windows").agg(
         F.count("*").alias("windows"),
+        F.count_if("same").alias("same"),
         F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("single"),
         F.array_distinct(F.flatten(F.collect_list(values))).alias("values"),
     )
     single = F.col("single") & (F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))))
-    enough = F.col("windows") >= F.least(F.lit(least_windows), "item_windows")
-    return pairs.where(single & enough).select("doc_id", "item_id", "windows", F.forall("values", lambda v: v["item"] == v["doc"]).alias("same_values"))
+    needed = F.least(F.lit(least_windows), "item_windows")
+    return pairs.where((F.col("same") >= needed) | (single & (F.col("windows") >= needed))).select("doc_id", "item_id", "windows", (F.col("same") == F.col("windows")).alias("same_values"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -77,6 +77,14 @@ def test_leaks_allow_new_values_if_consistent(spark, made):
     assert benchmark_leaks.without_leaks(made, items).columns == made.columns
 
 
+def test_a_verbatim_passage_counts_beside_other_copies(spark):
+    # A made-up question that a document holds twice, once with another number.
+    question = "A train leaves the old station with {} people on board and nobody ever gets off again."
+    items = spark.createDataFrame([(7, question.format(12))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, question.format(12) + " " + question.format(30))], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in benchmark_leaks.leaks(docs, items).collect()] == [(1, 7)]
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     draw = random.Random(2)
     kinds = {"aa": ["foo", "bar", "bazz"], "bb": ["über", "ölig", "schön"]}
