@@ -122,7 +122,8 @@ def _emit(common: np.ndarray):
     def run(batches):
         for batch in chunks(batches):
             rows, keys = pieces(*shingles(batch.column("text")), common)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[rows])], ["key", "doc"])
+            columns = [keys.view(np.int64), batch.column("doc_id").to_numpy()[rows], np.isin(keys, common)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "usual"])
 
     return run
 
@@ -194,14 +195,29 @@ def _linked(batches):
 
 
 def _common_pieces(docs: DataFrame) -> np.ndarray:
-    """Keys that many documents share, from a bounded sample. They only decide the order of pieces, which any order keeps right."""
+    """Keys that many documents share, from a bounded sample.
+
+    They decide the order of pieces and how texts are gathered under a key; the result is the same for any choice.
+    """
     n = docs.count()
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n // SAMPLED_DOCUMENTS))) == 0)
     usual = max(20, int(COMMON_SHARE * min(n, SAMPLED_DOCUMENTS)))
-    rows = sample.mapInArrow(_emit(np.zeros(0, np.uint64)), "key long, doc long").groupBy("key").count().where(F.col("count") > usual).select("key").toArrow()
+    rows = sample.mapInArrow(_emit(np.zeros(0, np.uint64)), "key long, doc long, usual boolean").groupBy("key").count().where(F.col("count") > usual).select("key").toArrow()
     return rows.column("key").to_numpy().view(np.uint64)
 
 
+def _members(keys: DataFrame) -> DataFrame:
+    """``bucket`` and ``doc`` for all texts that share a key; keys with the same texts are one bucket.
+
+    The texts under a usual key may be a large part of all, so they are never gathered: an
+    aggregation names the key's bucket, and the few names are sent to the rows.
+    """
+    usual = keys.where("usual")
+    names = usual.groupBy("key").agg(F.bit_xor(F.xxhash64("doc")).alias("bucket"), F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high")
+    spread = usual.join(F.broadcast(names.select("key", F.xxhash64("bucket", "low", "high").alias("bucket"))), "key").select("bucket", "doc")
+    return spread.union(keys.where("not usual").select("key", "doc").repartition("key").mapInArrow(_groups, "bucket long, doc long")).distinct()
+
+
 def _slot(doc: str) -> F.Column:
     return F.pmod(F.xxhash64(doc), F.lit(1 << FILTER_BITS_LOG2))
 
@@ -260,8 +276,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = linkable.join(classes, ["content", "n"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct().checkpoint()
 
     docs = docs.where("doc_id is not null")
-    keys = docs.mapInArrow(_emit(_common_pieces(docs)), "key long, doc long")
-    members = keys.repartition("key").mapInArrow(_groups, "bucket long, doc long").distinct()
+    members = _members(docs.mapInArrow(_emit(_common_pieces(docs)), "key long, doc long, usual boolean").checkpoint())
     one = F.when(F.col("a").isNull(), F.col("doc")).otherwise(F.col("a"))
     members = members.join(same.withColumnRenamed("b", "doc"), "doc", "left").select("bucket", one.alias("doc")).distinct().checkpoint()
     sketched = members.join(linkable.drop("content").withColumnRenamed("doc_id", "doc"), "doc")

@@ -64,6 +64,17 @@ def test_similar_texts_group_as_all_pairs_do(made):
     assert similar_texts.one_of_each(made).select("doc_id").distinct().count() == len(set(group.values()))
 
 
+def test_many_near_copies_are_one_group(spark):
+    # Made-up texts: sixty copies that each change another word, and as many texts of their own.
+    words = [f"w{k}" for k in range(120)]
+    copies = [(k, " ".join([*words[:k], "changed", *words[k + 1 :]])) for k in range(60)]
+    others = [(100 + k, " ".join(f"v{k}x{j}" for j in range(40))) for k in range(60)]
+    docs = spark.createDataFrame(copies + others, "doc_id long, text string")
+    assert len(similar_texts._common_pieces(docs)) > 0
+    found = {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs).collect()}
+    assert found == {k: 0 for k, _ in copies} | {k: k for k, _ in others}
+
+
 def test_scores_use_exact_counts(made):
     docs = defaultdict(list)
     for i, t in texts(made.dropDuplicates(["doc_id"])):
