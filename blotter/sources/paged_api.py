@@ -1,11 +1,12 @@
 """Read a paged open-data endpoint in parallel, one Spark partition per page.
 
 The source evaluates the report-date range itself and pages by limit and
-offset. Planning asks the endpoint once for the number of matching records,
-so every page is known up front and fetched by its own task on an executor;
-each page requests a stable order, and a page shorter than planned fails the
-read instead of silently losing rows. The number of partitions can be capped
-to respect the service's rate limit.
+offset. Planning asks the endpoint once for the number of matching records in
+each of its places (a service has one, a folder one per file), so every page is
+known up front and fetched by its own task on an executor, from its own place
+only. Each page requests a stable order, and a page shorter than planned fails
+the read instead of silently losing rows. The number of partitions can be
+capped to respect the service's rate limit.
 
 Transports are pluggable: ``HttpTransport`` speaks the open-data query
 parameters (``$where``, ``$order``, ``$limit``, ``$offset``, ``$select``);
@@ -21,14 +22,16 @@ Use::
 
 from __future__ import annotations
 
-import glob
+import io
+import itertools
 import json
 import math
-import os
 import sys
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,34 +47,30 @@ DATE_COLUMN = "rpt_dt"
 
 
 class FileTransport:
-    """Records kept as JSON-lines files in a local folder; the range is applied to the date text."""
+    """Records kept as JSON-lines files in a folder that all executors see; the range is applied to the date text."""
 
     def __init__(self, folder: str, date_column: str = DATE_COLUMN):
         self.folder = folder
         self.date_column = date_column
 
-    def _matching(self, start: str, end: str) -> list[dict]:
-        out = []
-        for path in sorted(glob.glob(os.path.join(self.folder, "*"))):
-            if os.path.basename(path).startswith(("_", ".")) or os.path.isdir(path):
-                continue
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
-                    if not line.strip():
-                        continue
+    def _matching(self, path: str, start: str, end: str) -> Iterator[dict]:
+        """The file's records in the range, in the order of its lines."""
+        files, _ = FileSystem.from_uri(self.folder)
+        with io.TextIOWrapper(files.open_input_stream(path), encoding="utf-8") as lines:
+            for line in lines:
+                if line.strip():
                     rec = json.loads(line)
                     day = str(rec.get(self.date_column, ""))[:10]
                     if day and start <= day <= end:
-                        out.append(rec)
-        # A stable order, so pages neither overlap nor skip records.
-        out.sort(key=lambda r: json.dumps(r, sort_keys=True))
-        return out
+                        yield rec
 
-    def count(self, start: str, end: str) -> int:
-        return len(self._matching(start, end))
+    def counts(self, start: str, end: str) -> dict[str, int]:
+        files, folder = FileSystem.from_uri(self.folder)
+        found = [f for f in files.get_file_info(FileSelector(folder)) if f.is_file and not f.base_name.startswith(("_", "."))]
+        return {f.path: sum(1 for _ in self._matching(f.path, start, end)) for f in sorted(found, key=lambda f: f.path)}
 
-    def page(self, start: str, end: str, offset: int, limit: int, columns: list[str]) -> list[dict]:
-        return self._matching(start, end)[offset : offset + limit]
+    def page(self, place: str, start: str, end: str, offset: int, limit: int, columns: list[str]) -> list[dict]:
+        return list(itertools.islice(self._matching(place, start, end), offset, offset + limit))
 
 
 class HttpTransport:
@@ -93,11 +92,11 @@ class HttpTransport:
     def _where(self, start: str, end: str) -> str:
         return f"{self.date_column} between '{start}' and '{end}'"
 
-    def count(self, start: str, end: str) -> int:
+    def counts(self, start: str, end: str) -> dict[str, int]:
         rows = self._get({"$select": "count(*) AS n", "$where": self._where(start, end)})
-        return int(rows[0]["n"]) if rows else 0
+        return {self.url: int(rows[0]["n"]) if rows else 0}
 
-    def page(self, start: str, end: str, offset: int, limit: int, columns: list[str]) -> list[dict]:
+    def page(self, place: str, start: str, end: str, offset: int, limit: int, columns: list[str]) -> list[dict]:
         return self._get(
             {
                 "$where": self._where(start, end),
@@ -115,11 +114,11 @@ def transport_for(endpoint: str, token: str | None = None):
     return FileTransport(endpoint)
 
 
-class PageRange(InputPartition):
-    def __init__(self, offset: int, limit: int, expected: int):
-        self.offset = offset
-        self.limit = limit
-        self.expected = expected
+class Pages(InputPartition):
+    """Pages that one task fetches, each with its place, offset and number of records."""
+
+    def __init__(self, pages: list[tuple[str, int, int]]):
+        self.pages = pages
 
 
 class PagesReader(DataSourceReader):
@@ -133,25 +132,21 @@ class PagesReader(DataSourceReader):
         self.columns = [f.name for f in schema.fields]
 
     def partitions(self):
-        total = transport_for(self.endpoint, self.token).count(self.start, self.end)
-        pages = math.ceil(total / self.page_size)
-        size = self.page_size
-        if self.max_partitions and pages > self.max_partitions:
-            size = math.ceil(total / self.max_partitions)
-            pages = math.ceil(total / size)
-        return [PageRange(i * size, size, min(size, total - i * size)) for i in range(pages)]
-
-    def read(self, partition: PageRange | None):
+        counts = transport_for(self.endpoint, self.token).counts(self.start, self.end)
+        pages = [(place, at, min(self.page_size, n - at)) for place, n in counts.items() for at in range(0, n, self.page_size)]
+        each = math.ceil(len(pages) / self.max_partitions) if self.max_partitions else 1
+        return [Pages(pages[k : k + each]) for k in range(0, len(pages), max(each, 1))]
+
+    def read(self, partition: Pages | None):
         if partition is None:
             # An empty range plans no pages; Spark still runs one empty read.
             return
         transport = transport_for(self.endpoint, self.token)
-        for offset in range(partition.offset, partition.offset + partition.expected, self.page_size):
-            limit = min(self.page_size, partition.offset + partition.expected - offset)
-            records = transport.page(self.start, self.end, offset, limit, self.columns)
+        for place, offset, limit in partition.pages:
+            records = transport.page(place, self.start, self.end, offset, limit, self.columns)
             if len(records) < limit:
                 raise RuntimeError(
-                    f"page at offset {offset} returned {len(records)} records, {limit} were planned; the source changed"
+                    f"page at offset {offset} of {place} returned {len(records)} records, {limit} were planned; the source changed"
                 )
             for rec in records:
                 yield tuple(_text(rec.get(c)) for c in self.columns)

@@ -39,8 +39,8 @@ def test_partition_cap(spark, tmp_path):
 
 
 class Shrinking(P.FileTransport):
-    def page(self, start, end, offset, limit, columns):
-        return super().page(start, end, offset, limit, columns)[:-1]
+    def page(self, *args):
+        return super().page(*args)[:-1]
 
 
 def test_short_page_fails(tmp_path):
@@ -55,3 +55,13 @@ def test_short_page_fails(tmp_path):
             list(reader.read(parts[0]))
     finally:
         P.transport_for = original
+
+
+def test_a_page_opens_only_its_own_file(tmp_path):
+    endpoint = write_endpoint(tmp_path / "ep", 5)
+    (tmp_path / "ep" / "second.json").write_text('{"cmplnt_num": "x", "rpt_dt": "2015-02-01"}\n', encoding="utf-8")
+    reader = P.PagesReader({"endpoint": endpoint, "start": "2015-01-01", "end": "2015-12-31", "page_size": "3"}, P.ComplaintPages({"columns": "cmplnt_num"}).schema())
+    parts = reader.partitions()
+    (tmp_path / "ep" / "records.json").write_text("deliberately no record", encoding="utf-8")
+    assert [[n for _, _, n in p.pages] for p in parts] == [[3], [2], [1]]
+    assert list(reader.read(parts[2])) == [("x",)]
