@@ -8,9 +8,9 @@ query was stopped and restarted:
 * keyed "first" and "latest" choices are streaming aggregations in update
   mode (``min_by``/``max_by`` over an order key), so a later-arriving row
   that wins replaces the earlier choice;
-* moving a complaint between count groups uses ``applyInPandasWithState``
-  keyed by complaint number, which emits -1 for the old group and +1 for
-  the new one;
+* the live counts are changes per group: each micro-batch looks up the earlier
+  version of the complaints it changed, takes 1 from the old group and adds 1
+  to the new one;
 * every micro-batch is written with ``foreachBatch`` into a folder named by
   its batch id, replaced as a whole, so a batch replayed after a failure
   rewrites the same files instead of adding a second copy.
@@ -20,15 +20,9 @@ query was stopped and restarted:
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions.json_text import is_json_object
@@ -42,10 +36,6 @@ from blotter.sources.feed import (
 )
 from blotter.sources.staged_lines import classify_lines
 
-# The per-complaint state function runs in Python workers; ship it by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream (optionally only names matching ``glob``)."""
@@ -205,68 +195,16 @@ def read_fetch_volume(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Live counts by occurrence date, precinct and offence, one current version per complaint
 
-GROUP_FIELDS = ("cmplnt_fr_dt", "addr_pct_cd", "ofns_desc")
-_DELTA_SCHEMA = T.StructType(
+GROUP_FIELDS = {"cmplnt_fr_dt": "crime_date", "addr_pct_cd": "precinct", "ofns_desc": "category"}
+GROUP_SCHEMA = T.StructType(
     [
         T.StructField("crime_date", T.TimestampNTZType()),
         T.StructField("precinct", T.StringType()),
         T.StructField("category", T.StringType()),
-        T.StructField("delta", T.LongType()),
     ]
 )
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("crime_date", T.TimestampNTZType()),
-        T.StructField("precinct", T.StringType()),
-        T.StructField("category", T.StringType()),
-    ]
-)
-
-
-def _py(v):
-    """A pandas cell as a plain Python value, missing values as None."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def _move_between_groups(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one complaint; emit -1/+1 when its group changes."""
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        fetched = pdf["fetched_at"].tolist()
-        ids = pdf["fetch_id"].tolist()
-        i = max(range(len(ids)), key=lambda j: (fetched[j], ids[j]))
-        cand = (
-            _py(fetched[i]),
-            int(ids[i]),
-            _py(pdf["cmplnt_fr_dt"].iat[i]),
-            _py(pdf["addr_pct_cd"].iat[i]),
-            _py(pdf["ofns_desc"].iat[i]),
-        )
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = tuple(state.get) if state.exists else None
-    if old is not None and (old[0], old[1]) >= best[:2]:
-        return
-    state.update(best)
-    if old is not None and tuple(old[2:]) == best[2:]:
-        return
-    rows = [best[2:] + (1,)] if old is None else [tuple(old[2:]) + (-1,), best[2:] + (1,)]
-    yield pd.DataFrame.from_records(rows, columns=_DELTA_COLUMNS)
-
-
-_DELTA_COLUMNS = ["crime_date", "precinct", "category", "delta"]
+VERSION_SCHEMA = T.StructType([T.StructField("cmplnt_num", T.StringType())] + GROUP_SCHEMA.fields)
+CHANGE_SCHEMA = T.StructType(GROUP_SCHEMA.fields + [T.StructField("change", T.LongType())])
 
 
 def precinct_counts_query(
@@ -274,67 +212,43 @@ def precinct_counts_query(
 ) -> None:
     """Maintain counts of current complaints by occurrence date, precinct and offence.
 
-    Each micro-batch's group changes are folded into a new snapshot of the
-    counts table, written under the batch id; the newest snapshot is current.
+    A micro-batch writes the newest version of each complaint it saw to ``versions``, then what
+    that changes in each group to ``changes``. It reads earlier versions of those complaints
+    only, so a replayed micro-batch writes the same changes again.
     """
     typed = with_typed(parse_feed_records(feed, contract), contract)
-    good = typed.where(F.col("parse_ok") & F.col("bad_column").isNull() & F.col("cmplnt_num").isNotNull()).select(
-        "cmplnt_num", "fetched_at", "fetch_id", *GROUP_FIELDS
-    )
-    deltas = good.groupBy("cmplnt_num").applyInPandasWithState(
-        _move_between_groups, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    keys = ["crime_date", "precinct", "category"]
+    good = typed.where(F.col("parse_ok") & F.col("bad_column").isNull() & F.col("cmplnt_num").isNotNull())
+    group = F.struct(*[F.col(c).alias(name) for c, name in GROUP_FIELDS.items()])
+    newest = good.groupBy("cmplnt_num").agg(F.max_by(group, F.struct("fetched_at", "fetch_id")).alias("v")).select("cmplnt_num", "v.*")
+    versions, changes = f"{counts_path}/versions", f"{counts_path}/changes"
+    # An empty first batch lets both be read before any record has arrived.
+    spark = feed.sparkSession
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(f"{versions}/batch_id=-1")
+    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("ignore").parquet(f"{changes}/batch_id=-1")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_snapshot(spark, counts_path, before=batch_id)
-        change = batch.groupBy(*keys).agg(F.sum("delta").alias("crime_count"))
-        merged = change if previous is None else previous.unionByName(change)
-        snapshot = merged.groupBy(*keys).agg(F.sum("crime_count").cast("bigint").alias("crime_count")).where("crime_count > 0")
-        snapshot.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-
-    run_until_caught_up(deltas.writeStream.outputMode("append").foreachBatch(fold).option("checkpointLocation", checkpoint))
-
-
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("crime_date", T.TimestampNTZType()),
-        T.StructField("precinct", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("crime_count", T.LongType()),
-    ]
-)
-
-
-def _batch_ids(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
+        _batch_writer(versions)(batch, batch_id)
+        # Read back, the batch has a known size, so Spark can send a small one to the earlier versions.
+        new = spark.read.schema(VERSION_SCHEMA).parquet(f"{versions}/batch_id={batch_id}")
+        earlier = _read_batches(spark, versions, VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
+        old = (
+            earlier.join(new.select("cmplnt_num"), "cmplnt_num", "left_semi")
+            .groupBy("cmplnt_num")
+            .agg(F.max_by(F.struct(*GROUP_SCHEMA.names), "batch_id").alias("v"))
+            .select("v.*", F.lit(-1).alias("one"))
+        )
+        moved = new.select(*GROUP_SCHEMA.names, F.lit(1).alias("one")).unionByName(old)
+        changed = moved.groupBy(*GROUP_SCHEMA.names).agg(F.sum("one").alias("change")).where("change != 0")
+        _batch_writer(changes)(changed, batch_id)
 
-def latest_snapshot(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete counts snapshot (optionally older than batch ``before``)."""
-    ids = [i for i in _batch_ids(spark, counts_path) if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_path}/batch_id={ids[-1]}")
+    run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint))
 
 
 def read_precinct_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    snap = latest_snapshot(spark, counts_path)
-    if snap is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return snap
+    """The current count of each group that has a complaint."""
+    changes = _read_batches(spark, f"{counts_path}/changes", CHANGE_SCHEMA)
+    return changes.groupBy(*GROUP_SCHEMA.names).agg(F.sum("change").alias("crime_count")).where("crime_count > 0")
 
 
 # ---------------------------------------------------------------------------

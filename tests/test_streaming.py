@@ -79,6 +79,21 @@ def test_feed_streams_are_order_independent(spark, tmp_path):
     assert sum(r.records for r in volume) == 6
 
 
+def test_live_counts_follow_revisions(spark, tmp_path):
+    src, counts, ck = (str(tmp_path / n) for n in ("src", "counts", "ck"))
+    t0 = dt.datetime(2020, 4, 3, 10, 0)
+    first = dict(GOLDEN[0], cmplnt_fr_dt=dt.datetime(1016, 1, 2), ofns_desc="THEFT")
+    versions = [(first, 0), (dict(first, ofns_desc="ROBBERY"), 2), (dict(first, ofns_desc="ARSON"), 1), (dict(first, ofns_desc="THEFT"), 3)]
+    seen = []
+    for k, (row, day) in enumerate(versions):
+        batch = feed_frame(spark, feed_records([row], k, k, t0 + dt.timedelta(days=day)))
+        add_file(batch, src, f"part{k}")
+        ST.precinct_counts_query(stream(spark, src, batch.schema), counts, ck)
+        seen.append([(r.crime_date.year, r.category, r.crime_count) for r in ST.read_precinct_counts(spark, counts).collect()])
+    # The third delivery was fetched before the second, so it changes nothing.
+    assert seen == [[(1016, c, 1)] for c in ("THEFT", "ROBBERY", "ROBBERY", "THEFT")]
+
+
 def test_incremental_ingest_of_lake_files(spark, tmp_path):
     from blotter.plans import lake
     from blotter.streaming.staged_files import incremental_ingest_files
