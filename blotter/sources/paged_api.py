@@ -43,6 +43,8 @@ from blotter.contract import DEFAULT_CONTRACT
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_PAGE_SIZE = 500_000
+#: Plain names, since what the reader refers to travels with it.
+DEFAULT_COLUMNS = list(DEFAULT_CONTRACT.names)
 DATE_COLUMN = "rpt_dt"
 
 
@@ -169,7 +171,7 @@ class ComplaintPages(DataSource):
 
     def schema(self):
         names = self.options.get("columns")
-        cols = names.split(",") if names else DEFAULT_CONTRACT.names
+        cols = names.split(",") if names else DEFAULT_COLUMNS
         return StructType([StructField(c, StringType(), True) for c in cols])
 
     def reader(self, schema: StructType):

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from blotter.sources import paged_api as P
 
@@ -65,3 +69,12 @@ def test_a_page_opens_only_its_own_file(tmp_path):
     (tmp_path / "ep" / "records.json").write_text("deliberately no record", encoding="utf-8")
     assert [[n for _, _, n in p.pages] for p in parts] == [[3], [2], [1]]
     assert list(reader.read(parts[2])) == [("x",)]
+
+
+def test_workers_need_no_installed_copy(tmp_path):
+    """A process that cannot import the library loads the source and reads its schema."""
+    (tmp_path / "source.pickle").write_bytes(cloudpickle.dumps(P.ComplaintPages))
+    load = "import pickle; print(len(pickle.load(open('source.pickle', 'rb'))({}).schema().fields))"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p.endswith("site-packages"))}
+    done = subprocess.run([sys.executable, "-c", load], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == "21", done.stderr
