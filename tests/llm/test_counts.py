@@ -97,3 +97,11 @@ def test_empty_tables(made):
     assert repeated_passages.without_repeats(none).count() == 0
     assert similar_texts.similar_groups(none).count() == 0
     assert quality_rules.ledger(none).count() == 0
+
+
+def test_rare_pairs_are_learned(spark):
+    # Made-up texts in which each of 600 words, all equally frequent, has its own follower.
+    texts = spark.createDataFrame([(k, f"a{k} b{k}") for k in range(600) for _ in range(3)], "doc_id long, text string")
+    asked = spark.createDataFrame([(k, f"a{k} b{k}") for k in range(600)] + [(1000 + k, f"a{k} b{(k + 1) % 600}") for k in range(600)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in seating_model.score(asked, *seating_model.learn(texts)).collect()}
+    assert all(found[k] > found[1000 + k] + 1 for k in range(600))
