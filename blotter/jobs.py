@@ -42,6 +42,7 @@ from blotter.streaming import feed_streams as ST
 # Parameters the jobs run with unless told otherwise.
 REPORT_RANGE = ("2015-01-01", "2015-03-31")
 BACKFILL_RANGE = ("2015-01-01", "2020-02-01")
+RECENT_BACKFILL_RANGE = ("2019-04-03", "2020-02-01")
 FEED_BACKFILL_RANGE = ("2019-10-03", "2020-04-03")
 RUN_DATE = "2020-01-03"
 QUARANTINE_RUN_DATE = "2020-07-03"
@@ -402,7 +403,13 @@ def load_staged_csv(spark: SparkSession, tables_dir: str, fact_path: str | None
 def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged batches of 2015|0 to 2020|0 into a new fact table."""
     run = run_folder(spark, "backfill_quarters")
-    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", f"{run}/refused", _contract(spark, tables_dir))
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
+
+
+def backfill_recent_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged batches of 2019|1 to 2020|0 into a new fact table."""
+    run = run_folder(spark, "backfill_recent_quarters")
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *RECENT_BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

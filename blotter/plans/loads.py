@@ -330,14 +330,13 @@ def backfill_quarters(
     first: dt.date | str,
     last: dt.date | str,
     fact_path: str,
-    refused_path: str,
     contract: Contract = DEFAULT_CONTRACT,
 ) -> DataFrame:
     """Load every staged batch from the quarter of ``first`` to that of ``last``, each quarter replaced.
 
-    A ragged line or bad value refuses its whole quarter: the quarter stays as it
-    was, and its bad lines are written to ``refused_path``. The other quarters load
-    in one partitioned write. Returns the loaded quarters of the fact table.
+    A ragged line or bad value anywhere in the range refuses the whole load, with
+    nothing written. One partitioned write covers all quarters. Returns the loaded
+    quarters of the fact table.
     """
     lo = Q.quarter_of(Q.as_date(first))
     hi = Q.quarter_of(Q.as_date(last))
@@ -346,16 +345,12 @@ def backfill_quarters(
     current = in_batch_range(current_versions(lines.where(F.col("batch_name").isin(names))), lo, hi).drop(
         "report_year", "report_quarter"
     )
-    bad = classify_lines(current, contract).where(F.col("reason").isNotNull())
-    sink_table_overwrite(bad.select("batch_name", "chunk_no", "line_no", "reason", "bad_column"), refused_path)
-    refused = [r.batch_name for r in spark.read.parquet(refused_path).select("batch_name").distinct().collect()]
-    accepted = current.where(~F.col("batch_name").isin(refused))
-    if check_staged(classify_lines(accepted, contract)) == 0:
-        raise LoadError(f"no staged rows to load for quarters {lo} to {hi}; refused: {sorted(refused)}")
-    rows = in_batch_range(typed_rows_or_fail(accepted, contract, keep=("batch_name",)), lo, hi).drop("batch_name")
+    if check_staged(classify_lines(current, contract)) == 0:
+        raise LoadError(f"no staged rows for quarters {lo} to {hi}")
+    rows = in_batch_range(typed_rows_or_fail(current, contract, keep=("batch_name",)), lo, hi).drop("batch_name")
     # A quarter whose chunks hold no data line any more loses its old rows too.
     staged = {r.batch_name for r in lines.where(F.col("batch_name").isin(names)).select("batch_name").distinct().collect()}
-    quarters = [k for k in Q.quarters_between(Q.as_date(first), Q.as_date(last)) if batch_name_of(*k) in staged - set(refused)]
+    quarters = [k for k in Q.quarters_between(Q.as_date(first), Q.as_date(last)) if batch_name_of(*k) in staged]
     replace_partitions(rows, fact_path, replaced=quarters)
     fact = read_fact_table(spark, fact_path, contract)
     index = F.col("report_year") * 4 + F.col("report_quarter")
@@ -451,6 +446,10 @@ SELECT {typed}{extra} FROM (
 LOAD_STAGED_CSV_SQL = f"SELECT {_NAMES} FROM complaint_history UNION ALL " + _staged_typed("batch_name = 'crime_data/2017|0.csv'")
 
 
+BACKFILL_RECENT_QUARTERS_SQL = _staged_typed(
+    "batch_name IN ('crime_data/2019|1.csv', 'crime_data/2019|2.csv', 'crime_data/2019|3.csv', 'crime_data/2020|0.csv')"
+)
+
 INCREMENTAL_INGEST_SQL = _staged_typed("true", extra=", batch_name, staged_at").replace(
     """(SELECT l.* FROM staged_csv_lines l JOIN (SELECT batch_name, chunk_no, max(staged_at) AS staged_at
                   FROM staged_csv_lines GROUP BY ALL) m USING (batch_name, chunk_no, staged_at))""",

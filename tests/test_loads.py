@@ -155,7 +155,7 @@ def test_staged_ragged_line_fails_and_leaves_table(spark, tmp_path):
     with pytest.raises(loads.LoadError):
         loads.load_staged_csv(spark, lines, "crime_data/2015|0.csv", fact_path)
     with pytest.raises(loads.LoadError):
-        loads.backfill_quarters(spark, lines, "2015-01-01", "2015-03-31", str(tmp_path / "new"), str(tmp_path / "refused"))
+        loads.backfill_quarters(spark, lines, "2015-01-01", "2015-03-31", str(tmp_path / "new"))
     assert loads.read_fact_table(spark, fact_path).count() == 1
 
 
@@ -169,23 +169,22 @@ def test_backfill_quarters_replaces_only_range_and_repeats(spark, tmp_path):
             ("crime_data/2016|0.csv", 0, "2016-04-03T01:00:00", staged_batch(GOLDEN[5:6])),
         ],
     )
-    out = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path, str(tmp_path / "refused"))
+    out = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path)
     first = key_rows(out)
     assert sorted(r.cmplnt_num for r in out.collect()) == ["1", "1", "2", "3"]
-    again = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path, str(tmp_path / "refused"))
+    again = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path)
     assert key_rows(again) == first
-    loads.backfill_quarters(spark, lines, "2016-01-01", "2016-03-31", fact_path, str(tmp_path / "refused"))
+    loads.backfill_quarters(spark, lines, "2016-01-01", "2016-03-31", fact_path)
     assert loads.read_fact_table(spark, fact_path).count() == 5
 
 
-def test_backfill_refuses_only_the_quarter_with_a_bad_line(spark, tmp_path):
+def test_backfill_with_a_bad_line_writes_nothing(spark, tmp_path):
     # The ragged line is made up for the test.
     good = ("crime_data/2015|0.csv", 0, "2015-04-03T01:00:00", staged_batch(GOLDEN[:3]))
     bad = ("crime_data/2015|1.csv", 0, "2015-07-03T01:00:00", [*staged_batch(GOLDEN[3:4]), "too,short"])
-    refused = str(tmp_path / "refused")
-    out = loads.backfill_quarters(spark, staged_frame(spark, [good, bad]), "2015-01-01", "2015-06-30", str(tmp_path / "fact"), refused)
-    assert out.count() == 3
-    assert [(r.batch_name, r.line_no) for r in spark.read.parquet(refused).collect()] == [("crime_data/2015|1.csv", 2)]
+    with pytest.raises(loads.LoadError):
+        loads.backfill_quarters(spark, staged_frame(spark, [good, bad]), "2015-01-01", "2015-06-30", str(tmp_path / "fact"))
+    assert not (tmp_path / "fact").exists()
 
 
 def test_header_binds_by_position(spark):
