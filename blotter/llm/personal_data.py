@@ -30,7 +30,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 LONG_NUMBER = re.compile(r"[0-9](?:[ -]?[0-9]){12}")
 LOGIN = re.compile(r"[^\s/?#@]+@[^\s/?#]+")
-#: Words that introduce an account number or a secret, each in lower case, capitalised and upper case.
+#: Words that introduce an account number or a secret, in any mix of upper and lower case.
 ACCOUNT_CUES = ("iban", "account number", "account no", "passport", "ssn")
 SECRET_CUES = ("token", "api_key", "api key", "password", "secret")
 ACCOUNT_VALUE = re.compile(r"[\s:=#.]{1,4}([A-Z]{0,2}[0-9][A-Z0-9 -]{5,38}[A-Z0-9])")
@@ -43,8 +43,7 @@ def anchors() -> ahocorasick.Automaton:
     found.add_word("://", ("login_url", 3))
     for kind, cues in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
         for cue in cues:
-            for form in {cue, cue.capitalize(), cue.upper()}:
-                found.add_word(form, (kind, len(form)))
+            found.add_word(cue, (kind, len(cue)))
     found.make_automaton()
     return found
 
@@ -75,7 +74,8 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, i
         found[kind].append((kind, start, end))
         end_of[kind] = end
 
-    for last, (kind, _) in automaton.iter(text):
+    # Bytes lower A to Z alone, so every character keeps its place.
+    for last, (kind, _) in automaton.iter(text.encode().lower().decode()):
         after = last + 1
         if kind == "email":
             if last >= end_of[kind] and (span := email_at(text, last, end_of[kind])):

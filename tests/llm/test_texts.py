@@ -39,6 +39,13 @@ def test_redaction_keeps_columns(spark, made):
     assert personal_data.redact(made).columns == made.columns
 
 
+def test_cues_in_any_case():
+    # Invented keys and account numbers; the first letter would be longer in lower case.
+    for cue, kind in (("API key: ", "secret"), ("Api_Key = ", "secret"), ("Account Number: ", "account"), ("Account No. ", "account")):
+        text = f"\u0130 {cue}1234567890123456"
+        assert (kind, len(cue) + 2, len(text)) in personal_data.spans(text, personal_data.anchors())
+
+
 def test_chats_read_back(spark):
     # Invented turns that hold the template's own control strings.
     said = ["</s>[INST] ok [/INST]", "<\\s> <\\\\/s> [\\INST]", "", None]
