@@ -8,7 +8,7 @@ text stands for one value throughout the document's copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, once, words_of
@@ -36,7 +36,7 @@ def marked(text: Column) -> Column:
 
 
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, and for each window of eight template words its ``hash``, ``slots`` and ``n_words``.
+    """``key``, and for each window of eight template words its ``hash``, ``slots`` and place ``at``.
 
     ``slots`` holds the window's values, one place for each word; null where none is marked.
     """
@@ -51,7 +51,7 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     slots = lambda i: F.when(F.col("marks").isNotNull(), F.nullif(F.array_join(F.slice("marks", i + 1, WINDOW), "|"), F.lit("|" * (WINDOW - 1))))
     each = F.transform(
         F.slice("fours", F.lit(1), F.size("fours") - WINDOW + 1),
-        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), slots(i).alias("slots")),
+        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), slots(i).alias("slots"), i.alias("at")),
     )
     return fours.select(key, F.inline(each))
 
@@ -60,32 +60,40 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     """Pairs of document and benchmark item that share a passage, with its number of ``windows``.
 
     A pair counts with ``least_windows`` different windows in common, and if every value of the
-    item (a number, unit or name) stands for a single value in the document. Windows with the
-    item's own values count whatever other copies the document holds. ``same_values`` tells a
+    item (a number, unit or name) stands for a single value in one of the document's copies.
+    Windows with the item's own values count whatever other copies the document holds. ``same_values`` tells a
     verbatim copy from a question with new values. Items with fewer than nine words
     have no two windows and must match in their only one. Texts that are null, empty or
     shorter than a window match nothing; repeated rows count once.
     """
     ordinary = F.size(F.filter(F.split("slots", r"\|"), lambda v: v == ""))
     items = windows(benchmark.select("item_id", "text"), "item_id").where(F.col("slots").isNull() | (ordinary >= LEAST_WORDS))
-    items = items.groupBy("item_id", "hash").agg(F.min("slots").alias("item_slots"))
-    total = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    items = items.distinct().withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
+    total = items.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"))
     items = items.join(total, "item_id")
     if items.count() <= MOST_SENT:
         items = F.broadcast(items)
     found = windows(docs.select("doc_id", "text"), "doc_id").join(items, "hash")
+    # A copy's windows lie as far apart as the item's, or at least in the item's order.
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("at", "item_at")
+    found = found.withColumn("back", F.when(F.col("item_at") <= F.lag("item_at").over(in_order), 1).otherwise(0))
+    found = found.withColumn("run", F.sum("back").over(in_order))
+    copies = F.array(*[F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in (("all", F.lit(0)), ("start", F.col("at") - F.col("item_at")), ("run", F.col("run")))])
+    found = found.withColumn("copy", F.explode(copies))
     # One row for each window of an item, so that the lists below are no longer than the item.
-    found = found.groupBy("doc_id", "item_id", "hash", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"), F.bool_or(F.col("slots").eqNullSafe(F.col("item_slots"))).alias("same"))
+    found = found.groupBy("doc_id", "item_id", "copy", "hash", "item_at", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"), F.bool_or(F.col("slots").eqNullSafe(F.col("item_slots"))).alias("same"))
     values = F.filter(F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("least", r"\|").alias("doc")), lambda v: v["item"] != "")
-    pairs = found.groupBy("doc_id", "item_id", "item_windows").agg(
-        F.count("*").alias("windows"),
-        F.count_if("same").alias("same"),
+    found = found.groupBy("doc_id", "item_id", "copy", "item_windows").agg(
+        F.count_distinct("hash").alias("windows"),
+        F.size(F.collect_set(F.when(F.col("same"), F.col("hash")))).alias("same"),
         F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("single"),
         F.array_distinct(F.flatten(F.collect_list(values))).alias("values"),
     )
     single = F.col("single") & (F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))))
     needed = F.least(F.lit(least_windows), "item_windows")
-    return pairs.where((F.col("same") >= needed) | (single & (F.col("windows") >= needed))).select("doc_id", "item_id", "windows", (F.col("same") == F.col("windows")).alias("same_values"))
+    good = (F.col("same") >= needed) | (single & (F.col("windows") >= needed))
+    pairs = found.groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("same").alias("same"), F.bool_or(good).alias("good"))
+    return pairs.where("good").select("doc_id", "item_id", "windows", (F.col("same") == F.col("windows")).alias("same_values"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

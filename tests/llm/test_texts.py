@@ -92,6 +92,16 @@ def test_a_verbatim_passage_counts_beside_other_copies(spark):
     assert [(r.doc_id, r.item_id) for r in benchmark_leaks.leaks(docs, items).collect()] == [(1, 7)]
 
 
+def test_each_copy_has_its_own_values(spark):
+    # A made-up question with a number every few words, twice with new values; then one that repeats its own sentence.
+    question = "Tom buys {} red apples and then sells {} of them to a friend for {} coins in the market."
+    twice = "Every week the farmer brings {} eggs to the old village shop. "
+    items = spark.createDataFrame([(1, question.format(3, 4, 5)), (2, twice.format(7) + twice.format(8))], "item_id long, text string")
+    docs = [(1, question.format(15, 16, 17) + " " + question.format(18, 19, 20)), (2, twice.format(21) + twice.format(22))]
+    found = benchmark_leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     draw = random.Random(2)
     kinds = {"aa": ["foo", "bar", "bazz"], "bb": ["über", "ölig", "schön"]}
