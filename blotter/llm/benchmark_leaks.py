@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.frames import documents, once, words_of
 
 WINDOW = 8
-#: A window with fewer ordinary words is mostly placeholders and says little.
+#: A window with fewer ordinary words is mostly placeholders and says little, unless its values are the same.
 LEAST_WORDS = 5
 #: Benchmark windows up to this number (some 60 MB in memory) are sent to every task; more are joined by a shuffle.
 MOST_SENT = 1_000_000
@@ -67,13 +67,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     shorter than a window match nothing; repeated rows count once.
     """
     ordinary = F.size(F.filter(F.split("slots", r"\|"), lambda v: v == ""))
-    items = windows(benchmark.select("item_id", "text"), "item_id").where(F.col("slots").isNull() | (ordinary >= LEAST_WORDS))
+    items = windows(benchmark.select("item_id", "text"), "item_id").withColumn("telling", F.col("slots").isNull() | (ordinary >= LEAST_WORDS))
     items = items.distinct().withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
-    total = items.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"))
+    total = items.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"), F.count_distinct(F.when(F.col("telling"), F.col("hash"))).alias("item_telling"))
     items = items.join(total, "item_id")
     if items.count() <= MOST_SENT:
         items = F.broadcast(items)
-    found = windows(docs.select("doc_id", "text"), "doc_id").join(items, "hash")
+    found = windows(docs.select("doc_id", "text"), "doc_id").withColumnRenamed("hash", "doc_hash")
+    found = found.join(items, (F.col("doc_hash") == F.col("hash")) & (F.col("telling") | F.col("slots").eqNullSafe(F.col("item_slots"))))
     # A copy's windows lie as far apart as the item's, or at least in the item's order.
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("at", "item_at")
     found = found.withColumn("back", F.when(F.col("item_at") <= F.lag("item_at").over(in_order), 1).otherwise(0))
@@ -81,17 +82,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     copies = F.array(*[F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number")) for kind, number in (("all", F.lit(0)), ("start", F.col("at") - F.col("item_at")), ("run", F.col("run")))])
     found = found.withColumn("copy", F.explode(copies))
     # One row for each window of an item, so that the lists below are no longer than the item.
-    found = found.groupBy("doc_id", "item_id", "copy", "hash", "item_at", "item_windows", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"), F.bool_or(F.col("slots").eqNullSafe(F.col("item_slots"))).alias("same"))
+    found = found.groupBy("doc_id", "item_id", "copy", "hash", "item_at", "telling", "item_windows", "item_telling", "item_slots").agg(F.min("slots").alias("least"), F.max("slots").alias("most"), F.bool_or(F.col("slots").eqNullSafe(F.col("item_slots"))).alias("same"))
     values = F.filter(F.arrays_zip(F.split("item_slots", r"\|").alias("item"), F.split("least", r"\|").alias("doc")), lambda v: v["item"] != "")
-    found = found.groupBy("doc_id", "item_id", "copy", "item_windows").agg(
-        F.count_distinct("hash").alias("windows"),
+    found = found.groupBy("doc_id", "item_id", "copy", "item_windows", "item_telling").agg(
+        F.size(F.collect_set("hash")).alias("windows"),
+        F.size(F.collect_set(F.when(F.col("telling"), F.col("hash")))).alias("telling"),
         F.size(F.collect_set(F.when(F.col("same"), F.col("hash")))).alias("same"),
         F.bool_and(F.col("least").eqNullSafe(F.col("most"))).alias("single"),
         F.array_distinct(F.flatten(F.collect_list(values))).alias("values"),
     )
     single = F.col("single") & (F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"]))))
-    needed = F.least(F.lit(least_windows), "item_windows")
-    good = (F.col("same") >= needed) | (single & (F.col("windows") >= needed))
+    needed = lambda of: F.least(F.lit(least_windows), of)
+    good = (F.col("same") >= needed("item_windows")) | (single & (F.col("telling") > 0) & (F.col("telling") >= needed("item_telling")))
     pairs = found.groupBy("doc_id", "item_id").agg(F.max("windows").cast("long").alias("windows"), F.max("same").alias("same"), F.bool_or(good).alias("good"))
     return pairs.where("good").select("doc_id", "item_id", "windows", (F.col("same") == F.col("windows")).alias("same_values"))
 

@@ -102,6 +102,13 @@ def test_each_copy_has_its_own_values(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
 
 
+def test_an_exact_copy_of_mostly_numbers_is_found(spark):
+    # A made-up item of numbers, its exact copy, and a list with other numbers.
+    items = spark.createDataFrame([(1, "Add 1 2 3 4 5 and 6 7 8 9 now")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So: Add 1 2 3 4 5 and 6 7 8 9 now"), (2, "Add 9 2 7 4 1 and 3 5 8 6 now")], "doc_id long, text string")
+    assert [(r.doc_id, r.same_values) for r in benchmark_leaks.leaks(docs, items).collect()] == [(1, True)]
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     draw = random.Random(2)
     kinds = {"aa": ["foo", "bar", "bazz"], "bb": ["über", "ölig", "schön"]}
