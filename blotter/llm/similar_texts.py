@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import documents
+from blotter.llm.frames import documents, free_name
 from blotter.llm.tokens import LOWER, chunks, mixed, row_of, span_hashes, text_bytes, word_hashes, word_spans
 from blotter.session import ensure_checkpoint_dir
 
@@ -300,9 +300,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those similar to one with a smaller id; of each group the smallest id stays, with all columns."""
-    later = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of similar texts, with all columns: that with the smallest id.
+
+    Rows are told apart by id and text, so an id may stand for several texts; of rows with the
+    same id and text one stays. Rows without an id are kept.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    with_id = keyed.where(F.col(key).isNotNull())
+    ids = with_id.groupBy(key).agg(F.min("doc_id").alias("id"), F.count("*").alias("times")).checkpoint()
+    groups = similar_groups(with_id.select(F.col(key).alias("doc_id"), "text")).distinct().withColumnRenamed("doc_id", key)
+    first = groups.join(ids, key).groupBy("component_id").agg(F.min(F.struct("id", key)).alias("first")).select(F.col(f"first.{key}").alias(key))
+    left = keyed.join(ids.select(key).join(first, key, "left_anti").checkpoint(), key, "left_anti")
+    repeated = ids.where("times > 1").select(key)
+    if not repeated.isEmpty():
+        left = left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return left.select(*docs.columns)
 
 
 def document_groups(spark, tables_dir: str) -> DataFrame:

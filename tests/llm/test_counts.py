@@ -64,6 +64,14 @@ def test_similar_texts_group_as_all_pairs_do(made):
     assert similar_texts.one_of_each(made).select("doc_id").distinct().count() == len(set(group.values()))
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: a row loaded twice, and an id with two texts of which one is a later copy.
+    one, other = (" ".join(f"{w}{k}" for k in range(20)) for w in "ab")
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, other), (None, one)], "doc_id long, text string")
+    found = similar_texts.one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, one), (1, one), (2, other)]
+
+
 def test_many_near_copies_are_one_group(spark):
     # Made-up texts: sixty copies that each change another word, and as many texts of their own.
     words = [f"w{k}" for k in range(120)]
