@@ -401,15 +401,15 @@ def load_staged_csv(spark: SparkSession, tables_dir: str, fact_path: str | None
 
 
 def backfill_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the staged batches of 2015|0 to 2020|0 into a new fact table."""
+    """Load the staged batches of 2015|0 to 2020|0 into a new fact table; quarters with a bad line are refused and reported."""
     run = run_folder(spark, "backfill_quarters")
-    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *BACKFILL_RANGE, f"{run}/fact", f"{run}/refused", _contract(spark, tables_dir))
 
 
 def backfill_recent_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the staged batches of 2019|1 to 2020|0 into a new fact table."""
     run = run_folder(spark, "backfill_recent_quarters")
-    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *RECENT_BACKFILL_RANGE, f"{run}/fact", _contract(spark, tables_dir))
+    return LD.backfill_quarters(spark, _lines(spark, tables_dir), *RECENT_BACKFILL_RANGE, f"{run}/fact", f"{run}/refused", _contract(spark, tables_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,14 +24,20 @@ def stage_quarter_csv(spark: SparkSession, fact: DataFrame, lake: str, contract:
     return back.select(*contract.names, "report_year", "report_quarter")
 
 
+def _without_data(lines: DataFrame, file_column: str, is_data: Column) -> list[tuple[str]]:
+    """The files that hold no data line."""
+    return [(r[0],) for r in lines.groupBy(file_column).agg(F.count_if(is_data).alias("n")).where("n = 0").select(file_column).collect()]
+
+
 def land_raw_csv(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Land raw CSV lines as an untyped Parquet table named by the header.
 
     The table is partitioned by source file, so landing a file again replaces
-    that file's rows and leaves other landed files as they are.
+    that file's rows and leaves other landed files as they are. A file that
+    holds only its header now loses its earlier rows.
     """
     names = landing_header(lines)
-    replace_partitions(land_rows(lines, names), target, ("source_file",))
+    replace_partitions(land_rows(lines, names), target, ("source_file",), replaced=_without_data(lines, "file_name", F.col("line_no") > 0))
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("source_file", T.StringType())])
     return spark.read.schema(schema).parquet(target)
 
@@ -43,7 +49,10 @@ def land_csv_files(spark: SparkSession, path: str, target: str) -> DataFrame:
     """
     options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "enforceSchema"}
     rows = spark.read.options(**options).csv(path).select("*", F.col("_metadata.file_name").alias("source_file"))
-    replace_partitions(rows, target, ("source_file",))
+    held = rows.select("source_file").distinct()
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_name").alias("source_file"))
+    emptied = [tuple(r) for r in files.join(held, "source_file", "left_anti").collect()]
+    replace_partitions(rows, target, ("source_file",), replaced=emptied)
     return spark.read.schema(rows.schema).parquet(target)
 
 

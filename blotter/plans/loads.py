@@ -330,27 +330,33 @@ def backfill_quarters(
     first: dt.date | str,
     last: dt.date | str,
     fact_path: str,
+    refused_path: str,
     contract: Contract = DEFAULT_CONTRACT,
 ) -> DataFrame:
     """Load every staged batch from the quarter of ``first`` to that of ``last``, each quarter replaced.
 
-    A ragged line or bad value anywhere in the range refuses the whole load, with
-    nothing written. One partitioned write covers all quarters. Returns the loaded
+    A ragged line or bad value refuses its whole quarter: the fact table keeps that quarter as
+    it was, and the bad lines go to ``refused_path``. The other quarters load in one partitioned
+    write. If no row loads, the job fails and the fact table stays as it was. Returns the loaded
     quarters of the fact table.
     """
-    lo = Q.quarter_of(Q.as_date(first))
-    hi = Q.quarter_of(Q.as_date(last))
-    # The range's batch names as a list, so the filter reaches the scan.
-    names = [batch_name_of(y, q) for y, q in Q.quarters_between(Q.as_date(first), Q.as_date(last))]
-    current = in_batch_range(current_versions(lines.where(F.col("batch_name").isin(names))), lo, hi).drop(
-        "report_year", "report_quarter"
-    )
-    if check_staged(classify_lines(current, contract)) == 0:
-        raise LoadError(f"no staged rows for quarters {lo} to {hi}")
-    rows = in_batch_range(typed_rows_or_fail(current, contract, keep=("batch_name",)), lo, hi).drop("batch_name")
+    wanted = {batch_name_of(*k): k for k in Q.quarters_between(Q.as_date(first), Q.as_date(last))}
+    # A list of names, so the filter reaches the scan.
+    current = current_versions(lines.where(F.col("batch_name").isin(list(wanted))))
+    checked = batch_quarter(classify_lines(current, contract))
+    stored = run_folder(spark, "checked-lines")
+    sink_table_overwrite(checked, stored, PARTITION_COLUMNS)
+    checked = spark.read.schema(checked.schema).parquet(stored)
+
+    bad = checked.where(F.col("reason").isNotNull())
+    sink_table_overwrite(bad.select("batch_name", "chunk_no", "line_no", "reason", "bad_column", "line"), refused_path)
+    refused = {r.batch_name for r in bad.select("batch_name").distinct().collect()}
+    rows = checked.where(~F.col("batch_name").isin(list(refused))).select(*contract.names, *PARTITION_COLUMNS)
+    if rows.isEmpty():
+        raise LoadError(f"no staged rows to load from {first} to {last}; refused: {sorted(refused)}")
     # A quarter whose chunks hold no data line any more loses its old rows too.
-    staged = {r.batch_name for r in lines.where(F.col("batch_name").isin(names)).select("batch_name").distinct().collect()}
-    quarters = [k for k in Q.quarters_between(Q.as_date(first), Q.as_date(last)) if batch_name_of(*k) in staged]
+    staged = {r.batch_name for r in current.select("batch_name").distinct().collect()}
+    quarters = [wanted[name] for name in sorted(staged - refused)]
     replace_partitions(rows, fact_path, replaced=quarters)
     fact = read_fact_table(spark, fact_path, contract)
     index = F.col("report_year") * 4 + F.col("report_quarter")
@@ -360,11 +366,15 @@ def backfill_quarters(
 def quarantine_staged_lines(
     lines: DataFrame, clean_path: str, quarantine_path: str, contract: Contract = DEFAULT_CONTRACT
 ) -> None:
-    """Split current staged lines into a typed clean table and a quarantine table of rejected lines."""
+    """Split current staged lines into a typed clean table and a quarantine table of rejected lines.
+
+    Every staged quarter is replaced in the clean table, also one whose lines are all rejected now.
+    """
     c = classify_lines(current_versions(lines), contract)
     # A line whose batch has another name is kept too, without a quarter.
     clean = batch_quarter(c.where(F.col("reason").isNull()))
-    replace_partitions(clean.select(*contract.names, "report_year", "report_quarter"), clean_path)
+    staged = [tuple(r) for r in batch_quarter(lines.select("batch_name").distinct()).select(*PARTITION_COLUMNS).distinct().collect()]
+    replace_partitions(clean.select(*contract.names, *PARTITION_COLUMNS), clean_path, replaced=staged)
     sink_table_overwrite(
         c.where(F.col("reason").isNotNull()).select("batch_name", "chunk_no", "line_no", "reason", "bad_column", "line"),
         quarantine_path,
@@ -476,3 +486,8 @@ FROM c WHERE ragged OR bad IS NOT NULL
 
 
 QUARANTINE_STAGED_LINES_SQL = _quarantine_sql()
+
+BACKFILL_QUARTERS_SQL = f"""
+SELECT {_NAMES} FROM ({_staged_typed("batch_name BETWEEN 'crime_data/2015|0.csv' AND 'crime_data/2020|0.csv'", extra=", batch_name")})
+WHERE batch_name NOT IN (SELECT batch_name FROM ({QUARANTINE_STAGED_LINES_SQL}))
+"""

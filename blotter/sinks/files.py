@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +61,17 @@ def sink_named_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str
     df.write.mode(mode).format(fmt).options(**options).saveAsTable(name)
 
 
+#: Characters that Spark writes as % and their code in the folder name of a partition, besides control characters.
+ESCAPED_IN_FOLDERS = "\"#%'*/:=?\\\x7f{[]^"
+
+
+def _folder_value(value) -> str:
+    """A partition value as Spark names its folder."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return "".join(f"%{ord(c):02X}" if c < " " or c in ESCAPED_IN_FOLDERS else c for c in str(value))
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str] = PARTITION_COLUMNS, replaced: Sequence[Sequence] = ()
 ) -> None:
@@ -81,10 +93,14 @@ def replace_partitions(
     )
     if not replaced:
         return
+    try:
+        counts = seen.get
+    except Py4JJavaError:  # Spark found the frame empty while planning and observed nothing.
+        counts = {}
     columns = T.StructType([f for f in df.schema if f.name not in partition_by])
     for k, values in enumerate(replaced):
-        if not seen.get.get(f"p{k}"):
-            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values, strict=True))
+        if not counts.get(f"p{k}"):
+            folder = "/".join(f"{c}={_folder_value(v)}" for c, v in zip(partition_by, values, strict=True))
             df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 

@@ -155,7 +155,7 @@ def test_staged_ragged_line_fails_and_leaves_table(spark, tmp_path):
     with pytest.raises(loads.LoadError):
         loads.load_staged_csv(spark, lines, "crime_data/2015|0.csv", fact_path)
     with pytest.raises(loads.LoadError):
-        loads.backfill_quarters(spark, lines, "2015-01-01", "2015-03-31", str(tmp_path / "new"))
+        loads.backfill_quarters(spark, lines, "2015-01-01", "2015-03-31", str(tmp_path / "new"), str(tmp_path / "refused"))
     assert loads.read_fact_table(spark, fact_path).count() == 1
 
 
@@ -169,22 +169,46 @@ def test_backfill_quarters_replaces_only_range_and_repeats(spark, tmp_path):
             ("crime_data/2016|0.csv", 0, "2016-04-03T01:00:00", staged_batch(GOLDEN[5:6])),
         ],
     )
-    out = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path)
+    out = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path, str(tmp_path / "refused"))
     first = key_rows(out)
     assert sorted(r.cmplnt_num for r in out.collect()) == ["1", "1", "2", "3"]
-    again = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path)
+    again = loads.backfill_quarters(spark, lines, "2015-01-01", "2015-06-30", fact_path, str(tmp_path / "refused"))
     assert key_rows(again) == first
-    loads.backfill_quarters(spark, lines, "2016-01-01", "2016-03-31", fact_path)
+    loads.backfill_quarters(spark, lines, "2016-01-01", "2016-03-31", fact_path, str(tmp_path / "refused"))
     assert loads.read_fact_table(spark, fact_path).count() == 5
 
 
-def test_backfill_with_a_bad_line_writes_nothing(spark, tmp_path):
+def test_backfill_refuses_only_the_quarter_with_a_bad_line(spark, tmp_path):
     # The ragged line is made up for the test.
+    fact, refused = str(tmp_path / "fact"), str(tmp_path / "refused")
+    old = ("crime_data/2015|1.csv", 0, "2015-07-01T01:00:00", staged_batch(GOLDEN[3:4]))
+    loads.backfill_quarters(spark, staged_frame(spark, [old]), "2015-04-01", "2015-06-30", fact, refused)
     good = ("crime_data/2015|0.csv", 0, "2015-04-03T01:00:00", staged_batch(GOLDEN[:3]))
     bad = ("crime_data/2015|1.csv", 0, "2015-07-03T01:00:00", [*staged_batch(GOLDEN[3:4]), "too,short"])
-    with pytest.raises(loads.LoadError):
-        loads.backfill_quarters(spark, staged_frame(spark, [good, bad]), "2015-01-01", "2015-06-30", str(tmp_path / "fact"))
-    assert not (tmp_path / "fact").exists()
+    out = loads.backfill_quarters(spark, staged_frame(spark, [good, bad]), "2015-01-01", "2015-06-30", fact, refused)
+    assert out.count() == 3
+    assert [(r.batch_name, r.line_no) for r in spark.read.parquet(refused).collect()] == [("crime_data/2015|1.csv", 2)]
+    # The refused quarter keeps what it held.
+    assert sorted(r.cmplnt_num for r in loads.read_fact_table(spark, fact).collect()) == ["1", "1", "2", "3"]
+
+
+def test_quarantine_again_leaves_no_old_rows(spark, tmp_path):
+    # The ragged line is made up for the test.
+    clean, out = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    first = ("crime_data/2015|0.csv", 0, "2015-04-03T01:00:00", staged_batch(GOLDEN[:2]))
+    loads.quarantine_staged_lines(staged_frame(spark, [first]), clean, out)
+    assert spark.read.parquet(clean).count() == 2
+    again = ("crime_data/2015|0.csv", 0, "2015-04-04T01:00:00", ["too,short"])
+    loads.quarantine_staged_lines(staged_frame(spark, [first, again]), clean, out)
+    assert spark.read.parquet(clean).count() == 0 and spark.read.parquet(out).count() == 1
+
+
+def test_landing_a_file_again_without_data_leaves_no_old_rows(spark, tmp_path):
+    kind = "file_name string, line_no int, line string"
+    head = ("raw/a [1].csv", 0, "x,y")
+    lake.land_raw_csv(spark, spark.createDataFrame([head, ("raw/a [1].csv", 1, "1,2"), ("raw/b.csv", 0, "x,y"), ("raw/b.csv", 1, "3,4")], kind), str(tmp_path / "t"))
+    left = lake.land_raw_csv(spark, spark.createDataFrame([head], kind), str(tmp_path / "t"))
+    assert [tuple(r) for r in left.collect()] == [("3", "4", "raw/b.csv")]
 
 
 def test_header_binds_by_position(spark):
