@@ -17,6 +17,7 @@ from blotter.contract import Contract, contract_from_table
 from blotter.operators import approx as AP
 from blotter.operators import feed_reports as FR
 from blotter.operators import learning as ML
+from blotter.operators import near_repeats as NR
 from blotter.operators import quality as QU
 from blotter.operators import relational as RL
 from blotter.operators import runs as RU
@@ -27,10 +28,14 @@ from blotter.operators import timeseries as TS
 from blotter.operators.relational import filter_report_range as select_report_range
 from blotter.plans import lake as LK
 from blotter.plans import loads as LD
+from blotter.plans import restatements as RE
+from blotter.plans import warehouse as WH
 from blotter.plans.summary import rebuild_summary
 from blotter.plans.summary import refresh_summary_after_load as refresh_summary
 from blotter.session import run_folder, spread_rows
 from blotter.sinks import files as SK
+from blotter.sinks.single_files import publish_quarter_files as publish_files
+from blotter.sinks.single_files import published_files
 from blotter.sources import feed as FD
 from blotter.sources import landing as LA
 from blotter.sources import staged_lines as SL
@@ -163,6 +168,11 @@ def precinct_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.precinct_monthly_rank(_history(spark, tables_dir))
 
 
+def late_report_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected final counts of recent occurrence quarters, from the reporting delays of earlier ones."""
+    return TS.late_report_nowcast(_history(spark, tables_dir))
+
+
 def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report quarter, the share of complaints reported over 30 and over 365 days late."""
     return TS.late_report_share(_history(spark, tables_dir))
@@ -393,6 +403,54 @@ def refresh_summary_after_load(spark: SparkSession, tables_dir: str, fact_path:
     return refresh_summary(spark, _feed(spark, tables_dir), RUN_DATE, f"{run}/lake/crime_data", fact, summary)
 
 
+def summary_restatements(spark: SparkSession, tables_dir: str, fact_path: str | None = None, summary_path: str | None = None) -> DataFrame:
+    """Apply new, revised and withdrawn complaints; returns the summary groups whose published count changes.
+
+    Without a ``summary_path``, the published summary is first counted from the fact table.
+    """
+    run = run_folder(spark, "summary_restatements")
+    fact = _fact_table(spark, tables_dir, run, fact_path)
+    if not summary_path:
+        summary_path = f"{run}/complaint_summary"
+        rebuild_summary(spark, LD.read_fact_table(spark, fact), summary_path)
+    return RE.summary_restatements(
+        spark, _feed(spark, tables_dir), read_named(spark, tables_dir, "complaint_withdrawals"), fact, summary_path,
+        f"{run}/restated", f"{run}/skipped", _contract(spark, tables_dir),
+    )
+
+
+def purge_withdrawn_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove withdrawn complaints from copies of every stored layer; returns a receipt for each."""
+    run = run_folder(spark, "purge_withdrawn_complaints")
+    contract = _contract(spark, tables_dir)
+    fact = _fact_table(spark, tables_dir, run, None)
+    RE.store_feed(_feed(spark, tables_dir), f"{run}/feed")
+    publish_files(LD.read_fact_table(spark, fact, contract), f"{run}/lake/crime_data", None, contract)
+    rebuild_summary(spark, LD.read_fact_table(spark, fact, contract), f"{run}/complaint_summary")
+    return RE.purge_withdrawn_complaints(
+        spark, read_named(spark, tables_dir, "complaint_withdrawals"), f"{run}/feed", fact, f"{run}/lake/crime_data",
+        f"{run}/complaint_summary", f"{run}/receipts", contract,
+    )
+
+
+def rebuild_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every fetched quarter, load the staged files into a named table, publish the named summary."""
+    run = run_folder(spark, "rebuild_warehouse_from_feed")
+    namespace = "warehouse_" + run.rsplit("-", 1)[-1]
+    return WH.rebuild_warehouse_from_feed(
+        spark, _feed(spark, tables_dir), f"{run}/lake/crime_data", namespace, f"{run}/warehouse", _contract(spark, tables_dir)
+    )
+
+
+def publish_quarter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each report quarter of the fact table as one CSV file; returns what each file holds."""
+    run = run_folder(spark, "publish_quarter_files")
+    contract = _contract(spark, tables_dir)
+    rows = LD.with_report_quarter(_history(spark, tables_dir).where("rpt_dt IS NOT NULL"))
+    names = publish_files(rows, f"{run}/crime_data", None, contract)
+    return published_files(spark, f"{run}/crime_data", names, contract)
+
+
 def load_staged_csv(spark: SparkSession, tables_dir: str, fact_path: str | None = None) -> DataFrame:
     """Append one staged batch to a copy of the fact table, as a plain load step does."""
     run = run_folder(spark, "load_staged_csv")
@@ -440,6 +498,15 @@ def streaming_precinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ST.read_precinct_counts(spark, f"{run}/counts")
 
 
+def streaming_late_revision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live counts per report quarter of complaints whose newest revision changes their summary group."""
+    run = run_folder(spark, "streaming_late_revision_counts")
+    ST.late_revision_counts_query(
+        _stream(spark, tables_dir, "complaint_feed"), _history(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint", _contract(spark, tables_dir)
+    )
+    return ST.read_late_revision_counts(spark, f"{run}/counts")
+
+
 def streaming_first_seen_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complaint number once, at its first delivery."""
     run = run_folder(spark, "streaming_first_seen_complaints")
@@ -560,6 +627,11 @@ def hot_cell_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.hot_cell_components(_history(spark, tables_dir))
 
 
+def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of same-offence complaints close in place and time, by distance band and weeks apart."""
+    return NR.near_repeat_pairs(_history(spark, tables_dir))
+
+
 def spatial_cluster_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaint locations clustered into k hotspots with k-means."""
     return SP.spatial_cluster_hotspots(_history(spark, tables_dir))

@@ -241,3 +241,53 @@ SELECT year(rpt_dt)::INT AS report_year, (quarter(rpt_dt) - 1)::INT AS report_qu
        min(cmplnt_fr_dt::DATE) AS oldest_day
 FROM complaint_history GROUP BY ALL
 """
+
+
+def late_report_nowcast(fact: DataFrame) -> DataFrame:
+    """Expected final counts per level and occurrence quarter, from the reporting delays seen so far.
+
+    A triangle of counts by occurrence quarter and delay gives, for each delay, the growth by one
+    more quarter of waiting; a quarter's reported count is multiplied by all growth that it has not
+    seen yet. Rows without a start, that start after their report, or before the first report
+    quarter are left out. Everything after the first count has one row per level and pair of quarters.
+    """
+    quarter = lambda c: F.year(c) * 4 + F.quarter(c) - 1
+    first, last = fact.agg(F.min(quarter("rpt_dt")), F.max(quarter("rpt_dt"))).first()
+    counts = (
+        fact.select("law_cat_cd", quarter("cmplnt_fr_dt").alias("o"), (quarter("rpt_dt") - quarter("cmplnt_fr_dt")).alias("delay"))
+        .where((F.col("o") >= F.lit(first)) & (F.col("delay") >= 0))
+        .groupBy("law_cat_cd", "o", "delay").agg(F.count(F.lit(1)).alias("n"))
+    )
+    # At delay d, base holds the quarters observed for d + 1 quarters or longer, with their reports up to d.
+    waits = F.explode(F.when(F.col("o") + F.col("delay") < F.lit(last), F.sequence("delay", F.lit(last) - F.col("o") - 1)))
+    base = counts.select("law_cat_cd", "n", waits.alias("d"), F.lit(0).alias("more"))
+    more = counts.where("delay > 0").select("law_cat_cd", F.lit(0).alias("n"), (F.col("delay") - 1).alias("d"), F.col("n").alias("more"))
+    growth = base.unionByName(more).groupBy("law_cat_cd", "d").agg(F.sum("n").alias("base"), F.sum("more").alias("more"))
+    growth = growth.select("law_cat_cd", "d", F.when(F.col("base") > 0, 1 + F.col("more") / F.col("base")).otherwise(F.lit(1.0)).alias("g"))
+    by_level = growth.groupBy("law_cat_cd").agg(F.sort_array(F.collect_list(F.struct("d", "g"))).alias("steps"))
+
+    reported = counts.groupBy("law_cat_cd", "o").agg(F.sum("n").alias("reported"))
+    same = reported["law_cat_cd"].eqNullSafe(by_level["law_cat_cd"])
+    unseen = F.filter("steps", lambda s: s["d"] >= F.lit(last) - F.col("o"))
+    factor = F.coalesce(F.aggregate(unseen, F.lit(1.0), lambda total, s: total * s["g"]), F.lit(1.0))
+    return reported.join(by_level, same, "left").select(
+        reported["law_cat_cd"], F.floor(F.col("o") / 4).cast("int").alias("occ_year"), (F.col("o") % 4).cast("int").alias("occ_quarter"),
+        "reported", (F.col("reported") * factor).alias("estimated"),
+    )
+
+
+LATE_REPORT_NOWCAST_SQL = """
+WITH q AS (SELECT law_cat_cd, (year(cmplnt_fr_dt) * 4 + quarter(cmplnt_fr_dt) - 1)::INT AS o, (year(rpt_dt) * 4 + quarter(rpt_dt) - 1)::INT AS r FROM complaint_history),
+b AS (SELECT min(r) AS lo, max(r) AS hi FROM q),
+k AS (SELECT q.* FROM q, b WHERE o >= lo AND r >= o),
+w AS (SELECT DISTINCT k.law_cat_cd, d.d FROM k, b, range(0, hi - lo) d(d)),
+g AS (
+  SELECT w.law_cat_cd, w.d, count(*) FILTER (WHERE k.r - k.o <= w.d + 1) AS upper, count(*) FILTER (WHERE k.r - k.o <= w.d) AS lower
+  FROM w JOIN k ON k.law_cat_cd IS NOT DISTINCT FROM w.law_cat_cd, b WHERE k.o <= hi - w.d - 1 GROUP BY ALL
+),
+c AS (SELECT law_cat_cd, o, count(*) AS reported FROM k GROUP BY ALL)
+SELECT c.law_cat_cd, (o // 4)::INT AS occ_year, (o % 4)::INT AS occ_quarter, reported,
+       reported * coalesce((SELECT product(CASE WHEN lower = 0 THEN 1 ELSE upper / lower END) FROM g, b
+                            WHERE g.law_cat_cd IS NOT DISTINCT FROM c.law_cat_cd AND g.d >= hi - o), 1) AS estimated
+FROM c
+"""

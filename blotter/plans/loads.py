@@ -246,6 +246,58 @@ def ingest_quarter_quarantine(
     return fact_columns(fact.where((F.col("report_year") == y) & (F.col("report_quarter") == q)), contract)
 
 
+def latest_versions(feed: DataFrame, skipped_path: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """The newest clean feed record of each complaint number, with its fetched_at and fetch_id.
+
+    The feed is parsed once. Skipped records (not objects, bad values, no number) are written
+    to ``skipped_path`` with the reason.
+    """
+    spark = feed.sparkSession
+    typed = with_typed(parse_feed_records(feed, contract, keep=("fetch_id", "request_id", "fetched_at", "record")), contract)
+    reason = (
+        F.when(~F.col("parse_ok"), F.lit("not_object"))
+        .when(F.col("bad_column").isNotNull(), F.lit("bad_value"))
+        .when(F.col("cmplnt_num").isNull(), F.lit("no_complaint_number"))
+    )
+    # The text is kept only where the report of skipped records needs it.
+    sorted_out = typed.withColumn("reason", reason).withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    path = run_folder(spark, "typed-feed")
+    sink_table_overwrite(sorted_out, path)
+    stored = spark.read.schema(sorted_out.schema).parquet(path)
+    sink_table_overwrite(stored.where("reason IS NOT NULL").select("fetch_id", "request_id", "record", "reason", "bad_column"), skipped_path)
+    return latest_version_per_complaint(stored.where("reason IS NULL"), contract)
+
+
+def replace_complaints(
+    spark: SparkSession, fact_path: str, numbers: DataFrame, rows: DataFrame | None = None, contract: Contract = DEFAULT_CONTRACT
+) -> list[tuple]:
+    """Take all fact rows of the given complaint numbers out of the fact table and put ``rows`` in.
+
+    ``numbers`` has distinct cmplnt_num. Only quarters that hold such a row, or receive one, are
+    written again. Returns those quarters.
+    """
+    ensure_checkpoint_dir(spark)
+    fact = read_fact_table(spark, fact_path, contract)
+    keyed = F.col("cmplnt_num").isNotNull()
+    touched = fact.where(keyed).select("cmplnt_num", *PARTITION_COLUMNS).join(numbers, "cmplnt_num", "left_semi").select(*PARTITION_COLUMNS)
+    if rows is not None:
+        rows = with_report_quarter(fact_columns(rows, contract)).checkpoint()
+        touched = touched.unionByName(rows.select(*PARTITION_COLUMNS))
+    quarters = [tuple(t) for t in touched.distinct().collect()]
+    if not quarters:
+        return []
+    held = F.lit(False)
+    for y, q in quarters:
+        held = held | (F.col("report_year").eqNullSafe(y) & F.col("report_quarter").eqNullSafe(q))
+    old = fact.where(held).select(*contract.names, *PARTITION_COLUMNS)
+    # Rows without a number pass by the join, so they never gather under one null key.
+    kept = old.where(~keyed).unionByName(old.where(keyed).join(numbers, "cmplnt_num", "left_anti").select(*old.columns))
+    new = kept if rows is None else kept.unionByName(rows)
+    # Checkpointed to cut the lineage from the partitions about to be replaced.
+    replace_partitions(new.checkpoint(), fact_path, replaced=quarters)
+    return quarters
+
+
 def merge_feed_revisions(
     spark: SparkSession,
     feed: DataFrame,
@@ -257,39 +309,11 @@ def merge_feed_revisions(
 
     Fact rows of numbers without a feed version stay as they are (null numbers
     and repeats included); each number in the feed ends up as exactly one row.
-    Skipped feed records (not objects, bad values, no number) are written to
-    ``skipped_path``. Returns the merged fact table.
+    Skipped feed records are written to ``skipped_path``. Returns the merged fact table.
     """
-    parsed = with_typed(parse_feed_records(feed, contract, keep=("fetch_id", "request_id", "fetched_at", "record")), contract)
-    skip = ~F.col("parse_ok") | F.col("bad_column").isNotNull() | F.col("cmplnt_num").isNull()
-    reason = (
-        F.when(~F.col("parse_ok"), F.lit("not_object"))
-        .when(F.col("bad_column").isNotNull(), F.lit("bad_value"))
-        .otherwise(F.lit("no_complaint_number"))
-    )
-    sink_table_overwrite(
-        parsed.where(skip).select("fetch_id", "request_id", "record", reason.alias("reason"), "bad_column"), skipped_path
-    )
     ensure_checkpoint_dir(spark)
-    latest = latest_version_per_complaint(parsed.where(~skip).drop("parse_ok", "bad_column", "record"), contract)
-    winners = with_report_quarter(fact_columns(latest, contract)).checkpoint(eager=True)
-    fact = read_fact_table(spark, fact_path, contract)
-    numbers = winners.select("cmplnt_num")
-    # Only quarters holding an old row of a revised number, or receiving a winner, are rewritten.
-    keyed = F.col("cmplnt_num").isNotNull()
-    old_quarters = fact.where(keyed).select("cmplnt_num", *PARTITION_COLUMNS).join(numbers, "cmplnt_num", "left_semi")
-    touched = old_quarters.select(*PARTITION_COLUMNS).unionByName(winners.select(*PARTITION_COLUMNS)).distinct().collect()
-    if touched:
-        cond = F.lit(False)
-        for t in touched:
-            cond = cond | (F.col("report_year").eqNullSafe(t.report_year) & F.col("report_quarter").eqNullSafe(t.report_quarter))
-        # Rows without a number pass by the join, so they never gather under one null key.
-        touched_rows = fact.where(cond).select(*contract.names, *PARTITION_COLUMNS)
-        kept = touched_rows.where(~keyed).unionByName(
-            touched_rows.where(keyed).join(numbers, "cmplnt_num", "left_anti").select(*contract.names, *PARTITION_COLUMNS)
-        )
-        # Checkpointed to cut the lineage from the partitions about to be replaced.
-        replace_partitions(kept.unionByName(winners).checkpoint(eager=True), fact_path, replaced=[tuple(t) for t in touched])
+    winners = fact_columns(latest_versions(feed, skipped_path, contract), contract).checkpoint()
+    replace_complaints(spark, fact_path, winners.select("cmplnt_num"), winners, contract)
     return fact_columns(read_fact_table(spark, fact_path, contract), contract)
 
 

@@ -20,11 +20,15 @@ query was stopped and restarted:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.contract import DEFAULT_CONTRACT, Contract
+from blotter.functions import quarters as Q
 from blotter.functions.json_text import is_json_object
 from blotter.sources.feed import (
     DUCKDB_IS_OBJECT,
@@ -207,41 +211,56 @@ VERSION_SCHEMA = T.StructType([T.StructField("cmplnt_num", T.StringType())] + GR
 CHANGE_SCHEMA = T.StructType(GROUP_SCHEMA.fields + [T.StructField("change", T.LongType())])
 
 
+def _newest_groups(feed: DataFrame, contract: Contract) -> DataFrame:
+    """The summary group in the newest clean record of each complaint, as a running aggregation."""
+    typed = with_typed(parse_feed_records(feed, contract), contract)
+    good = typed.where(F.col("parse_ok") & F.col("bad_column").isNull() & F.col("cmplnt_num").isNotNull())
+    group = F.struct(*[F.col(c).alias(name) for c, name in GROUP_FIELDS.items()])
+    return good.groupBy("cmplnt_num").agg(F.max_by(group, F.struct("fetched_at", "fetch_id")).alias("v")).select("cmplnt_num", "v.*")
+
+
+def _moves(batch: DataFrame, batch_id: int, versions: str) -> DataFrame:
+    """Stores a micro-batch's versions and returns them with ``one`` = 1, and those they replace with -1.
+
+    It reads earlier versions of the batch's complaints only, so a replayed micro-batch gives the same rows.
+    """
+    spark = batch.sparkSession
+    _batch_writer(versions)(batch, batch_id)
+    # Read back, the batch has a known size, so Spark can send a small one to the earlier versions.
+    new = spark.read.schema(VERSION_SCHEMA).parquet(f"{versions}/batch_id={batch_id}")
+    earlier = _read_batches(spark, versions, VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
+    old = (
+        earlier.join(new.select("cmplnt_num"), "cmplnt_num", "left_semi")
+        .groupBy("cmplnt_num")
+        .agg(F.max_by(F.struct(*GROUP_SCHEMA.names), "batch_id").alias("v"))
+        .select("cmplnt_num", "v.*", F.lit(-1).alias("one"))
+    )
+    return new.withColumn("one", F.lit(1)).unionByName(old)
+
+
+def _start_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
+    """An empty first batch lets a folder of batches be read before any record has arrived."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+
+
 def precinct_counts_query(
     feed: DataFrame, counts_path: str, checkpoint: str, contract: Contract = DEFAULT_CONTRACT
 ) -> None:
     """Maintain counts of current complaints by occurrence date, precinct and offence.
 
     A micro-batch writes the newest version of each complaint it saw to ``versions``, then what
-    that changes in each group to ``changes``. It reads earlier versions of those complaints
-    only, so a replayed micro-batch writes the same changes again.
+    that changes in each group to ``changes``.
     """
-    typed = with_typed(parse_feed_records(feed, contract), contract)
-    good = typed.where(F.col("parse_ok") & F.col("bad_column").isNull() & F.col("cmplnt_num").isNotNull())
-    group = F.struct(*[F.col(c).alias(name) for c, name in GROUP_FIELDS.items()])
-    newest = good.groupBy("cmplnt_num").agg(F.max_by(group, F.struct("fetched_at", "fetch_id")).alias("v")).select("cmplnt_num", "v.*")
     versions, changes = f"{counts_path}/versions", f"{counts_path}/changes"
-    # An empty first batch lets both be read before any record has arrived.
-    spark = feed.sparkSession
-    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(f"{versions}/batch_id=-1")
-    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("ignore").parquet(f"{changes}/batch_id=-1")
+    _start_batches(feed.sparkSession, versions, VERSION_SCHEMA)
+    _start_batches(feed.sparkSession, changes, CHANGE_SCHEMA)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _batch_writer(versions)(batch, batch_id)
-        # Read back, the batch has a known size, so Spark can send a small one to the earlier versions.
-        new = spark.read.schema(VERSION_SCHEMA).parquet(f"{versions}/batch_id={batch_id}")
-        earlier = _read_batches(spark, versions, VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
-        old = (
-            earlier.join(new.select("cmplnt_num"), "cmplnt_num", "left_semi")
-            .groupBy("cmplnt_num")
-            .agg(F.max_by(F.struct(*GROUP_SCHEMA.names), "batch_id").alias("v"))
-            .select("v.*", F.lit(-1).alias("one"))
-        )
-        moved = new.select(*GROUP_SCHEMA.names, F.lit(1).alias("one")).unionByName(old)
+        moved = _moves(batch, batch_id, versions)
         changed = moved.groupBy(*GROUP_SCHEMA.names).agg(F.sum("one").alias("change")).where("change != 0")
         _batch_writer(changes)(changed, batch_id)
 
+    newest = _newest_groups(feed, contract)
     run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint))
 
 
@@ -251,6 +270,47 @@ def read_precinct_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return changes.groupBy(*GROUP_SCHEMA.names).agg(F.sum("change").alias("crime_count")).where("crime_count > 0")
 
 
+# ---------------------------------------------------------------------------
+# Complaints whose newest revision left the summary group of their fact rows
+
+REVISION_SCHEMA = "report_year int, report_quarter int, change bigint"
+
+
+def late_revision_counts_query(
+    feed: DataFrame, fact: DataFrame, counts_path: str, checkpoint: str, contract: Contract = DEFAULT_CONTRACT
+) -> None:
+    """Maintain, per report quarter, the complaints whose fact rows are outdated by their newest record.
+
+    A fact row is outdated when the newest clean record of its complaint has another occurrence
+    date, precinct or offence. A later record that restores the old group lowers the count again.
+    Each micro-batch looks up the fact rows of its own complaints only.
+    """
+    versions, changes = f"{counts_path}/versions", f"{counts_path}/changes"
+    spark = feed.sparkSession
+    _start_batches(spark, versions, VERSION_SCHEMA)
+    _start_batches(spark, changes, REVISION_SCHEMA)
+    held = fact.select(
+        "cmplnt_num", Q.report_year(F.col("rpt_dt")).alias("report_year"), Q.report_quarter(F.col("rpt_dt")).alias("report_quarter"),
+        F.struct(*GROUP_FIELDS).alias("held"),
+    )
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        met = _moves(batch, batch_id, versions).join(held, "cmplnt_num")
+        outdated = met.where(~reduce(and_, [F.col(f"held.{c}").eqNullSafe(F.col(name)) for c, name in GROUP_FIELDS.items()]))
+        quarters = outdated.select("cmplnt_num", "one", "report_year", "report_quarter").distinct()
+        changed = quarters.groupBy("report_year", "report_quarter").agg(F.sum("one").alias("change")).where("change != 0")
+        _batch_writer(changes)(changed, batch_id)
+
+    newest = _newest_groups(feed, contract)
+    run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(fold).option("checkpointLocation", checkpoint))
+
+
+def read_late_revision_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The current number of changed complaints of each report quarter that has one."""
+    changes = spark.read.schema(REVISION_SCHEMA + ", batch_id bigint").parquet(f"{counts_path}/changes")
+    return changes.groupBy("report_year", "report_quarter").agg(F.sum("change").alias("changed_complaints")).where("changed_complaints > 0")
+
+
 # ---------------------------------------------------------------------------
 # Staged chunk files, loaded once each
 
@@ -322,3 +382,13 @@ SELECT dataset, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
        count(*) FILTER (WHERE NOT {DUCKDB_IS_OBJECT}) AS bad_json
 FROM complaint_feed GROUP BY 1, 2, 3
 """
+
+STREAMING_LATE_REVISION_COUNTS_SQL = f"""
+WITH g AS ({_GOOD}),
+c AS (SELECT cmplnt_num, arg_max(struct_pack(cmplnt_fr_dt, addr_pct_cd, ofns_desc), (fetched_at, fetch_id)) AS v
+      FROM g WHERE cmplnt_num IS NOT NULL GROUP BY cmplnt_num)
+SELECT year(rpt_dt)::INT AS report_year, (quarter(rpt_dt) - 1)::INT AS report_quarter, count(DISTINCT cmplnt_num) AS changed_complaints
+FROM complaint_history h JOIN c USING (cmplnt_num)
+WHERE h.cmplnt_fr_dt IS DISTINCT FROM v.cmplnt_fr_dt OR h.addr_pct_cd IS DISTINCT FROM v.addr_pct_cd OR h.ofns_desc IS DISTINCT FROM v.ofns_desc
+GROUP BY ALL
+"""
