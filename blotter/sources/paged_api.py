@@ -10,7 +10,8 @@ capped to respect the service's rate limit.
 
 Transports are pluggable: ``HttpTransport`` speaks the open-data query
 parameters (``$where``, ``$order``, ``$limit``, ``$offset``, ``$select``);
-``FileTransport`` serves records from JSON-lines files and is what tests use.
+``IndexedTransport`` reads pages that :mod:`blotter.sources.page_index` has laid out, planning from
+their index alone; ``FileTransport`` serves a few JSON-lines files without an index.
 Values arrive as text; type them with :func:`blotter.operators.relational.cast_contract`.
 
 Use::
@@ -22,6 +23,7 @@ Use::
 
 from __future__ import annotations
 
+import datetime
 import io
 import itertools
 import json
@@ -31,9 +33,13 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow as pa
+from pyarrow import compute
+from pyarrow.compute import Expression, field
+from pyarrow.dataset import dataset
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.contract import DEFAULT_CONTRACT
@@ -46,6 +52,8 @@ DEFAULT_PAGE_SIZE = 500_000
 #: Plain names, since what the reader refers to travels with it.
 DEFAULT_COLUMNS = list(DEFAULT_CONTRACT.names)
 DATE_COLUMN = "rpt_dt"
+#: Folders of an indexed endpoint: the pages, and the index that says where each one starts.
+PAGES, INDEX = "pages", "index"
 
 
 class FileTransport:
@@ -75,6 +83,44 @@ class FileTransport:
         return list(itertools.islice(self._matching(place, start, end), offset, offset + limit))
 
 
+class IndexedTransport:
+    """Records laid out in pages with an index beside them; a range holds all requests that lie within it."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    @staticmethod
+    def serves(folder: str) -> bool:
+        files, path = FileSystem.from_uri(folder)
+        return files.get_file_info(f"{path}/{INDEX}").type == FileType.Directory
+
+    def _index(self, columns: list[str], rows: Expression | None = None) -> pa.Table:
+        files, path = FileSystem.from_uri(self.folder)
+        return dataset(f"{path}/{INDEX}", filesystem=files, format="parquet").to_table(columns=columns, filter=rows)
+
+    def last_date(self) -> str | None:
+        return compute.max(self._index(["where_to"]).column("where_to")).as_py()
+
+    def counts(self, start: str, end: str) -> dict[tuple, int]:
+        """Records of each page in the range; a page's place lists its stretches as (file number, first byte, bytes)."""
+        within = (field("where_from") >= start) & (field("where_to") <= end)
+        columns = ["where_from", "where_to", "page_offset", "part", "start", "bytes", "records"]
+        pages = {}
+        for row in sorted(tuple(r[c] for c in columns) for r in self._index(columns, within).to_pylist()):
+            pages.setdefault(row[:3], []).append(row[3:])
+        return {tuple(piece[:3] for piece in pieces): sum(piece[3] for piece in pieces) for pieces in pages.values()}
+
+    def page(self, place: tuple, start: str, end: str, offset: int, limit: int, columns: list[str]) -> list[dict]:
+        files, path = FileSystem.from_uri(self.folder)
+        records = []
+        for part, first, size in place:
+            found = files.get_file_info(FileSelector(f"{path}/{PAGES}/part={part}"))
+            (name,) = [f.path for f in found if f.is_file and not f.base_name.startswith(("_", "."))]
+            with files.open_input_file(name) as stored:
+                records += [json.loads(line) for line in stored.read_at(size, first).split(b"\n") if line]
+        return records[offset : offset + limit]
+
+
 class HttpTransport:
     """An open-data HTTP endpoint answering SoQL query parameters with JSON arrays."""
 
@@ -94,6 +140,10 @@ class HttpTransport:
     def _where(self, start: str, end: str) -> str:
         return f"{self.date_column} between '{start}' and '{end}'"
 
+    def last_date(self) -> str | None:
+        rows = self._get({"$select": f"max({self.date_column}) AS last"})
+        return rows[0]["last"][:10] if rows and rows[0].get("last") else None
+
     def counts(self, start: str, end: str) -> dict[str, int]:
         rows = self._get({"$select": "count(*) AS n", "$where": self._where(start, end)})
         return {self.url: int(rows[0]["n"]) if rows else 0}
@@ -113,39 +163,39 @@ class HttpTransport:
 def transport_for(endpoint: str, token: str | None = None):
     if endpoint.startswith("http://") or endpoint.startswith("https://"):
         return HttpTransport(endpoint, token)
-    return FileTransport(endpoint)
+    return IndexedTransport(endpoint) if IndexedTransport.serves(endpoint) else FileTransport(endpoint)
 
 
 class Pages(InputPartition):
     """Pages that one task fetches, each with its place, offset and number of records."""
 
-    def __init__(self, pages: list[tuple[str, int, int]]):
-        self.pages = pages
+    def __init__(self, pages: list[tuple[str, int, int]], start: str, end: str):
+        self.pages, self.start, self.end = pages, start, end
 
 
-class PagesReader(DataSourceReader):
+class PageFetcher:
+    """Plans and fetches the pages of a range of report dates."""
+
     def __init__(self, options: dict, schema: StructType):
         self.endpoint = options["endpoint"]
         self.token = options.get("token")
-        self.start = options["start"]
-        self.end = options["end"]
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         self.max_partitions = int(options.get("max_partitions", 0)) or None
         self.columns = [f.name for f in schema.fields]
 
-    def partitions(self):
-        counts = transport_for(self.endpoint, self.token).counts(self.start, self.end)
+    def planned(self, start: str, end: str) -> list[Pages]:
+        counts = transport_for(self.endpoint, self.token).counts(start, end)
         pages = [(place, at, min(self.page_size, n - at)) for place, n in counts.items() for at in range(0, n, self.page_size)]
         each = math.ceil(len(pages) / self.max_partitions) if self.max_partitions else 1
-        return [Pages(pages[k : k + each]) for k in range(0, len(pages), max(each, 1))]
+        return [Pages(pages[k : k + each], start, end) for k in range(0, len(pages), max(each, 1))]
 
-    def read(self, partition: Pages | None):
+    def fetched(self, partition: Pages | None) -> Iterator[tuple]:
         if partition is None:
             # An empty range plans no pages; Spark still runs one empty read.
             return
         transport = transport_for(self.endpoint, self.token)
         for place, offset, limit in partition.pages:
-            records = transport.page(place, self.start, self.end, offset, limit, self.columns)
+            records = transport.page(place, partition.start, partition.end, offset, limit, self.columns)
             if len(records) < limit:
                 raise RuntimeError(
                     f"page at offset {offset} of {place} returned {len(records)} records, {limit} were planned; the source changed"
@@ -154,6 +204,43 @@ class PagesReader(DataSourceReader):
                 yield tuple(_text(rec.get(c)) for c in self.columns)
 
 
+class PagesReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.pages = PageFetcher(options, schema)
+        self.start, self.end = options["start"], options["end"]
+
+    def partitions(self):
+        return self.pages.planned(self.start, self.end)
+
+    def read(self, partition: Pages | None):
+        return self.pages.fetched(partition)
+
+
+class DatesReader(DataSourceStreamReader):
+    """Follows the source by report date: a position is the last date whose records were fetched."""
+
+    def __init__(self, options: dict, schema: StructType):
+        self.pages = PageFetcher(options, schema)
+        self.first = options.get("start", "0001-01-01")
+
+    def initialOffset(self):
+        return {"after": str(datetime.date.fromisoformat(self.first) - datetime.timedelta(1)) if self.first > "0001-01-01" else self.first}
+
+    def latestOffset(self):
+        last = transport_for(self.pages.endpoint, self.pages.token).last_date()
+        return {"after": last} if last else self.initialOffset()
+
+    def partitions(self, start: dict, end: dict):
+        if end["after"] <= start["after"]:
+            return []
+        after = datetime.date.fromisoformat(start["after"]) + datetime.timedelta(1)
+        # The last date counts to its end, so a report in the evening belongs to its day.
+        return self.pages.planned(str(after), f"{end['after']}T23:59:59.999")
+
+    def read(self, partition: Pages | None):
+        return self.pages.fetched(partition)
+
+
 def _text(v):
     if v is None:
         return None
@@ -177,6 +264,9 @@ class ComplaintPages(DataSource):
     def reader(self, schema: StructType):
         return PagesReader(self.options, schema)
 
+    def streamReader(self, schema: StructType):
+        return DatesReader(self.options, schema)
+
 
 def source_paged_api(spark, endpoint: str, start: str, end: str, page_size: int = DEFAULT_PAGE_SIZE, **options):
     """All-text records with report dates in [start, end] (bare dates, closed), one task per page."""
@@ -191,3 +281,9 @@ def source_paged_api(spark, endpoint: str, start: str, end: str, page_size: int
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def follow_paged_api(spark, endpoint: str, **options):
+    """All-text records of the source as a stream by report date; its checkpoint keeps the last date fetched."""
+    spark.dataSource.register(ComplaintPages)
+    return spark.readStream.format("complaint_pages").options(endpoint=endpoint, **options).load()

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from blotter.contract import DEFAULT_CONTRACT, Contract
 from blotter.functions import quarters as Q
 from blotter.functions.json_text import is_json_object
+from blotter.operators.relational import cast_contract
 from blotter.sources.feed import (
     DUCKDB_IS_OBJECT,
     duckdb_any_bad,
@@ -110,6 +111,21 @@ def read_feed_ingest(spark: SparkSession, out: str, contract: Contract = DEFAULT
     return best.select(*[F.col(f"v.{n}").alias(n) for n in contract.names], "request_id", F.col("v.fetched_at").alias("fetched_at"))
 
 
+def paged_source_query(pages: DataFrame, fact: str, checkpoint: str, contract: Contract = DEFAULT_CONTRACT) -> None:
+    """Append the typed records of a followed paged source to a fact table of its own.
+
+    ``pages`` comes from :func:`blotter.sources.paged_api.follow_paged_api`. A micro-batch that was
+    stopped is fetched and written again as a whole. A value that does not convert stops the stream.
+    """
+    typed = cast_contract(pages, contract)
+    _start_batches(pages.sparkSession, fact, typed.schema)
+    run_until_caught_up(typed.writeStream.foreachBatch(_batch_writer(fact)).option("checkpointLocation", checkpoint))
+
+
+def read_paged_fact(spark: SparkSession, fact: str, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    return _read_batches(spark, fact, contract.schema()).drop("batch_id")
+
+
 # ---------------------------------------------------------------------------
 # First delivery of each complaint number
 

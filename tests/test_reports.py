@@ -22,8 +22,12 @@ MODULES = [
     "blotter.sources.feed",
     "blotter.sources.staged_lines",
     "blotter.sources.landing",
+    "blotter.operators.near_repeats",
     "blotter.plans.loads",
     "blotter.plans.lake",
+    "blotter.plans.restatements",
+    "blotter.plans.warehouse",
+    "blotter.sinks.single_files",
     "blotter.streaming.feed_streams",
     "blotter.jobs",
 ]
