@@ -146,7 +146,8 @@ def audits(turns: DataFrame) -> DataFrame:
     """
     kind = turns.schema["conv"].dataType.simpleString()
     letters = turns.select("conv", "place", "letter").repartition("conv").sortWithinPartitions("conv", F.desc("place"))
-    endings = letters.mapInArrow(_endings, f"conv {kind}, ending string")
+    ensure_checkpoint_dir(turns.sparkSession)
+    endings = letters.mapInArrow(_endings, f"conv {kind}, ending string").checkpoint()
     distinct = endings.select("ending").distinct().repartitionByRange("ending").sortWithinPartitions("ending")
     solved = distinct.mapInArrow(_audits, "ending string, cost long, audit string")
     return endings.join(solved, "ending").select("conv", "cost", "audit")
@@ -219,7 +220,8 @@ def repair_report(conversations: DataFrame) -> DataFrame:
     and for nulls. Rows without a conv_id form one conversation. gaps counts missing turn numbers.
     """
     ensure_checkpoint_dir(conversations.sparkSession)
-    turns = checked_turns(conversations)
+    # Stored once, since faults, signatures and repaired turns all read them.
+    turns = checked_turns(conversations).checkpoint()
     found = audits(turns).checkpoint()
     numbers = turns.groupBy("conv", "turn").agg(
         *[F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")], F.count_if("illegal").alias("illegal")
