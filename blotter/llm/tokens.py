@@ -100,3 +100,19 @@ def within(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the given spans, one span after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The given words of each row, joined by one blank; ``first`` has each row's first word and the total."""
+    sizes = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    out, padded = np.empty(int(sizes[-1]), np.uint8), np.append(data, np.uint8(32))
+    for at in range(0, len(starts), CHUNK_BYTES):
+        part = slice(at, min(at + CHUNK_BYTES, len(starts)))
+        out[sizes[at] : sizes[part.stop]] = padded[within(starts[part], ends[part] - starts[part] + 1)]
+    out[sizes[1:] - 1] = 32
+    # The blank after a row's last word goes.
+    filled = first[1:] > first[:-1]
+    keep = np.ones(len(out), bool)
+    keep[sizes[first[1:][filled]] - 1] = False
+    bounds = sizes[first] - np.concatenate([[0], np.cumsum(filled)])
+    return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out[keep]))
