@@ -116,3 +116,12 @@ def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.nda
     keep[sizes[first[1:][filled]] - 1] = False
     bounds = sizes[first] - np.concatenate([[0], np.cumsum(filled)])
     return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out[keep]))
+
+
+def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive values, as :func:`span_hashes` gives it."""
+    steps, back = _powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * steps[:-1], out=sums[1:])
+    n = max(0, len(values) - size + 1)
+    return mixed((sums[size:] - sums[:n]) * back[:n] + np.uint64(size)) if n else np.zeros(0, np.uint64)
