@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, split_by
-from blotter.llm.tokens import BYTE_VALUES, chunks, gram_hashes, mixed, span_hashes, text_bytes, within
+from blotter.llm.tokens import BYTE_VALUES, chunks, gathered, gram_hashes, mixed, span_hashes, text_bytes, within
 from blotter.session import ensure_checkpoint_dir
 
 LENGTH, ANCHOR = 400, 32
@@ -28,10 +28,17 @@ ANCHORS = LENGTH - ANCHOR + 1
 COMMON_SHARE, SAMPLED_DOCUMENTS, SLOTS_LOG2 = 0.002, 5_000, 23
 #: Longer pieces are cut; only text that repeats itself gives any.
 LONGEST = 1 << 16
-GROUP_BYTES, SORTED_BYTES = 4 << 20, 1 << 20
-#: What a piece travels with: where it starts, how many suffixes it has, whether its anchor comes twice in it,
+PIECES_AT_ONCE = 512
+#: Two texts that share ``LENGTH`` bytes around an anchor share at least this many before or after it.
+BESIDE = (LENGTH - ANCHOR) // 2
+#: Anchors are nearly always among the smallest hashes, so only those are counted as common.
+COUNTED_BELOW = np.uint64((1 << 63) // 20)
+GROUP_BYTES, SORTED_BYTES = 4 << 20, 1 << 19
+#: Texts are cut into pieces this many bytes at a time.
+CUT_BYTES = 1 << 20
+#: What a piece travels with: where it starts, how many suffixes it has, where in it its anchor is, whether that comes twice,
 #: whether an equal piece was seen, and whether this one stands for all of them and so brings its text.
-KINDS = {"row": np.int64, "place": np.int64, "windows": np.int32, "anchor": np.uint64, "looped": bool, "known": bool, "sent": bool}
+KINDS = {"row": np.int64, "place": np.int64, "windows": np.int32, "anchor": np.uint64, "inside": np.int32, "looped": bool, "known": bool, "sent": bool}
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -89,9 +96,10 @@ def _slots(anchors: np.ndarray) -> np.ndarray:
 def _slots_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         data, bounds = text_bytes(batch.column("text"))
-        slots = _slots(_anchors(data))
+        anchors = _anchors(data)
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(slots[low : max(low, high - ANCHOR + 1)]))], ["slot"])
+            own = anchors[low : max(low, high - ANCHOR + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slots(own[own < COUNTED_BELOW])))], ["slot"])
 
 
 def common_anchors(docs: DataFrame) -> np.ndarray:
@@ -108,11 +116,26 @@ def common_anchors(docs: DataFrame) -> np.ndarray:
     return marks
 
 
+def _places(anchors: np.ndarray, start: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece's anchor first comes in it, and whether it comes again."""
+    size = windows + ANCHORS - 1
+    reach = np.concatenate([[0], np.cumsum(size)])
+    inside, looped = np.zeros(len(start), np.int64), np.zeros(len(start), bool)
+    for low in range(0, len(start), PIECES_AT_ONCE):
+        part = slice(low, low + PIECES_AT_ONCE)
+        equal = np.flatnonzero(anchors[within(start[part], size[part])] == np.repeat(anchor[part], size[part]))
+        edges = reach[part.start : part.stop + 1] - reach[low]
+        first = np.searchsorted(equal, edges[: len(size[part])])
+        inside[part] = equal[first] - edges[: len(first)]
+        looped[part] = np.diff(np.append(first, len(equal))) > 1
+    return inside, looped
+
+
 def _deal(common: np.ndarray, groups: int):
     """Cuts texts into pieces of suffixes with one anchor and sends each to its anchor's group."""
 
     def run(batches):
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=CUT_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             size = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
             at = within(bounds[:-1], size)
@@ -124,10 +147,7 @@ def _deal(common: np.ndarray, groups: int):
             begin = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (np.diff(at) != 1) | (at[1:] % LONGEST == 0)]))
             windows = np.diff(np.append(begin, len(at)))
             start, anchor = at[begin], anchor[begin]
-            inside = within(start, windows + ANCHORS - 1)
-            edge = np.cumsum(windows + ANCHORS - 1) - (windows + ANCHORS - 1)
-            looped = np.add.reduceat(anchors[inside] == np.repeat(anchor, windows + ANCHORS - 1), edge, dtype=np.int64) > 1
-            del inside
+            inside, looped = _places(anchors, start, windows, anchor)
             # Equal pieces of a chunk are repeats, and one of them stands for all.
             hashes = span_hashes(BYTE_VALUES[data], start, start + windows + LENGTH - 1)
             _, one, which, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
@@ -136,9 +156,9 @@ def _deal(common: np.ndarray, groups: int):
             row = np.searchsorted(bounds, start, "right") - 1
             group = np.where(sent, mixed(anchor), mixed(start.astype(np.uint64) + hashes)) % np.uint64(groups)
             length = np.where(sent, windows + LENGTH - 1, 0)
-            columns = {"row": batch.column("row").to_numpy()[row], "place": start - bounds[row], "windows": windows, "anchor": anchor, "looped": looped, "known": known, "sent": sent}
+            columns = {"row": batch.column("row").to_numpy()[row], "place": start - bounds[row], "windows": windows, "anchor": anchor, "inside": inside, "looped": looped, "known": known, "sent": sent}
             order = np.argsort(group, kind="stable")
-            text, reach = data[within(start[order], length[order])], np.concatenate([[0], np.cumsum(length[order])])
+            text, reach = gathered(data, start[order], length[order]), np.concatenate([[0], np.cumsum(length[order])])
             edges = np.append(np.flatnonzero(np.diff(group[order].astype(np.int64), prepend=-1)), len(order)).tolist()
             packed = {name: [] for name in [*KINDS, "text"]}
             for x, y in zip(edges[:-1], edges[1:], strict=True):
@@ -165,6 +185,19 @@ def _compared(text: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.nd
     return np.unique(np.concatenate([order[same], order[same + 1]]))
 
 
+def _piece_hashes(text: np.ndarray, start: np.ndarray, size: np.ndarray, middle: np.ndarray) -> list[np.ndarray]:
+    """A hash of each piece, and of what stands before and after its anchor, for pieces that lie end to end."""
+    found = []
+    for at in range(0, len(start), PIECES_AT_ONCE):
+        part = slice(at, min(at + PIECES_AT_ONCE, len(start)))
+        low, high = start[at], start[part.stop - 1] + size[part.stop - 1]
+        begin, anchor = start[part] - low, middle[part] - low
+        lows = [begin, np.maximum(anchor - BESIDE, 0), np.minimum(anchor + ANCHOR, high - low)]
+        highs = [begin + size[part], anchor, np.minimum(anchor + ANCHOR + BESIDE, high - low)]
+        found.append(span_hashes(BYTE_VALUES[text[low:high]], np.concatenate(lows), np.concatenate(highs)).reshape(3, -1))
+    return list(np.concatenate(found, 1))
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Finds the repeated suffixes of a partition's pieces and returns the bytes they cover."""
     pieces, texts = {name: [] for name in KINDS}, []
@@ -178,12 +211,12 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(np.frombuffer(zstandard.decompress(batch.column("text")[k].as_py()), np.uint8))
     if not texts:
         return
-    row, place, windows, anchor, looped, known, _ = (np.concatenate(v) for v in pieces.values())
+    row, place, windows, anchor, inside, looped, known, _ = (np.concatenate(v) for v in pieces.values())
     text = np.concatenate(texts)
     del pieces, texts
     size = windows.astype(np.int64) + LENGTH - 1
     start = np.cumsum(size) - size
-    content = span_hashes(BYTE_VALUES[text], start, start + size)
+    content, before, after = _piece_hashes(text, start, size, start + inside)
     order = np.lexsort((content, anchor))
     fresh = np.concatenate([[True], (content[order][1:] != content[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])])
     copies = np.diff(np.append(np.flatnonzero(fresh), len(order)))
@@ -192,20 +225,23 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if len(again):
         yield _spans(row[again], place[again], windows[again])
 
-    # One of each piece is sorted, if its anchor has other pieces too or comes twice in it.
+    # One of each piece is sorted, if another one with its anchor also has the text before or after that.
     one = order[fresh]
-    change = np.concatenate([[True], anchor[one][1:] != anchor[one][:-1]])
-    of = np.cumsum(change) - 1
-    useful = (np.bincount(of)[of] > 1) | looped[one]
+    of = np.cumsum(np.concatenate([[True], anchor[one][1:] != anchor[one][:-1]])) - 1
+    useful = np.bincount(of, looped[one])[of] > 0
+    for beside, whole in ((before, inside >= BESIDE), (after, size - inside >= ANCHOR + BESIDE)):
+        whole = np.flatnonzero(whole[one])
+        _, which, met = np.unique(beside[one[whole]] ^ anchor[one[whole]], return_inverse=True, return_counts=True)
+        useful[whole[met[which] > 1]] = True
     one, of = one[useful], of[useful]
     if not len(one):
         return
-    before = np.cumsum(size[one]) - size[one]
-    part = before[np.searchsorted(of, of)] // SORTED_BYTES
+    ahead = np.cumsum(size[one]) - size[one]
+    part = ahead[np.searchsorted(of, of)] // SORTED_BYTES
     for low, high in zip(*(lambda cut: (cut, np.append(cut[1:], len(one))))(np.flatnonzero(np.diff(part, prepend=-1))), strict=True):
         chosen = one[low:high]
         begin = np.cumsum(size[chosen]) - size[chosen]
-        found = _compared(text[within(start[chosen], size[chosen])], begin, windows[chosen])
+        found = _compared(gathered(text, start[chosen], size[chosen]), begin, windows[chosen])
         if len(found):
             edge = np.flatnonzero(np.diff(found, prepend=-2) != 1)
             piece = chosen[np.searchsorted(begin, found[edge], "right") - 1]

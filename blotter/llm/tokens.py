@@ -102,6 +102,16 @@ def within(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, at_once: int = 1 << 10) -> np.ndarray:
+    """The values of the given spans, one span after the other, a few spans at a time to save memory."""
+    reach = np.concatenate([[0], np.cumsum(lengths)])
+    out = np.empty(int(reach[-1]), data.dtype)
+    for at in range(0, len(starts), at_once):
+        part = slice(at, min(at + at_once, len(starts)))
+        out[reach[at] : reach[part.stop]] = data[within(starts[part], lengths[part])]
+    return out
+
+
 def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> pa.Array:
     """The given words of each row, joined by one blank; ``first`` has each row's first word and the total."""
     sizes = np.concatenate([[0], np.cumsum(ends - starts + 1)])
