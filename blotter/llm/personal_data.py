@@ -33,17 +33,25 @@ LOGIN = re.compile(r"[^\s/?#@]+@[^\s/?#]+")
 #: Words that introduce an account number or a secret, in any mix of upper and lower case.
 ACCOUNT_CUES = ("iban", "account number", "account no", "passport", "ssn")
 SECRET_CUES = ("token", "api_key", "api key", "password", "secret")
-ACCOUNT_VALUE = re.compile(r"[\s:=#.]{1,4}([A-Z]{0,2}[0-9][A-Z0-9 -]{5,38}[A-Z0-9])")
+#: The shape of the value after each account cue, up to a border. A value may have blanks or hyphens between its groups.
+_ACCOUNT = {
+    "iban": r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9])+",
+    "ssn": r"[0-9]{3}(?P<gap>[ -]?)[0-9]{2}(?P=gap)[0-9]{4}",
+    "passport": r"[A-Z]{0,2}[0-9]{6,9}",
+    "account": r"[0-9](?:[ -]?[0-9]){5,}",
+}
+IBAN_LENGTHS = (15, 34)
+ACCOUNT_VALUE = {cue: re.compile(rf"[\s:=#.]{{1,4}}(?P<value>{shape})(?![A-Za-z0-9])") for cue, shape in _ACCOUNT.items()}
 SECRET_VALUE = re.compile(r"\s{0,2}[:=]\s{0,2}[\"']?([A-Za-z0-9_+/.-]{12,}=*)")
 
 
 def anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    found.add_word("@", ("email", 1))
-    found.add_word("://", ("login_url", 3))
+    found.add_word("@", ("email", "@"))
+    found.add_word("://", ("login_url", "://"))
     for kind, cues in (("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
         for cue in cues:
-            found.add_word(cue, (kind, len(cue)))
+            found.add_word(cue, (kind, cue))
     found.make_automaton()
     return found
 
@@ -56,6 +64,31 @@ def is_card(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def is_iban(value: str) -> bool:
+    """Letters and digits of a possible number whose check digits are right."""
+    plain = value.replace(" ", "").replace("-", "")
+    return IBAN_LENGTHS[0] <= len(plain) <= IBAN_LENGTHS[1] and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def account_at(text: str, cue: str, after: int) -> tuple[int, int] | None:
+    """The account number that follows a cue, if the cue is a word of its own and the number is a possible one."""
+    before = after - len(cue) - 1
+    if before >= 0 and text[before].isalnum():
+        return None
+    cue = cue.split()[0]
+    found = ACCOUNT_VALUE[cue].match(text, after)
+    if not found:
+        return None
+    start, end = found.span("value")
+    if cue == "ssn" and (text[start : start + 3] in ("000", "666") or text[start] == "9"):
+        return None
+    if cue == "iban":
+        # Words in capitals may follow the number, so its end is the last border where the check digits are right.
+        ends = [end] + [k for k in range(end - 1, start, -1) if text[k] in " -" and k - start <= 2 * IBAN_LENGTHS[1]]
+        end = next((k for k in ends if is_iban(text[start:k])), None)
+    return (start, end) if end else None
+
+
 def email_at(text: str, at: int, free_from: int) -> tuple[int, int] | None:
     """The address around the at-sign at ``at`` that starts at ``free_from`` or later."""
     start = at
@@ -75,13 +108,17 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, i
         end_of[kind] = end
 
     # Bytes lower A to Z alone, so every character keeps its place.
-    for last, (kind, _) in automaton.iter(text.encode().lower().decode()):
+    for last, (kind, cue) in automaton.iter(text.encode().lower().decode()):
         after = last + 1
         if kind == "email":
             if last >= end_of[kind] and (span := email_at(text, last, end_of[kind])):
                 add(kind, *span)
             continue
-        value = {"login_url": LOGIN, "account": ACCOUNT_VALUE, "secret": SECRET_VALUE}[kind].match(text, after)
+        if kind == "account":
+            if (span := account_at(text, cue, after)) and span[0] >= end_of[kind]:
+                add(kind, *span)
+            continue
+        value = {"login_url": LOGIN, "secret": SECRET_VALUE}[kind].match(text, after)
         if value:
             start, end = value.span(value.re.groups)
             if start >= end_of[kind]:
