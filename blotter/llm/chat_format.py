@@ -7,6 +7,7 @@ take. The template's control strings are escaped inside texts and can be read ba
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -68,8 +69,11 @@ class Flattener:
 
     def add_turn(self, role: str, parts: list[dict]) -> None:
         self.write(f"<s>[ROLE]{escaped(role)}[/ROLE]")
-        for part in parts:
-            self.visit(part, role == "assistant")
+        # Neighbouring text parts are escaped as one, since a control string could lie across them.
+        for is_text, group in itertools.groupby(parts, lambda part: part["kind"] == "text"):
+            group = [{"kind": "text", "text": "".join(part["text"] or "" for part in group)}] if is_text else group
+            for part in group:
+                self.visit(part, role == "assistant")
         self.write("</s>")
         self.turn += 1
 
