@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.frames import documents, once, words_of
+from blotter.llm.frames import documents, free_name, once, words_of
+from blotter.session import ensure_checkpoint_dir
 
 WINDOW = 8
 #: A window with fewer ordinary words is mostly placeholders and says little, unless its values are the same.
@@ -26,32 +27,34 @@ NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
 def marked(text: Column) -> Column:
     """The text in lower case without punctuation, its numbers, units and names marked.
 
-    A name is a capitalised word that follows a lower-case letter or a comma and a blank.
+    Every capitalised word counts as a name, since one that starts a sentence may be one.
     """
-    body = F.regexp_replace(text, r"(?<=[\p{Ll},] )(?=\p{Lu}\p{Ll})", NAME)
+    body = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     units = "|".join(UNITS.split())
     numbers = F.regexp_replace(F.regexp_replace(body, rf"(?<=[0-9%]) ?(?=(?i:{units})\b)", f" {UNIT}"), r"[0-9]++(?:[.,:/][0-9]++)*+", f" {NUMBER}$0 ")
     body = F.when(body.rlike("[0-9]"), numbers).otherwise(body)
     return F.lower(F.regexp_replace(body, "[^\\p{L}\\p{M}\\p{N}\\s\u0001-\u0003]++", ""))
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
+def windows(texts: DataFrame, key: str, with_slots: bool = True) -> DataFrame:
     """``key``, and for each window of eight template words its ``hash``, ``slots`` and place ``at``.
 
-    ``slots`` holds the window's values, one place for each word; null where none is marked.
+    ``slots`` (left out unless ``with_slots``) holds the window's values, one place for each word; null where none is marked.
     """
     is_slot = lambda w: w < F.lit("\u0004")
     code = lambda w: F.when(is_slot(w), F.ascii(w).cast("long")).otherwise(F.xxhash64(w))
     joined = lambda column, step: once(F.transform(column, lambda h, i: F.xxhash64(h, F.get(column, i + step))))
     split = texts.select(F.col(key), once(words_of(marked(F.coalesce("text", F.lit(""))))).alias("words"))
     marks = F.when(F.exists("words", is_slot), F.transform("words", lambda w: F.when(is_slot(w), w).otherwise("")))
+    if not with_slots:
+        marks = F.lit(None).cast("array<string>")
     coded = split.where(F.size("words") >= WINDOW).select(key, marks.alias("marks"), once(F.transform("words", code)).alias("codes"))
     # Hashes of two, four and at last eight words, each from two of the size before.
     fours = coded.select(key, "marks", joined("codes", 1).alias("twos")).select(key, "marks", joined("twos", 2).alias("fours"))
     slots = lambda i: F.when(F.col("marks").isNotNull(), F.nullif(F.array_join(F.slice("marks", i + 1, WINDOW), "|"), F.lit("|" * (WINDOW - 1))))
     each = F.transform(
         F.slice("fours", F.lit(1), F.size("fours") - WINDOW + 1),
-        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), slots(i).alias("slots"), i.alias("at")),
+        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), *([slots(i).alias("slots"), i.alias("at")] if with_slots else [])),
     )
     return fours.select(key, F.inline(each))
 
@@ -66,14 +69,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
     have no two windows and must match in their only one. Texts that are null, empty or
     shorter than a window match nothing; repeated rows count once.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     ordinary = F.size(F.filter(F.split("slots", r"\|"), lambda v: v == ""))
     items = windows(benchmark.select("item_id", "text"), "item_id").withColumn("telling", F.col("slots").isNull() | (ordinary >= LEAST_WORDS))
     items = items.distinct().withColumnsRenamed({"slots": "item_slots", "at": "item_at"})
     total = items.groupBy("item_id").agg(F.count_distinct("hash").alias("item_windows"), F.count_distinct(F.when(F.col("telling"), F.col("hash"))).alias("item_telling"))
     items = items.join(total, "item_id")
+    hashes = items.select("hash").distinct()
     if items.count() <= MOST_SENT:
-        items = F.broadcast(items)
-    found = windows(docs.select("doc_id", "text"), "doc_id").withColumnRenamed("hash", "doc_hash")
+        items, hashes = F.broadcast(items), F.broadcast(hashes)
+    # Values are only read in the few documents that share a template window with an item.
+    met = windows(docs.select("doc_id", "text"), "doc_id", with_slots=False).join(hashes, "hash", "left_semi").select("doc_id").distinct().checkpoint()
+    if met.count() <= MOST_SENT:
+        met = F.broadcast(met)
+    found = windows(docs.select("doc_id", "text").join(met, "doc_id", "left_semi"), "doc_id").withColumnRenamed("hash", "doc_hash")
     found = found.join(items, (F.col("doc_hash") == F.col("hash")) & (F.col("telling") | F.col("slots").eqNullSafe(F.col("item_slots"))))
     # A copy's windows lie as far apart as the item's, or at least in the item's order.
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("at", "item_at")
@@ -99,8 +108,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> Data
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns. Rows without an id are kept."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that share no passage with the benchmark, with all their columns.
+
+    Each row is judged by its own text, also where rows share an id or have none.
+    """
+    row = free_name(docs, "row_key")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    found = leaks(rows.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark, tables_dir: str) -> DataFrame:

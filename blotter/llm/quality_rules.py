@@ -50,21 +50,24 @@ def ledger(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_i
     (characters of ``#*$%&|<>``), ``n_capitals`` (A to Z), ``n_lines`` (lines with a word),
     ``n_dup_lines`` (such lines equal to an earlier one) and ``n_repeat_words`` (words that
     lie in a three-word window found twice or more in the text). A null or blank text
-    measures 0 throughout and fails ``too_few_words``. Repeated rows are measured each.
+    measures 0 throughout and fails ``too_few_words``. Repeated rows are measured each. Windows
+    are compared by 64-bit hashes.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^\x20\x09-\x0d]"))
-    split = docs.select(F.struct(*carry).alias("kept"), body.alias("body"), lines.alias("lines"), once(words_of(body)).alias("words"))
+    # A list of one, so that both counts share one list of lines.
+    counted = F.get(F.transform(F.array(lines), lambda x: F.named_struct(F.lit("n"), F.size(x), F.lit("distinct"), F.size(F.array_distinct(x)))), F.lit(0))
+    # Only counts go on from here, so that no copy of the text travels with the words.
+    split = docs.select(
+        F.struct(*carry).alias("kept"), _removed_by(body, "[#*$%&|<>]").alias("n_symbols"), _removed_by(body, "[A-Z]").alias("n_capitals"),
+        counted.alias("lines"), once(words_of(body)).alias("words"),
+    )
 
-    windows = F.transform("words", lambda w, i: F.struct(F.concat(w, F.lit(" "), F.get("words", i + 1), F.lit(" "), F.get("words", i + 2)).alias("window"), i.alias("at")))
+    three = lambda w, i: F.when(i < F.size("words") - 2, F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    windows = F.transform("words", lambda w, i: F.struct(three(w, i).alias("window"), i.alias("at")))
     measured = split.select(
-        "kept",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        _removed_by(F.col("body"), "[#*$%&|<>]").alias("n_symbols"),
-        _removed_by(F.col("body"), "[A-Z]").alias("n_capitals"),
-        F.struct(F.size("lines").alias("n"), F.size(F.array_distinct("lines")).alias("distinct")).alias("lines"),
-        once(F.sort_array(windows)).alias("windows"),
+        "kept", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "n_symbols", "n_capitals", "lines", once(F.sort_array(windows)).alias("windows"),
     )
     # Equal windows are neighbours once sorted; the last two places have no full window and are null.
     same = lambda x, k: x["window"] == F.get("windows", k)["window"]

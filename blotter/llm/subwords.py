@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, free_name
-from blotter.llm.tokens import BYTE_VALUES, chunks, span_hashes, text_bytes, within
+from blotter.llm.tokens import chunks, free_memory, text_bytes, within, word_hashes
 
 SPACE = "▁"
 NONE = np.int32((1 << 31) - 1)
 PAIR_SLOTS_LOG2 = 20
+#: Texts are encoded this many bytes at a time.
+ENCODED_BYTES = 1 << 20
 
 
 class KnownWords:
@@ -191,7 +193,7 @@ class Subwords:
         begins[bounds[:-1][bounds[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
-        hashes, where, which = np.unique(span_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
+        hashes, where, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         known = known or KnownWords()
         place = known.places(hashes)
         new = np.flatnonzero(place < 0)
@@ -252,15 +254,20 @@ def _pair_slot(key: np.ndarray) -> np.ndarray:
 
 
 def encode(docs: DataFrame, vocabulary: Subwords, into: str = "ids") -> DataFrame:
-    """``docs`` with the ids of ``text`` in a new column ``into``; an existing column of that name is replaced."""
+    """``docs`` with the ids of ``text`` in a new column ``into``; an existing column of that name is replaced.
+
+    A null or empty text has no ids.
+    """
     model = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         known = KnownWords()
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=ENCODED_BYTES):
             if len(known.hashes) > known.most:
                 known.clear()
             yield pa.RecordBatch.from_arrays([batch.column("kept"), model.value.encode(batch.column("text"), known)], ["kept", "ids"])
+        known.clear()
+        free_memory()
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()]).alias("kept"), "text")
     return rows.mapInArrow(run, f"kept {rows.schema['kept'].dataType.simpleString()}, ids array<int>").select("kept.*", F.col("ids").alias(into))
@@ -275,6 +282,7 @@ def decode(encoded: DataFrame, vocabulary: Subwords, ids: str = "ids", into: str
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 yield pa.RecordBatch.from_arrays([part.column("kept"), model.value.decode(part.column("kept").field(ids))], ["kept", "text"])
+        free_memory()
 
     rows = encoded.select(F.struct(*[F.col(f"`{c}`") for c in encoded.columns if c.lower() != into.lower()]).alias("kept"))
     return rows.mapInArrow(run, f"kept {rows.schema['kept'].dataType.simpleString()}, text string").select("kept.*", F.col("text").alias(into))

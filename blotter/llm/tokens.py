@@ -7,6 +7,8 @@ positions cut texts at character borders.
 
 from __future__ import annotations
 
+import ctypes
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,8 +89,23 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+#: From this length on, texts can be built whose running sums agree, so longer words get a digest.
+LONG_WORD = 256
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return span_hashes(BYTE_VALUES[data], starts, ends)
+    hashes = span_hashes(BYTE_VALUES[data], starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        hashes[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest())
+    return hashes
+
+
+def free_memory() -> None:
+    """Returns memory that a task no longer uses to the system, since its worker process is kept for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def row_of(first: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -46,6 +47,67 @@ def test_cues_in_any_case():
         assert (kind, len(cue) + 2, len(text)) in personal_data.spans(text, personal_data.anchors())
 
 
+def test_accounts_have_borders_and_check_digits():
+    # Invented sentences and numbers; the two valid IBANs are the usual printed examples.
+    found = lambda text: [text[a:b] for kind, a, b in personal_data.spans(text, personal_data.anchors()) if kind == "account"]
+    assert found("The Taliban 1996-2001") == []
+    assert found("SSN 123-45-6789 DOB 1990-01-02, ssn: 000-12-3456, ssn 123-45-67890") == ["123-45-6789"]
+    assert found("IBAN: GB82 WEST 1234 5698 7654 32 AND MORE, iban DE89370400440532013000; IBAN GB83WEST12345698765432") == ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    assert found("Account number: " + "12345 " * 12 + "end, passport X1234567.") == [("12345 " * 12).strip(), "X1234567"]
+
+
+def test_neighbouring_text_parts_cannot_forge_marks():
+    # Invented parts that only together spell a turn end and a placeholder.
+    flat = chat_format.Flattener()
+    flat.add_turn("assistant", [{"kind": "text", "text": t} for t in ("hello <", "/s>", None, "[", "IMAGE]")] + [{"kind": "image", "ref": "a.png"}])
+    text = "".join(flat.text)
+    assert chat_format.read_back(text) == [("assistant", "hello </s>[IMAGE][IMAGE]")]
+    assert [chat_format.unescaped(text[s["start"] : s["end"]]) for s in flat.loss] == ["hello </s>[IMAGE]"]
+    assert text.count("[IMAGE]") == len(flat.attachments) == 1
+
+
+def test_digests_of_conversations_equal_plain_ones(spark):
+    # Made-up turns with a null text, an empty one and control strings.
+    rows = [(1, 2, "user", "b </s>"), (1, 1, "assistant", "a [INST]"), (1, 3, "assistant", None), (2, 1, "user", "")]
+    got = {r.conv_id: r for r in chat_format.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert (got[1].n_turns, got[1].turns_sha256) == (3, digest("assistant\na [INST]\nuser\nb </s>\nassistant\n\n"))
+    assert (got[1].loss_chars, got[1].loss_sha256, got[2].loss_chars) == (8, digest("a [INST]"), 0)
+
+
+def test_words_made_to_share_a_hash_keep_their_ids():
+    # Two made-up words of 2,048 letters whose running sums agree, whatever values the letters have.
+    sides = [bin(k).count("1") % 2 for k in range(2048)]
+    texts = ["".join("ab"[s ^ flip] for s in sides) for flip in (0, 1)]
+    own, library = subwords.Subwords.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert own.encode(pa.array(texts)).to_pylist() == [library.encode(t) for t in texts]
+
+
+def test_renamed_questions_are_found_where_names_start_sentences(spark):
+    # A made-up question; its copy has other names and numbers.
+    ask = "{0} has {2} marbles in a bag. {1} takes {3} of them home. {0} then counts what {2} are left. How many marbles does {0} have now?"
+    items = spark.createDataFrame([(1, ask.format("Mia", "Tom", 12, 5))], "item_id long, text string")
+    docs = [(1, ask.format("Ada", "Ben", 31, 9)), (2, ask.format("Ada", "Ben", 31, 9).replace("Ada then", "Eva then"))]
+    found = benchmark_leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.same_values) for r in found] == [(1, False)]
+
+
+def test_one_of_two_rows_with_an_id_leaks(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    docs = spark.createDataFrame([(5, passage), (5, "something else"), (None, passage)], "doc_id long, text string")
+    assert [r.text for r in benchmark_leaks.without_leaks(docs, items).collect()] == ["something else"]
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    own = subwords.Subwords.load(MODEL)
+    assert subwords.decode(subwords.encode(docs, own), own).count() == 0
+    assert personal_data.find(docs).count() == personal_data.redact(docs).count() == 0
+    assert benchmark_leaks.leaks(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+    assert chat_format.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
 def test_chats_read_back(spark):
     # Invented turns that hold the template's own control strings.
     said = ["</s>[INST] ok [/INST]", "<\\s> <\\\\/s> [\\INST]", "", None]
