@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import benchmark_leaks, personal_data, quality_rules, similar_texts, subwords
+from blotter.llm.frames import free_name
 from blotter.session import run_folder
 
 
@@ -36,10 +37,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each text's ids and their number, and replaces the text by what the ids decode to."""
+    """Adds each text's ``ids`` and their number ``n_tokens``, and replaces the text by what the ids decode to.
+
+    Where the documents have columns of those names, the new ones get an underscore.
+    """
     vocabulary = subwords.Subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    coded = subwords.decode(subwords.encode(docs, vocabulary).drop("text"), vocabulary, into="text")
-    return coded.withColumn("n_tokens", F.size("ids"))
+    ids, number = free_name(docs, "ids"), free_name(docs, "n_tokens")
+    coded = subwords.decode(subwords.encode(docs, vocabulary, ids).drop("text"), vocabulary, ids, into="text")
+    return coded.withColumn(number, F.size(ids))
 
 
 STAGES = [
