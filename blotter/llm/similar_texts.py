@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, free_name
-from blotter.llm.tokens import LOWER, chunks, mixed, row_of, span_hashes, text_bytes, word_hashes, word_spans
+from blotter.llm.tokens import LOWER, chunks, free_memory, mixed, row_of, span_hashes, text_bytes, word_hashes, word_spans
 from blotter.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -192,6 +192,7 @@ def _linked(batches):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     good[k] = 100 * both >= 80 * (len(x) + len(y) - both)
             yield part.select(["a", "b"]).filter(pa.array(good))
+    free_memory()
 
 
 def _common_pieces(docs: DataFrame) -> np.ndarray:

@@ -266,8 +266,6 @@ def encode(docs: DataFrame, vocabulary: Subwords, into: str = "ids") -> DataFram
             if len(known.hashes) > known.most:
                 known.clear()
             yield pa.RecordBatch.from_arrays([batch.column("kept"), model.value.encode(batch.column("text"), known)], ["kept", "ids"])
-        known.clear()
-        free_memory()
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()]).alias("kept"), "text")
     return rows.mapInArrow(run, f"kept {rows.schema['kept'].dataType.simpleString()}, ids array<int>").select("kept.*", F.col("ids").alias(into))

@@ -38,6 +38,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = C
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    free_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
