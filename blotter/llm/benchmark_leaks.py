@@ -29,11 +29,11 @@ def marked(text: Column) -> Column:
 
     Every capitalised word counts as a name, since one that starts a sentence may be one.
     """
-    body = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
+    body = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}])", NAME)
     units = "|".join(UNITS.split())
     numbers = F.regexp_replace(F.regexp_replace(body, rf"(?<=[0-9%]) ?(?=(?i:{units})\b)", f" {UNIT}"), r"[0-9]++(?:[.,:/][0-9]++)*+", f" {NUMBER}$0 ")
     body = F.when(body.rlike("[0-9]"), numbers).otherwise(body)
-    return F.lower(F.regexp_replace(body, "[^\\p{L}\\p{M}\\p{N}\\s\u0001-\u0003]++", ""))
+    return F.lower(F.regexp_replace(body, "[^a-zA-Z0-9 \\p{L}\\p{M}\\p{N}\\s\u0001-\u0003]++", ""))
 
 
 def windows(texts: DataFrame, key: str, with_slots: bool = True) -> DataFrame:
@@ -43,20 +43,20 @@ def windows(texts: DataFrame, key: str, with_slots: bool = True) -> DataFrame:
     """
     is_slot = lambda w: w < F.lit("\u0004")
     code = lambda w: F.when(is_slot(w), F.ascii(w).cast("long")).otherwise(F.xxhash64(w))
-    joined = lambda column, step: once(F.transform(column, lambda h, i: F.xxhash64(h, F.get(column, i + step))))
+    four = lambda h, i: F.xxhash64(h, *[F.get("codes", i + k) for k in (1, 2, 3)])
     split = texts.select(F.col(key), once(words_of(marked(F.coalesce("text", F.lit(""))))).alias("words"))
     marks = F.when(F.exists("words", is_slot), F.transform("words", lambda w: F.when(is_slot(w), w).otherwise("")))
     if not with_slots:
         marks = F.lit(None).cast("array<string>")
     coded = split.where(F.size("words") >= WINDOW).select(key, marks.alias("marks"), once(F.transform("words", code)).alias("codes"))
-    # Hashes of two, four and at last eight words, each from two of the size before.
-    fours = coded.select(key, "marks", joined("codes", 1).alias("twos")).select(key, "marks", joined("twos", 2).alias("fours"))
+    # A window's hash comes from those of its first and last four words.
+    fours = coded.select(key, "marks", once(F.transform("codes", four)).alias("fours"))
+    whole = F.slice("fours", F.lit(1), F.size("fours") - WINDOW + 1)
+    hashed = lambda h, i: F.xxhash64(h, F.get("fours", i + 4))
+    if not with_slots:
+        return fours.select(key, F.explode(F.transform(whole, hashed)).alias("hash"))
     slots = lambda i: F.when(F.col("marks").isNotNull(), F.nullif(F.array_join(F.slice("marks", i + 1, WINDOW), "|"), F.lit("|" * (WINDOW - 1))))
-    each = F.transform(
-        F.slice("fours", F.lit(1), F.size("fours") - WINDOW + 1),
-        lambda h, i: F.struct(F.xxhash64(h, F.get("fours", i + 4)).alias("hash"), *([slots(i).alias("slots"), i.alias("at")] if with_slots else [])),
-    )
-    return fours.select(key, F.inline(each))
+    return fours.select(key, F.inline(F.transform(whole, lambda h, i: F.struct(hashed(h, i).alias("hash"), slots(i).alias("slots"), i.alias("at")))))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least_windows: int = 2) -> DataFrame:
