@@ -7,7 +7,6 @@ validates it. Numbers (addresses, cards, phones) carry no word; their digits are
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
