@@ -1,9 +1,9 @@
 """Near-repeat pairs: how far and how long the risk of one more incident stays raised after an incident.
 
-Incidents meet through grid cells as wide as the largest distance and blocks as long as the
-longest time, so each one is compared with its neighbourhood only. Incidents of one offence,
-place and day travel as one row with their number, and pairs are products of those numbers:
-a busy point costs one row a day, however many incidents it holds.
+Incidents meet in cells of ground and time twice as wide as the largest distance and longest
+time, so each one is compared with its neighbourhood only. Incidents of one offence, place and
+day travel as one row with their number, and pairs are products of those numbers: a busy point
+costs one row a day, however many incidents it holds.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import ensure_checkpoint_dir
+
 FEET = 1000
 NEAR_FEET = 500
 DAYS = 27
@@ -30,18 +32,20 @@ def _pairs(counted: DataFrame, keys: list[str]) -> DataFrame:
 
     ``counted`` has one row per keys, x, y and day with ``n`` incidents.
     """
-    cells = counted.select(
-        "*", F.floor(F.col("x") / FEET).alias("cx"), F.floor(F.col("y") / FEET).alias("cy"), F.floor(F.col("day") / (DAYS + 1)).alias("block")
-    )
-    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(db).alias("db")) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for db in (0, 1)])
-    # The earlier incident looks for later ones in its own time block and the next.
-    earlier = cells.select(*keys, F.col("x").alias("x0"), F.col("y").alias("y0"), F.col("day").alias("day0"), F.col("n").alias("n0"), "cx", "cy", "block", F.inline(steps))
-    earlier = earlier.withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy"), "block": F.col("block") + F.col("db")}).drop("dx", "dy", "db")
+    side, span = 2 * FEET, 2 * (DAYS + 1)
+    later_ones = counted.withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side), "block": F.floor(F.col("day") / span)})
+    # The earlier incident looks for later ones in every cell that its reach touches.
+    earlier = counted.select(*keys, F.col("x").alias("x0"), F.col("y").alias("y0"), F.col("day").alias("day0"), F.col("n").alias("n0"))
+    for cell, place in (("cx", "x0"), ("cy", "y0")):
+        at = F.col(place) / side
+        earlier = earlier.withColumn(cell, F.explode(F.sequence(F.floor(at - FEET / side), F.floor(at + FEET / side))))
+    earlier = earlier.withColumn("block", F.explode(F.sequence(F.floor(F.col("day0") / span), F.floor((F.col("day0") + DAYS) / span))))
     dx, dy, apart = F.col("x") - F.col("x0"), F.col("y") - F.col("y0"), F.col("day") - F.col("day0")
     square = dx * dx + dy * dy
     # Of two places on one day, the one with the larger (x, y) counts as later.
     later = (apart > 0) | ((apart == 0) & ((dx > 0) | ((dx == 0) & (dy > 0))))
-    met = earlier.join(cells, [*keys, "cx", "cy", "block"]).where(later & (apart <= DAYS) & (square <= FEET * FEET))
+    # Both sides grow with the table, though its compressed files may look small enough to send to every task.
+    met = earlier.hint("merge").join(later_ones, [*keys, "cx", "cy", "block"]).where(later & (apart <= DAYS) & (square <= FEET * FEET))
     across = met.select("ky_cd", _band(square).alias("distance_band"), F.floor(apart / 7).cast("int").alias("week"), (F.col("n0") * F.col("n")).alias("pairs"))
     n = F.col("n")
     same = counted.where(n > 1).select("ky_cd", F.lit(0).alias("distance_band"), F.lit(0).alias("week"), F.expr("n * (n - 1) div 2").alias("pairs"))
@@ -59,9 +63,12 @@ def near_repeat_pairs(fact: DataFrame) -> DataFrame:
     ``NEAR_FEET`` and 2 beyond; week is the number of whole weeks between them. All pairs are
     counted first, then those within one complaint number are taken away again.
     """
+    ensure_checkpoint_dir(fact.sparkSession)
     found = incidents(fact)
-    every = _pairs(found.groupBy("ky_cd", "x", "y", "day").agg(F.count(F.lit(1)).alias("n")), ["ky_cd"])
-    own = _pairs(found.withColumn("n", F.lit(1).cast("bigint")), ["ky_cd", "cmplnt_num"])
+    every = _pairs(found.groupBy("ky_cd", "x", "y", "day").agg(F.count(F.lit(1)).alias("n")).checkpoint(), ["ky_cd"])
+    several = found.groupBy("ky_cd", "cmplnt_num").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = found.join(several.hint("merge"), ["ky_cd", "cmplnt_num"], "left_semi")
+    own = _pairs(repeated.withColumn("n", F.lit(1).cast("bigint")).checkpoint(), ["ky_cd", "cmplnt_num"])
     signed = every.unionByName(own.withColumn("pairs", -F.col("pairs")))
     return signed.groupBy("ky_cd", "distance_band", "week").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -91,6 +94,20 @@ def test_near_repeats_at_a_busy_point_and_within_one_number(spark):
     assert {(r.distance_band, r.week): r.pairs for r in near_repeat_pairs(near).collect()} == {(0, 0): 9, (2, 3): 5}
 
 
+def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
+    # Made-up incidents around the borders of cells and time blocks, some numbers with several.
+    draw = random.Random(7)
+    place = lambda: draw.choice((-2000, -1000, 0, 1000, 2000, 4000)) + draw.choice((-1, 0, 1, 499, 500, 501))
+    data = [(str(draw.randrange(200)), "101", draw.randrange(120), place(), place()) for _ in range(300)]
+    fact = spark.createDataFrame([(n, k, dt.datetime(2015, 1, 1) + dt.timedelta(d), x, y) for n, k, d, x, y in data], "cmplnt_num string, ky_cd string, cmplnt_fr_dt timestamp_ntz, x_coord_cd long, y_coord_cd long")
+    want = Counter()
+    for a, b in itertools.combinations(sorted(set(data)), 2):
+        square, apart = (a[3] - b[3]) ** 2 + (a[4] - b[4]) ** 2, abs(a[2] - b[2])
+        if a[0] != b[0] and square <= 1000**2 and apart <= 27:
+            want[0 if not square else 1 if square <= 500**2 else 2, apart // 7] += 1
+    assert {(r.distance_band, r.week): r.pairs for r in near_repeat_pairs(fact).collect()} == want
+
+
 def test_trip_files_load_again_without_leftovers(spark, tmp_path):
     # Made-up trips: a quoted note, a short line, a bad date, a repeated header and too many fields.
     folder, trips, rejects = tmp_path / "in", str(tmp_path / "trips"), str(tmp_path / "rejects")

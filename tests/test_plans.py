@@ -9,6 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from blotter import jobs
+from blotter.operators.near_repeats import near_repeat_pairs
 from blotter.operators.summaries import daily_precinct_summary
 from blotter.plans import loads
 from blotter.sources.feed import parse_feed_records, with_typed
@@ -65,3 +66,9 @@ def test_batch_filter_reaches_the_scan(spark):
     names = ["crime_data/2017|0.csv", "crime_data/2017|1.csv"]
     plan = plan_of(current_versions(lines.where(F.col("batch_name").isin(names))))
     assert "PushedFilters: [In(batch_name," in plan or "PushedFilters: [IsNotNull(batch_name), In(batch_name," in plan
+
+
+def test_incidents_are_never_sent_whole_to_every_task(spark):
+    fact = spark.read.parquet(f"{tables('sf0.001')}/complaint_history.parquet")
+    plan = plan_of(near_repeat_pairs(fact))
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
