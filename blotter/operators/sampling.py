@@ -40,7 +40,8 @@ def stratified_quarter_sample(
         F.col("report_year").alias("_y"), F.col("report_quarter").alias("_q"), F.col("_bin").alias("_last"),
         (F.col("share") - F.col("upto") + F.col("n")).alias("_open"),
     )
-    rows = keyed.join(last, F.col("report_year").eqNullSafe(F.col("_y")) & F.col("report_quarter").eqNullSafe(F.col("_q")))
+    # One row per quarter: sent to the rows, so that the table itself is not shuffled.
+    rows = keyed.join(F.broadcast(last), F.col("report_year").eqNullSafe(F.col("_y")) & F.col("report_quarter").eqNullSafe(F.col("_q")))
     whole = rows.where("_bin < _last").select(*contract.names, *quarter)
     texts = rows.where("_bin = _last").groupBy(*contract.names, *quarter, "_hash", "_open").agg(F.count(F.lit(1)).alias("copies"))
     before = F.sum("copies").over(Window.partitionBy(*quarter).orderBy("_hash", *contract.names).rowsBetween(Window.unboundedPreceding, 0)) - F.col("copies")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.operators.near_repeats import near_repeat_pairs
+from blotter.operators.sampling import stratified_quarter_sample
 from blotter.operators.summaries import daily_precinct_summary
 from blotter.plans import loads
 from blotter.sources.feed import parse_feed_records, with_typed
@@ -72,3 +73,14 @@ def test_incidents_are_never_sent_whole_to_every_task(spark):
     fact = spark.read.parquet(f"{tables('sf0.001')}/complaint_history.parquet")
     plan = plan_of(near_repeat_pairs(fact))
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def test_sample_shuffles_no_rows_below_the_last_bin(spark):
+    fact = spark.read.parquet(f"{tables('sf0.001')}/complaint_history.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # any table counts as large
+    try:
+        plan = plan_of(stratified_quarter_sample(fact))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
