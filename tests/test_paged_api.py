@@ -42,6 +42,14 @@ def test_partition_cap(spark, tmp_path):
     assert df.rdd.getNumPartitions() == 3 and df.count() == 9
 
 
+def test_many_small_pages_share_tasks(tmp_path):
+    endpoint = write_endpoint(tmp_path / "ep", 300)
+    reader = P.PagesReader({"endpoint": endpoint, "start": "2015-01-01", "end": "2015-12-31", "page_size": "2"}, P.ComplaintPages({"columns": "cmplnt_num"}).schema())
+    parts = reader.partitions()
+    assert len(parts) == 38 and {len(p.pages) for p in parts} == {4, 2}
+    assert [n for p in parts for (n,) in reader.read(p)] == [str(i) for i in range(300)]
+
+
 class Shrinking(P.FileTransport):
     def page(self, *args):
         return super().page(*args)[:-1]
