@@ -58,3 +58,29 @@ def test_a_followed_source_fetches_new_dates_only(spark, tmp_path):
     assert len(more) == len(set(more)) == 15
     written = [r.n for r in spark.read.parquet(fact).where("batch_id >= 0").groupBy("batch_id").agg(F.count("*").alias("n")).collect()]
     assert sorted(written) == [6, 9]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_added_pages_leave_stored_ones_untouched(spark, tmp_path, packed):
+    records = made_records(spark, 6).select("*", *by_day(F.col("rpt_dt")))
+    early, late, endpoint = records.where("rpt_dt < '2015-03-28'"), records.where("rpt_dt >= '2015-03-28'"), str(tmp_path / "source")
+    store_pages(early, endpoint, 2, packed=packed)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "source").glob("*/**/part-*")}
+    store_pages(late, endpoint, 2, add=True, packed=packed)
+    assert before and all(p.stat().st_mtime_ns == at for p, at in before.items())
+    got = source_paged_api(spark, endpoint, "2015-03-25", "2015-03-31", 2).select("cmplnt_num").collect()
+    assert sorted(r.cmplnt_num for r in got) == sorted(f"{d}-{k}" for d in range(6) for k in range(3))
+    with pytest.raises(ValueError, match="stored already"):
+        store_pages(late, endpoint, 2, add=True, packed=packed)
+
+
+def test_packed_pages_are_small_and_read_by_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.sources.page_index.GROUP_BYTES", 1 << 10)
+    records = made_records(spark, 40, 500).select("*", *by_day(F.col("rpt_dt")))
+    for name in ("plain", "packed"):
+        store_pages(records, str(tmp_path / name), 300, packed=name == "packed")
+    size = {n: sum(p.stat().st_size for p in (tmp_path / n / "pages").glob("part=*/part-*")) for n in ("plain", "packed")}
+    assert size["packed"] < size["plain"] / 4
+    stores = [IndexedTransport(str(tmp_path / name)) for name in ("plain", "packed")]
+    texts = [[r["cmplnt_num"] for place, n in s.counts("2015-04-01", "2015-04-09").items() for r in s.page(place, "", "", 0, n, [])] for s in stores]
+    assert texts[0] == texts[1] and len(set(texts[0])) == 9 * 500
