@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.frames import documents, free_name
 from blotter.llm.tokens import LOWER, chunks, free_memory, mixed, row_of, span_hashes, text_bytes, word_hashes, word_spans
-from blotter.session import ensure_checkpoint_dir
+from blotter.session import ensure_checkpoint_dir, run_folder
 
 SHINGLE = 5
 #: Texts with fewer shingles than this can differ by one at most and are matched by leaving each one out.
@@ -27,6 +27,11 @@ COMMON_SHARE = 0.001
 FILTER_BITS_LOG2 = 24
 #: Bits of the sketch that each text keeps, in numbers of 64 bits.
 SKETCH = 16
+#: Texts of a crowded bucket that the others are compared with in the first turn, on average; each turn takes this many times more.
+LEADERS = 8
+#: A bucket is crowded if it has more pairs of texts still apart than this for each text.
+CROWDED = 8
+
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -258,6 +263,33 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as a table of this run. Unlike a checkpoint, it keeps nothing of the plan that made them."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with their ``label``, the bucket's ``size`` and whether it is ``crowded``."""
+    placed = members.join(labels, "doc", "left").select("bucket", "doc", F.coalesce("label", "doc").alias("label"))
+    parts = placed.groupBy("bucket", "label").agg(F.count("*").cast("double").alias("part"))
+    sizes = parts.groupBy("bucket").agg(F.sum("part").alias("size"), F.sum(F.col("part") * F.col("part")).alias("together"), F.count("*").alias("parts"))
+    crowded = (F.col("size") * F.col("size") - F.col("together")) / 2 > CROWDED * F.col("size")
+    return placed.join(sizes.where("parts > 1").select("bucket", "size", crowded.alias("crowded")), "bucket")
+
+
+def _with_leaders(rows: DataFrame, leaders: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of each text with those leaders of its bucket that are in other components.
+
+    A bucket has about as many leaders as given. They come first in one order of all texts, so
+    buckets with much the same texts share them.
+    """
+    place = F.pmod(F.xxhash64("doc", F.lit(leaders)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    other = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.label") != F.col("y.label"))
+    pairs = rows.alias("y").join(rows.where(place * F.col("size") < leaders).alias("x"), other & may_link("x", "y"))
+    return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -265,8 +297,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Texts without a word link with nothing, and neither do rows without an id; rows that share
     an id count as one document. Texts with the same shingles are one class, of which only the
     smallest id is compared. Within a bucket, classes are first compared with its smallest id.
-    Only those that this leaves in different components are then compared with each other, so
-    a large group costs one comparison for each class, and no link between components is missed.
+    Where that leaves many pairs apart, as when the smallest id is unlike a group of near copies,
+    they are compared with a few others in turns. Only those still in different components are
+    then compared with each other, so a large group costs a few comparisons for each class, and
+    no link between components is missed.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -285,15 +319,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     leaders = sketched.join(members.groupBy("bucket").agg(F.min("doc").alias("doc")), ["bucket", "doc"])
     pairs = sketched.alias("y").join(leaders.alias("x"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc") < F.col("y.doc")) & may_link("x", "y"))
     stars = pairs.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().checkpoint()
-    links = same.union(verified(docs, stars))
-    labels = components(links)
+    links, asked = same.union(verified(docs, stars)), stars
+    sketches = linkable.drop("content").withColumnRenamed("doc_id", "doc")
+    folder, leaders = run_folder(docs.sparkSession, "similar-texts"), 1
+    while True:
+        labels = _stored(components(links), f"{folder}/labels-{leaders}")
+        left = _stored(_apart(members, labels).join(sketches, "doc"), f"{folder}/apart-{leaders}")
+        # A text that linked with none of the leaders is similar to few in its bucket; in small ones all pairs are few, too.
+        crowded = left.where(F.col("crowded") & (F.col("size") > 2 * CROWDED * leaders))
+        if crowded.isEmpty():
+            break
+        leaders *= LEADERS
+        pairs = _with_leaders(crowded, leaders).join(asked, ["a", "b"], "left_anti").checkpoint()
+        new = verified(docs, pairs)
+        if new.isEmpty():
+            break
+        links, asked = links.union(new), asked.union(pairs)
 
-    placed = members.join(labels, "doc", "left").select("bucket", "doc", F.coalesce("label", "doc").alias("label"))
-    apart = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-    left = placed.join(apart, "bucket").join(linkable.drop("content").withColumnRenamed("doc_id", "doc"), "doc").checkpoint()
     different = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.label") != F.col("y.label"))
     rest = left.alias("x").join(left.alias("y"), different & may_link("x", "y")).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-    more = verified(docs, rest.distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
+    more = verified(docs, rest.distinct().join(asked, ["a", "b"], "left_anti").checkpoint())
     if not more.isEmpty():
         labels = components(links.union(more))
     found = sets.select("doc_id", F.col("n").alias("n_shingles")).join(labels.toDF("doc_id", "label"), "doc_id", "left")

@@ -83,6 +83,19 @@ def test_many_near_copies_are_one_group(spark):
     assert found == {k: 0 for k, _ in copies} | {k: k for k, _ in others}
 
 
+def test_near_copies_behind_an_unlike_text_take_few_comparisons(spark, monkeypatch):
+    # Made-up texts in one bucket: near copies, and before them a text that links with none.
+    words = [f"w{k}" for k in range(134)]
+    copies = [(k + 1, " ".join([*words[:k], "changed", *words[k + 1 :]])) for k in range(134)]
+    docs = spark.createDataFrame([(0, " ".join(f"v{k}" for k in range(134))), *copies], "doc_id long, text string")
+    compared, verified = [], similar_texts.verified
+    monkeypatch.setattr(similar_texts, "_members", lambda keys: keys.selectExpr("1L as bucket", "doc").distinct())
+    monkeypatch.setattr(similar_texts, "verified", lambda docs, pairs: compared.append(pairs.count()) or verified(docs, pairs))
+    found = {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs).collect()}
+    assert found == {0: 0} | {k: 1 for k, _ in copies}
+    assert sum(compared) < 20 * len(copies)  # All pairs are 66 for each copy.
+
+
 def test_scores_use_exact_counts(made):
     docs = defaultdict(list)
     for i, t in texts(made.dropDuplicates(["doc_id"])):
