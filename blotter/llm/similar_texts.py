@@ -31,7 +31,8 @@ SKETCH = 16
 LEADERS = 8
 #: A bucket is crowded if it has more pairs of texts still apart than this for each text.
 CROWDED = 8
-
+#: Links that one task joins into groups, on average.
+JOINED_AT_ONCE = 1_000_000
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -249,9 +250,35 @@ def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long").distinct().checkpoint()
 
 
+def _stars(batches):
+    """A task's links as stars: each id with the smallest one that it reaches over them."""
+    links = [np.stack([batch.column(c).to_numpy() for c in ("a", "b")]) for batch in batches]
+    if not links:
+        return
+    ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    label = np.arange(len(ids))
+    while (label[ends[0]] != label[ends[1]]).any():
+        a, b = label[ends]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+    leaves = np.flatnonzero(label != np.arange(len(ids)))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[label[leaves]]), pa.array(ids[leaves])], ["a", "b"])
+
+
 def components(edges: DataFrame) -> DataFrame:
-    """``doc`` and ``label``, the smallest id reachable over the edges, for every id with an edge."""
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().toDF("doc", "other").checkpoint()
+    """``doc`` and ``label``, the smallest id reachable over the edges, for every id with an edge.
+
+    Each task first replaces its own edges by stars, a bounded number at a time. Stars of several
+    tasks are joined by passing labels on until none changes; those of a single task are whole.
+    """
+    edges = edges.select("a", "b")
+    tasks = edges.count() // JOINED_AT_ONCE + 1
+    stars = edges.coalesce(tasks).mapInArrow(_stars, "a long, b long").checkpoint()
+    if tasks == 1:
+        return stars.select(F.col("b").alias("doc"), F.col("a").alias("label")).union(stars.select("a", "a").distinct())
+    both = stars.union(stars.select("b", "a")).distinct().toDF("doc", "other").checkpoint()
     labels = both.groupBy("doc").agg(F.least(F.col("doc"), F.min("other")).alias("label")).checkpoint()
     while True:
         near = both.join(labels.toDF("other", "label"), "other").groupBy("doc").agg(F.min("label").alias("near"))

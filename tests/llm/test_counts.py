@@ -96,6 +96,21 @@ def test_near_copies_behind_an_unlike_text_take_few_comparisons(spark, monkeypat
     assert sum(compared) < 20 * len(copies)  # All pairs are 66 for each copy.
 
 
+def test_a_long_chain_of_links_takes_few_jobs(spark, monkeypatch):
+    similar_texts.ensure_checkpoint_dir(spark)
+    chain = spark.range(300).where("id % 100 != 0").selectExpr("id - 1 as a", "id as b").repartition(7)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "chain")
+    found = similar_texts.components(chain)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    want = {k: k // 100 * 100 for k in range(300)}
+    assert {r.doc: r.label for r in found.collect()} == want
+    assert len(context.statusTracker().getJobIdsForGroup("chain")) <= 5
+    # The same with links that are joined in several tasks.
+    monkeypatch.setattr(similar_texts, "JOINED_AT_ONCE", 50)
+    assert {r.doc: r.label for r in similar_texts.components(chain).collect()} == want
+
+
 def test_scores_use_exact_counts(made):
     docs = defaultdict(list)
     for i, t in texts(made.dropDuplicates(["doc_id"])):
